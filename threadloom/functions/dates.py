@@ -1,0 +1,28 @@
+"""Post creation dates in RFC 2822 form to epoch seconds."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Accepted layouts after the weekday is removed; the first that reads wins.
+#   'Jan 25 17:01:51 +0000 2026'   (the timeline's own form)
+#   '25 Jan 2026 17:01:51 +0000'   (RFC 2822 with a numeric offset)
+#   '25 Jan 2026 17:01:51 GMT'     (RFC 2822 with a zone name)
+DATE_PATTERNS = (
+    "MMM d HH:mm:ss Z yyyy",
+    "d MMM yyyy HH:mm:ss Z",
+    "d MMM yyyy HH:mm:ss z",
+)
+
+
+def strip_weekday(s: Column) -> Column:
+    """Drop a leading weekday such as ``Sun`` or ``Sun,``; its value is never checked."""
+    return F.regexp_replace(F.trim(s), r"^[A-Za-z]{3},?\s+(?=[A-Za-z0-9])", "")
+
+
+def rfc2822_seconds(s: Column) -> Column:
+    """Whole epoch seconds of an RFC 2822 date; 0 for empty, ISO 8601 or impossible dates."""
+    body = strip_weekday(s)
+    parsed = F.coalesce(*[F.try_to_timestamp(body, F.lit(p)) for p in DATE_PATTERNS])
+    return F.coalesce(F.unix_seconds(parsed), F.lit(0)).cast("bigint")
