@@ -51,25 +51,35 @@ def node_at(node: Column, prefix: str) -> Column:
     return F.try_variant_get(node, json_path(prefix), "variant")
 
 
-def live_roots(roots: DataFrame, root_col: str = "root") -> DataFrame:
-    """Unwrap root visibility wrappers once and keep only live post nodes.
+def unwrapped_roots(roots: DataFrame, root_col: str = "root") -> DataFrame:
+    """Open root visibility wrappers once: adds ``node``, ``was_wrapped`` and ``is_live``.
 
-    Adds ``node`` (the unwrapped root) and ``was_wrapped``; drops tombstones,
-    unavailable posts, empty nodes and nodes without a ``legacy`` body.
+    A root is live when the unwrapped node has a non-empty ``legacy`` body;
+    tombstones, unavailable posts and empty nodes are not. Nothing is filtered here:
+    a filter on ``is_live`` would be pushed below this projection and unwrap twice.
     """
     r = F.col(root_col)
     return (roots
             .withColumn("node", P.unwrap_root(r))
             .withColumn("was_wrapped", P.was_wrapped(r))
-            .filter(F.col("node").isNotNull() & P.has_legacy(F.col("node"))))
+            .withColumn("is_live", F.col("node").isNotNull() & P.has_legacy(F.col("node"))))
+
+
+def live_roots(roots: DataFrame, root_col: str = "root") -> DataFrame:
+    """Only live roots (see :func:`unwrapped_roots`)."""
+    return unwrapped_roots(roots, root_col).filter(F.col("is_live"))
 
 
 def with_existence(live: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """One boolean column per embedded position: does that node exist and get emitted?"""
+    """One boolean column per tree position: does that node exist and get emitted?
+
+    The root position exists when the root is live; an embedded position exists when
+    its parent does and the child there is followed.
+    """
     node = F.col("node")
-    cols = {}
+    cols = {flag(""): F.coalesce(F.col("is_live"), F.lit(False))}
     for prefix in prefixes(max_depth)[1:]:
-        parent = F.col(flag(prefix[:-1])) if len(prefix) > 1 else F.lit(True)
+        parent = F.col(flag(prefix[:-1]))
         cols[flag(prefix)] = F.when(parent, P.followed(node_at(node, prefix))).otherwise(F.lit(False))
     return live.withColumns(cols)
 
@@ -86,10 +96,10 @@ def expand(live: DataFrame, source_col: str = "tweet_source",
     flagged = with_existence(live, max_depth)
     node = F.col("node")
     carried = [c for c in flagged.columns
-               if c != "node" and c != source_col and not c.startswith("_e")]
+               if c not in ("node", "is_live", source_col) and not c.startswith("_e")]
 
     def exists(prefix: str) -> Column:
-        return F.lit(True) if not prefix else F.col(flag(prefix))
+        return F.col(flag(prefix))
 
     elements = []
     for prefix in emission_order(max_depth):
@@ -119,7 +129,7 @@ def too_deep(live: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Nodes that would be emitted below ``max_depth``: their paths, for the reject report."""
     flagged = with_existence(live, max_depth)
     node = F.col("node")
-    carried = [c for c in flagged.columns if c != "node" and not c.startswith("_e")]
+    carried = [c for c in flagged.columns if c not in ("node", "is_live") and not c.startswith("_e")]
     paths = []
     for prefix in prefixes(max_depth):
         if len(prefix) != max_depth:

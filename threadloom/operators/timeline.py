@@ -57,15 +57,18 @@ def parse_pages(responses: DataFrame) -> DataFrame:
     (NULL when there is none).
     """
     doc = F.try_parse_json(F.col("body"))
+    # Pages whose body does not parse are not filtered here: a filter on the parsed
+    # document would be pushed below this projection and parse every body twice.
+    # Their instruction list is NULL and they yield no entries.
     pages = (responses
              .filter(F.col("kind") == F.lit("timeline"))
-             .select(*PAGE_COLUMNS, "body", doc.alias("doc"))
-             .filter(F.col("doc").isNotNull()))
+             .select(*PAGE_COLUMNS, "body", doc.alias("doc")))
     home = F.try_variant_get(F.col("doc"), "$.data.home", "map<string,variant>")
     key = _timeline_key(F.col("doc"), F.col("body"))
     timeline = F.try_element_at(home, key)
     instructions = V.array(timeline, "$.instructions")
-    pages = pages.select(*PAGE_COLUMNS, instructions.alias("instructions"))
+    pages = pages.select(*PAGE_COLUMNS, instructions.alias("instructions"),
+                         F.col("doc").isNotNull().alias("is_json"))
     missing = F.transform(
         F.col("instructions"),
         lambda x: F.coalesce(V.text(x, "$.type") == F.lit(ADD_ENTRIES), F.lit(False))
@@ -79,20 +82,27 @@ def _explode_entries(pages: DataFrame, on_error: str, outer: bool = False) -> Da
     """One row per entry reached, with ``instr_pos``, ``entry_pos`` and ``entry``."""
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
-    explode = F.posexplode_outer if outer else F.posexplode
-    instr = pages.select(*PAGE_COLUMNS, "bad_instr", explode("instructions").alias("instr_pos", "instr"))
+    # Outer generators throughout: an inner one makes the optimizer add a non-empty
+    # filter on its input and push it below the projection that builds that input,
+    # evaluating the whole extraction twice. Rows the outer form adds are dropped
+    # right after by a filter on the generated position.
+    instr = pages.select(*PAGE_COLUMNS, "is_json", "bad_instr",
+                         F.posexplode_outer("instructions").alias("instr_pos", "instr"))
     is_add = F.coalesce(V.text(F.col("instr"), "$.type") == F.lit(ADD_ENTRIES), F.lit(False))
     reached = F.col("bad_instr").isNull() | (F.col("instr_pos") < F.col("bad_instr"))
     if on_error == "skip":
         reached = F.lit(True)
     keep = is_add & reached
     if outer:
-        instr = instr.withColumn("instr", F.when(keep, F.col("instr")))
-        instr = instr.withColumn("instr_pos", F.when(keep, F.col("instr_pos")))
+        instr = (instr.withColumn("instr", F.when(keep, F.col("instr")))
+                      .withColumn("instr_pos", F.when(keep, F.col("instr_pos"))))
     else:
-        instr = instr.filter(keep)
-    entries = instr.select(*PAGE_COLUMNS, "bad_instr", "instr_pos",
-                           explode(V.array(F.col("instr"), "$.entries")).alias("entry_pos", "entry"))
+        instr = instr.filter(F.col("instr_pos").isNotNull() & keep)
+    entries = instr.select(*PAGE_COLUMNS, "is_json", "bad_instr", "instr_pos",
+                           F.posexplode_outer(V.array(F.col("instr"), "$.entries"))
+                           .alias("entry_pos", "entry"))
+    if not outer:
+        entries = entries.filter(F.col("entry_pos").isNotNull())
     return entries
 
 
@@ -171,8 +181,9 @@ def roots(responses: DataFrame, on_error: str = "truncate") -> DataFrame:
         has_tail = has_tail & F.col("_first_bad").isNull()
     e = (e.withColumn("_tail_pos", F.when(has_tail, F.array_max(counted)))
           .withColumn("n_counted", F.size(counted).cast("bigint")))
-    out = e.select(*PAGE_COLUMNS, "instr_pos", "entry_pos", "entry_id", "entry_kind",
-                   "_first_bad", "_tail_pos", "n_counted", F.inline("_roots"))
+    out = (e.select(*PAGE_COLUMNS, "instr_pos", "entry_pos", "entry_id", "entry_kind",
+                    "_first_bad", "_tail_pos", "n_counted", F.inline_outer("_roots"))
+             .filter(F.col("is_malformed").isNotNull()))
     source = F.when(F.col("entry_kind") == F.lit("tweet"), F.lit("timeline")) \
         .otherwise(F.lit("timeline_conversation"))
     truncated = F.coalesce(F.col("item_pos") > F.col("_first_bad"), F.lit(False))
@@ -186,7 +197,7 @@ def roots(responses: DataFrame, on_error: str = "truncate") -> DataFrame:
 def expanded_nodes(responses: DataFrame, on_error: str = "truncate") -> DataFrame:
     """Expanded node rows of all usable roots (per response copy, not yet numbered)."""
     r = roots(responses, on_error).filter(~F.col("is_malformed") & ~F.col("truncated"))
-    return N.expand(N.live_roots(r))
+    return N.expand(N.unwrapped_roots(r))
 
 
 POSITION = ["instr_pos", "entry_pos", "item_pos", "path"]
@@ -224,3 +235,83 @@ def timeline_post_rows(responses: DataFrame, on_error: str = "truncate") -> Data
 def timeline_posts(responses: DataFrame, on_error: str = "truncate") -> DataFrame:
     """Pages to the ordered list of normalised posts each yields (one row per post)."""
     return timeline_post_rows(responses, on_error).select(*TIMELINE_POST_COLUMNS)
+
+
+# Structural listings and per-page reports -------------------------------------
+
+def _per_response(df: DataFrame) -> DataFrame:
+    """Cluster rows by response so that collapsing copies and per-page aggregation share
+    one exchange."""
+    return df.repartition("response_id")
+
+
+def timeline_entries(responses: DataFrame) -> DataFrame:
+    """Every entry of every add-entries instruction of the page's timeline key."""
+    e = entries(responses, on_error="skip")
+    out = e.select("response_id", F.col("instr_pos").cast("int").alias("instr_pos"),
+                   F.col("entry_pos").cast("int").alias("entry_pos"), "entry_id",
+                   F.to_json(F.col("entry")).alias("entry_json"))
+    return out.dropDuplicates(["response_id", "instr_pos", "entry_pos"])
+
+
+def timeline_entry_kinds(responses: DataFrame) -> DataFrame:
+    e = entries(responses, on_error="skip")
+    out = e.select("response_id", F.col("instr_pos").cast("int").alias("instr_pos"),
+                   F.col("entry_pos").cast("int").alias("entry_pos"), "entry_id", "entry_kind")
+    return out.dropDuplicates(["response_id", "instr_pos", "entry_pos"])
+
+
+def timeline_roots(responses: DataFrame) -> DataFrame:
+    """Every root of single-post entries and TimelineTweet module items."""
+    r = roots(responses, on_error="skip")
+    out = r.select("response_id", F.col("instr_pos").cast("int").alias("instr_pos"),
+                   F.col("entry_pos").cast("int").alias("entry_pos"), "item_pos", "tweet_source",
+                   F.when(~F.col("is_malformed"), P.post_id(F.col("root"))).alias("root_id"),
+                   "is_malformed")
+    return out.dropDuplicates(["response_id", "instr_pos", "entry_pos", "item_pos"])
+
+
+def conversation_tails(responses: DataFrame, on_error: str = "truncate") -> DataFrame:
+    """Modules whose last directly identified root gets the ``conversation_tail`` tag."""
+    r = roots(responses, on_error).filter(F.col("is_tail"))
+    out = r.select("response_id", F.col("instr_pos").cast("int").alias("instr_pos"),
+                   F.col("entry_pos").cast("int").alias("entry_pos"),
+                   P.post_id(F.col("root")).alias("tail_id"), F.col("n_counted").alias("n_roots"))
+    return out.dropDuplicates(["response_id", "instr_pos", "entry_pos"])
+
+
+def page_cursors(responses: DataFrame) -> DataFrame:
+    """Each page's paging cursor: its last non-empty top cursor before any truncation."""
+    e = _explode_entries(parse_pages(responses), "truncate", outer=True).filter(F.col("is_json"))
+    value = V.text(F.col("entry"), "$.content.value")
+    is_top = (entry_kind(F.col("entry")) == F.lit("cursor_top")) & V.non_empty_text(value)
+    last_top = F.max(F.when(is_top, F.struct(F.col("instr_pos"), F.col("entry_pos"),
+                                               value.alias("value"))))
+    return (e.groupBy("response_id")
+             .agg(F.first("source_instance").alias("source_instance"),
+                  F.first("received_at").alias("received_at"),
+                  last_top["value"].alias("cursor")))
+
+
+STAT_COLUMNS = ["total_entries", "entries_tweet", "entries_module", "entries_cursor",
+                "items_from_module", "total_items_loaded"]
+
+
+def timeline_stats(responses: DataFrame) -> DataFrame:
+    """The parser's per-page counters; zeros for pages with no entries."""
+    e = _explode_entries(parse_pages(responses), "truncate", outer=True).filter(F.col("is_json"))
+    e = e.withColumn("entry_kind", entry_kind(F.col("entry")))
+    e = _per_response(e).dropDuplicates(["response_id", "instr_pos", "entry_pos"])
+    reached = F.col("entry_pos").isNotNull()
+    kind = F.col("entry_kind")
+    counts = e.groupBy("response_id").agg(
+        F.count_if(reached).alias("total_entries"),
+        F.count_if(reached & (kind == F.lit("tweet"))).alias("entries_tweet"),
+        F.count_if(reached & (kind == F.lit("module"))).alias("entries_module"),
+        F.count_if(reached & kind.isin("cursor_top", "cursor_bottom")).alias("entries_cursor"))
+    posts = timeline_post_rows(responses).groupBy("response_id").agg(
+        F.count_if(F.col("item_pos").isNotNull()).alias("items_from_module"),
+        F.count(F.lit(1)).alias("total_items_loaded"))
+    out = counts.join(posts, "response_id", "left")
+    return out.select("response_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                       for c in STAT_COLUMNS])

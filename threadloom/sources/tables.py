@@ -61,3 +61,25 @@ def read_responses(spark: SparkSession, data_dir: str, streaming: bool = False,
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """One row per response_id; copies of a response are identical rows."""
     return responses.dropDuplicates(["response_id"])
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has task slots.
+
+    A large input arrives as many files and splits and is left alone; a small one
+    stored as a single row group would otherwise be parsed by one task. The
+    round-robin repartition runs only in the second case, so it never moves a
+    large table.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def load_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw captured responses, replayed copies included, spread for parsing.
+
+    Parsers take this form and collapse copies on their own, much narrower output.
+    """
+    return spread(read_table(spark, data_dir, "responses"))
