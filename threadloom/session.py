@@ -37,22 +37,20 @@ def build_session(master: str | None = None, app_name: str = "threadloom",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``. Only a local-mode session without one gets
-    a fresh folder of its own (tests and single-machine runs); a cluster session
-    without the setting is an error, because a machine-local folder would not be
-    visible to the executors.
+    Read from the session's ``spark.checkpoint.dir`` (or a checkpoint folder already
+    set on the context). Only a local-mode session without one gets a fresh folder
+    of its own (tests and single-machine runs); a cluster session without the
+    setting is an error, because a machine-local folder would not be visible to
+    the executors.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="threadloom-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
