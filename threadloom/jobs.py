@@ -22,6 +22,7 @@ from threadloom.operators import detail as DT
 from threadloom.operators import enrich as E
 from threadloom.operators import entry as EN
 from threadloom.operators import fields as FL
+from threadloom.operators import page_summary as PS
 from threadloom.operators import rejects as RJ
 from threadloom.operators import timeline as TL
 
@@ -70,7 +71,7 @@ def conversation_tails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TL.page_cursors(_responses(spark, data_dir))
+    return PS.page_cursors(_responses(spark, data_dir))
 
 
 def timeline_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +212,7 @@ def pending_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def instance_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instance's cursor, written as a state table keyed by instance and read back."""
-    cursors = E.instance_cursors(TL.page_cursors(_responses(spark, data_dir)))
+    cursors = E.instance_cursors(PS.page_cursors(_responses(spark, data_dir)))
     target = run_folder(spark, "cursors")
     cursors.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
@@ -363,3 +364,37 @@ def first_seen_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detection_delay_by_instance(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.detection_delay_by_instance(_timeline_post_rows(spark, data_dir))
+
+
+# Pipelines -----------------------------------------------------------------------
+
+def _next_batch_id(catalogue) -> int:
+    top = catalogue.agg(F.max("batch_id").alias("m")).collect()[0]["m"]
+    return int(top or 0) + 1
+
+
+def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ingest cycle over all captured responses, into a copy of the catalogue.
+
+    The copy is seeded with the stored catalogue and the carried-over work list;
+    returns per-step row counts.
+    """
+    from threadloom.plans import ingest as I
+    existing = _catalogue(spark, data_dir)
+    root = run_folder(spark, "ingest")
+    targets = I.Targets(f"{root}/catalogue", f"{root}/pending", f"{root}/cursors")
+    I.seed_catalogue(spark, existing, targets.catalogue)
+    I.write_snapshot(read_table(spark, data_dir, "pending").dropDuplicates(), targets.pending, 0)
+    batch_id = _next_batch_id(existing)
+    return I.ingest_batch(spark, _responses(spark, data_dir), targets, batch_id)
+
+
+def batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append all timeline posts as one batch to a catalogue copy, then write it again."""
+    from threadloom.plans import ingest as I
+    existing = _catalogue(spark, data_dir)
+    root = run_folder(spark, "replay")
+    I.seed_catalogue(spark, existing, f"{root}/catalogue")
+    batch_id = _next_batch_id(existing)
+    return I.replay_batch(spark, _timeline_post_rows(spark, data_dir), f"{root}/catalogue", batch_id,
+                          f"{root}/first-run")

@@ -178,6 +178,18 @@ def apply_retention(catalogue: DataFrame, target: str, as_of: Column,
     write_batch(kept.filter(~expired), target)
 
 
+def retained(catalogue: DataFrame, as_of: Column, days: int = RETENTION_DAYS) -> DataFrame:
+    """The catalogue as of a retention run: rows not older than ``days`` before ``as_of``.
+
+    The day filter on ``ingest_date`` lets Spark skip whole expired partitions of a
+    table laid out by :func:`write_batch` without listing their files; the row filter
+    settles the boundary day exactly. Rows without a time are kept.
+    """
+    cutoff_day = F.to_date(as_of - F.expr(f"INTERVAL {days} DAYS"))
+    pruned = catalogue.filter(F.col("ingest_date").isNull() | (F.col("ingest_date") >= cutoff_day))
+    return pruned.filter(~retention_split(pruned, as_of, days))
+
+
 def distinct_posts(catalogue: DataFrame) -> DataFrame:
     """One row per post: its first observation by ``(created_at, response_id, seq)``.
 

@@ -242,7 +242,7 @@ def detail_roots(responses: DataFrame) -> DataFrame:
     r = roots(responses, on_error="skip")
     out = r.select("response_id", F.col("instr_pos").cast("int").alias("instr_pos"),
                    F.col("entry_pos").cast("int").alias("entry_pos"), "item_pos",
-                   F.when(~F.col("is_malformed"), P.post_id(F.col("root"))).alias("root_id"),
+                   F.when(~F.col("is_malformed"), P.col(P.post_id("root"))).alias("root_id"),
                    "is_malformed")
     return out.dropDuplicates(["response_id", "instr_pos", "entry_pos", "item_pos"])
 

@@ -7,14 +7,14 @@ within ``max_depth`` levels is enumerated up front and named by a path string:
 emits the node, so sorting paths as strings gives emission order
 (``001 < 01 < 021 < 1 < 201 < 21``). One projection decides which positions exist
 and one generator emits them, so expansion is a single narrow stage whatever the
-depth, with no shuffle and no Python.
+depth, with no shuffle and no Python per row.
 """
 
 from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions import posts as P
@@ -26,7 +26,7 @@ STEP_SOURCE = {"0": "retweet", "2": "quote"}
 
 
 def prefixes(max_depth: int = MAX_DEPTH) -> list[str]:
-    """Every child position up to ``max_depth`` levels, root ('') included."""
+    """Every tree position up to ``max_depth`` levels, root ('') included."""
     out = [""]
     for depth in range(1, max_depth + 1):
         out.extend("".join(p) for p in itertools.product("02", repeat=depth))
@@ -45,10 +45,11 @@ def flag(prefix: str) -> str:
     return f"_e{prefix}"
 
 
-def node_at(node: Column, prefix: str) -> Column:
+def node_at(prefix: str, node: str = "node") -> str:
+    """SQL text of the node at a tree position, read from the (unwrapped) root."""
     if not prefix:
         return node
-    return F.try_variant_get(node, json_path(prefix), "variant")
+    return P.get(node, json_path(prefix), "variant")
 
 
 def unwrapped_roots(roots: DataFrame, root_col: str = "root") -> DataFrame:
@@ -58,11 +59,9 @@ def unwrapped_roots(roots: DataFrame, root_col: str = "root") -> DataFrame:
     tombstones, unavailable posts and empty nodes are not. Nothing is filtered here:
     a filter on ``is_live`` would be pushed below this projection and unwrap twice.
     """
-    r = F.col(root_col)
-    return (roots
-            .withColumn("node", P.unwrap_root(r))
-            .withColumn("was_wrapped", P.was_wrapped(r))
-            .withColumn("is_live", F.col("node").isNotNull() & P.has_legacy(F.col("node"))))
+    out = roots.withColumns({"node": P.col(P.unwrap_root(root_col)),
+                             "was_wrapped": P.col(P.wrapped(root_col))})
+    return out.withColumn("is_live", P.col(f"(node IS NOT NULL AND {P.has_legacy('node')})"))
 
 
 def live_roots(roots: DataFrame, root_col: str = "root") -> DataFrame:
@@ -76,12 +75,15 @@ def with_existence(live: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     The root position exists when the root is live; an embedded position exists when
     its parent does and the child there is followed.
     """
-    node = F.col("node")
-    cols = {flag(""): F.coalesce(F.col("is_live"), F.lit(False))}
+    cols = {flag(""): P.col("coalesce(is_live, false)")}
     for prefix in prefixes(max_depth)[1:]:
-        parent = F.col(flag(prefix[:-1]))
-        cols[flag(prefix)] = F.when(parent, P.followed(node_at(node, prefix))).otherwise(F.lit(False))
-    return live.withColumns(cols)
+        cols[flag(prefix)] = P.col(f"({flag(prefix[:-1])} AND {P.followed(node_at(prefix))})")
+    # Flags depend on shorter ones: add them level by level.
+    out = live
+    for depth in range(0, max_depth + 1):
+        level = {k: v for k, v in cols.items() if len(k) - 2 == depth}
+        out = out.withColumns(level)
+    return out
 
 
 def expand(live: DataFrame, source_col: str = "tweet_source",
@@ -94,41 +96,29 @@ def expand(live: DataFrame, source_col: str = "tweet_source",
     to ``retweet`` or ``quote`` for embedded nodes. Other columns are carried.
     """
     flagged = with_existence(live, max_depth)
-    node = F.col("node")
     carried = [c for c in flagged.columns
                if c not in ("node", "is_live", source_col) and not c.startswith("_e")]
-
-    def exists(prefix: str) -> Column:
-        return F.col(flag(prefix))
-
     elements = []
     for prefix in emission_order(max_depth):
         chain = [prefix + "0" * k for k in range(max_depth - len(prefix), 0, -1)]
-        text_node = node_at(node, prefix)
+        text_node = node_at(prefix)
         if chain:
-            text_expr = F.when(exists(chain[0]), node_at(node, chain[0]))
-            for deeper in chain[1:]:
-                text_expr = text_expr.when(exists(deeper), node_at(node, deeper))
-            text_node = text_expr.otherwise(node_at(node, prefix))
-        repost_node = (F.when(exists(prefix + "0"), node_at(node, prefix + "0"))
-                       if len(prefix) < max_depth else F.lit(None).cast("variant"))
-        source = F.col(source_col) if not prefix else F.lit(STEP_SOURCE[prefix[-1]])
-        element = F.struct(
-            F.lit(prefix + "1").alias("path"),
-            F.lit(len(prefix)).alias("depth"),
-            node_at(node, prefix).alias("node"),
-            text_node.alias("text_node"),
-            repost_node.alias("repost_node"),
-            source.alias(source_col),
-        )
-        elements.append(F.when(exists(prefix), element))
-    return flagged.select(*carried, F.inline(F.array_compact(F.array(*elements))))
+            whens = " ".join(f"WHEN {flag(c)} THEN {node_at(c)}" for c in chain)
+            text_node = f"CASE {whens} ELSE {node_at(prefix)} END"
+        repost = (f"CASE WHEN {flag(prefix + '0')} THEN {node_at(prefix + '0')} END"
+                  if len(prefix) < max_depth else "CAST(NULL AS VARIANT)")
+        source = source_col if not prefix else f"'{STEP_SOURCE[prefix[-1]]}'"
+        element = (f"named_struct('path', '{prefix}1', 'depth', {len(prefix)}, "
+                   f"'node', {node_at(prefix)}, 'text_node', {text_node}, "
+                   f"'repost_node', {repost}, '{source_col}', {source})")
+        elements.append(f"CASE WHEN {flag(prefix)} THEN {element} END")
+    generator = f"inline(array_compact(array({', '.join(elements)})))"
+    return flagged.selectExpr(*[f"`{c}`" for c in carried], generator)
 
 
 def too_deep(live: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Nodes that would be emitted below ``max_depth``: their paths, for the reject report."""
     flagged = with_existence(live, max_depth)
-    node = F.col("node")
     carried = [c for c in flagged.columns if c not in ("node", "is_live") and not c.startswith("_e")]
     paths = []
     for prefix in prefixes(max_depth):
@@ -136,38 +126,34 @@ def too_deep(live: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
             continue
         for step in "02":
             child = prefix + step
-            paths.append(F.when(F.col(flag(prefix)) & P.followed(node_at(node, child)),
-                                F.lit(child + "1")))
-    return flagged.select(*carried, F.explode(F.array_compact(F.array(*paths))).alias("path"))
-
-
-def post_columns(received_at: Column | None = None, is_tail: Column | None = None) -> dict[str, Column]:
-    """The fourteen post fields (metadata flattened) of an expanded node row."""
-    node = F.col("node")
-    text, _ = P.own_text(F.col("text_node"))
-    _, is_article = P.own_text(node)
-    handle, name = P.author_fields(node)
-    tail = None
-    if is_tail is not None:
-        tail = is_tail & (F.col("path") == F.lit("1"))
+            paths.append(f"CASE WHEN {flag(prefix)} AND {P.followed(node_at(child))} "
+                         f"THEN '{child}1' END")
+    return flagged.selectExpr(*[f"`{c}`" for c in carried],
+                              f"explode(array_compact(array({', '.join(paths)}))) AS path")
+
+
+def post_columns(received_col: str | None = None, tail_col: str | None = None) -> dict[str, str]:
+    """SQL text of the post fields (metadata flattened) of an expanded node row."""
+    handle, name = P.author_fields("node")
+    tail = f"({tail_col} AND path = '1')" if tail_col else None
+    received = (f"CAST(unix_micros({received_col}) / 1000000.0 AS DOUBLE)" if received_col
+                else "CAST(NULL AS DOUBLE)")
     cols = {
-        "id": P.post_id(node),
-        "text": text,
-        "author_id": P.author_id(node),
+        "id": P.post_id("node"),
+        "text": P.own_text("text_node"),
+        "author_id": P.author_id("node"),
         "author_handle": handle,
         "author_name": name,
-        "publish_timestamp": P.publish_timestamp(node),
-        "received_timestamp": (P.epoch_seconds(received_at) if received_at is not None
-                               else F.lit(None).cast("double")),
-        "media": P.media_urls(node),
-        "reply_to_id": P.reply_to_id(node),
-        "quote_tweet_id": P.quote_tweet_id(node),
-        "retweet_tweet_id": P.post_id(F.col("repost_node")),
-        "tags": P.tags(is_article, P.kind_tag(node), tail),
+        "publish_timestamp": P.publish_timestamp("node"),
+        "received_timestamp": received,
+        "media": P.media_urls("node"),
+        "reply_to_id": P.reply_to_id("node"),
+        "quote_tweet_id": P.quote_tweet_id("node"),
+        "retweet_tweet_id": P.post_id("repost_node"),
+        "tags": P.tags(P.is_article("node"), P.kind_tag("node"), tail),
     }
-    eng = P.engagement(node)
-    eng["retweeted_status_id"] = P.post_id(F.col("repost_node"))
-    cols.update(eng)
+    cols.update(P.engagement("node"))
+    cols["retweeted_status_id"] = P.post_id("repost_node")
     return cols
 
 
@@ -181,6 +167,5 @@ POST_OUTPUT = ["id", "text", "author_id", "author_handle", "author_name", "publi
 def normalize(expanded: DataFrame, received_col: str | None = "received_at",
               tail_col: str | None = None) -> DataFrame:
     """Add the post fields to expanded node rows and drop the node variants."""
-    cols = post_columns(F.col(received_col) if received_col else None,
-                        F.col(tail_col) if tail_col else None)
+    cols = {k: P.col(v) for k, v in post_columns(received_col, tail_col).items()}
     return expanded.withColumns(cols).drop("node", "text_node", "repost_node")

@@ -90,7 +90,7 @@ def _entries(responses: DataFrame) -> list[DataFrame]:
 
 def _node_rejects(roots: DataFrame) -> list[DataFrame]:
     u = N.unwrapped_roots(roots)
-    no_id = N.expand(u).filter(P.post_id(F.col("node")).isNull())
+    no_id = N.expand(u).filter(P.col(P.post_id("node")).isNull())
     deep = N.too_deep(u)
     return [_rows(no_id, "missing_id", path="path"), _rows(deep, "too_deep", path="path")]
 

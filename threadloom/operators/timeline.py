@@ -266,7 +266,7 @@ def timeline_roots(responses: DataFrame) -> DataFrame:
     r = roots(responses, on_error="skip")
     out = r.select("response_id", F.col("instr_pos").cast("int").alias("instr_pos"),
                    F.col("entry_pos").cast("int").alias("entry_pos"), "item_pos", "tweet_source",
-                   F.when(~F.col("is_malformed"), P.post_id(F.col("root"))).alias("root_id"),
+                   F.when(~F.col("is_malformed"), P.col(P.post_id("root"))).alias("root_id"),
                    "is_malformed")
     return out.dropDuplicates(["response_id", "instr_pos", "entry_pos", "item_pos"])
 
@@ -276,7 +276,7 @@ def conversation_tails(responses: DataFrame, on_error: str = "truncate") -> Data
     r = roots(responses, on_error).filter(F.col("is_tail"))
     out = r.select("response_id", F.col("instr_pos").cast("int").alias("instr_pos"),
                    F.col("entry_pos").cast("int").alias("entry_pos"),
-                   P.post_id(F.col("root")).alias("tail_id"), F.col("n_counted").alias("n_roots"))
+                   P.col(P.post_id("root")).alias("tail_id"), F.col("n_counted").alias("n_roots"))
     return out.dropDuplicates(["response_id", "instr_pos", "entry_pos"])
 
 
