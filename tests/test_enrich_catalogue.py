@@ -127,3 +127,21 @@ def test_latest_state_merge_is_idempotent(spark):
     assert utc(row["last_seen"]) == T0 + H and utc(row["first_seen"]) == T0
     assert row["n_observations"] == 2
     assert utc(again.collect()[0]["last_seen"]) == T0 + H
+
+
+def reply_row(tweet_id, parent, seq):
+    post = (tweet_id, "t", "u", "h", "n", 0, 0.0, [], parent, None, None, ["tweet"], "timeline",
+            (None, None, None, None, None, None, None, None))
+    return ("c1", seq, tweet_id, post, ("m1", 0.0), T0, T0.date(), 1)
+
+
+def test_reply_thread_roots_with_cycle_and_missing_parent(spark):
+    from threadloom.operators import analytics as AN
+    rows = [reply_row("a", "b", 0), reply_row("b", "c", 1), reply_row("c", "a", 2),
+            reply_row("d", "a", 3), reply_row("e", "zz", 4), reply_row("f", "e", 5),
+            reply_row("f", "", 6), reply_row("g", None, 7)]
+    got = {r["tweet_id"]: (r["root_id"], r["depth"], r["root_missing"])
+           for r in AN.reply_thread_roots(catalogue(spark, rows)).collect()}
+    assert got == {"a": ("c", 2, False), "b": ("a", 2, False), "c": ("b", 2, False),
+                   "d": ("c", 3, False), "e": ("e", 0, True), "f": ("e", 1, True),
+                   "g": ("g", 0, False)}

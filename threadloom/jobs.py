@@ -328,6 +328,10 @@ def post_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return AN.post_edges(_catalogue(spark, data_dir))
 
 
+def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AN.reply_thread_roots(_catalogue(spark, data_dir))
+
+
 def top_posts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return AN.top_posts_daily(_catalogue(spark, data_dir))
 

@@ -335,3 +335,93 @@ r AS (SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY from_detail DE
                                    response_id) AS rn FROM c)
 SELECT tweet_id, full_text, from_detail, length(full_text) AS n_chars FROM r WHERE rn = 1
 """
+
+
+def reply_parents(catalogue: DataFrame) -> DataFrame:
+    """Per stored post: its reply parent (least non-empty one) and whether that is stored."""
+    per_post = (catalogue.filter(F.col("tweet_id").isNotNull())
+                .groupBy("tweet_id")
+                .agg(F.min(F.nullif(F.col("tweet_data.reply_to_id"), F.lit(""))).alias("parent")))
+    stored = per_post.select(F.col("tweet_id").alias("parent")).withColumn("parent_stored", F.lit(True))
+    return (per_post.join(stored, "parent", "left")
+            .select("tweet_id", "parent", F.coalesce("parent_stored", F.lit(False)).alias("parent_stored")))
+
+
+def reply_thread_roots(catalogue: DataFrame) -> DataFrame:
+    """Follow reply links through stored posts to each post's thread root and depth.
+
+    Pointer doubling: every post points at an ancestor and the distance to it; each
+    round replaces the pointer by the ancestor's pointer, doubling the distance, so
+    a chain of depth D needs about log2(D) rounds. A post is done when its pointer
+    reaches a post without a stored parent. A round in which no post finishes leaves
+    only posts whose walk runs into a cycle; those few are walked one link per round
+    with their visited path, stopping at the first repeated post. Each round's state
+    is checkpointed to the session's checkpoint folder, cutting the lineage.
+    """
+    spark = catalogue.sparkSession
+    from threadloom.session import checkpoint_root
+    checkpoint_root(spark)
+    parents = reply_parents(catalogue).checkpoint()
+    linked = F.col("parent_stored")
+    state = parents.select(
+        "tweet_id", F.when(linked, F.col("parent")).otherwise(F.col("tweet_id")).alias("anc"),
+        F.when(linked, F.lit(1)).otherwise(F.lit(0)).cast("int").alias("dist"),
+        (~linked).alias("done")).checkpoint()
+    remaining = state.filter(~F.col("done")).count()
+    while remaining:
+        t = state.select(F.col("tweet_id").alias("anc"), F.col("anc").alias("t_anc"),
+                         F.col("dist").alias("t_dist"), F.col("done").alias("t_done"))
+        stepped = state.join(t, "anc", "left")
+        state = stepped.select(
+            "tweet_id",
+            F.when(F.col("done"), F.col("anc")).otherwise(F.col("t_anc")).alias("anc"),
+            F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("t_dist")).alias("dist"),
+            (F.col("done") | F.col("t_done")).alias("done")).checkpoint()
+        left = state.filter(~F.col("done")).count()
+        if left == remaining:
+            break
+        remaining = left
+    finished = state.filter(F.col("done")).join(
+        parents.select(F.col("tweet_id").alias("anc"), F.col("parent").alias("root_parent")), "anc")
+    out = finished.select("tweet_id", F.col("anc").alias("root_id"), F.col("dist").alias("depth"),
+                          F.col("root_parent").isNotNull().alias("root_missing"))
+    if remaining:
+        out = out.unionByName(_walk_cycles(state.filter(~F.col("done")).select("tweet_id"), parents))
+    return out
+
+
+def _walk_cycles(starts: DataFrame, parents: DataFrame) -> DataFrame:
+    """Walk posts whose reply chain runs into a cycle, one link per round."""
+    links = parents.filter(F.col("parent_stored")).select(F.col("tweet_id").alias("cur"), "parent")
+    walk = starts.select("tweet_id", F.col("tweet_id").alias("cur"),
+                         F.array("tweet_id").alias("seen"), F.lit(False).alias("stop")).checkpoint()
+    while walk.filter(~F.col("stop")).count():
+        nxt = walk.join(links, "cur", "left")
+        repeat = F.col("parent").isNull() | F.array_contains("seen", F.col("parent"))
+        walk = nxt.select(
+            "tweet_id",
+            F.when(F.col("stop") | repeat, F.col("cur")).otherwise(F.col("parent")).alias("cur"),
+            F.when(F.col("stop") | repeat, F.col("seen"))
+             .otherwise(F.array_append("seen", F.col("parent"))).alias("seen"),
+            (F.col("stop") | repeat).alias("stop")).checkpoint()
+    return walk.select("tweet_id", F.col("cur").alias("root_id"),
+                       (F.size("seen") - 1).cast("int").alias("depth"), F.lit(False).alias("root_missing"))
+
+
+REPLY_THREAD_ROOTS_SQL = """
+WITH RECURSIVE p AS (
+  SELECT tweet_id, min(nullif(tweet_data.reply_to_id, '')) AS parent FROM catalogue
+  WHERE tweet_id IS NOT NULL GROUP BY tweet_id),
+s AS (SELECT p.tweet_id, p.parent, coalesce(p.parent IN (SELECT tweet_id FROM p), false) AS stored
+      FROM p),
+w(start, cur, depth, seen) AS (
+  SELECT tweet_id, tweet_id, 0, [tweet_id] FROM s
+  UNION ALL
+  SELECT w.start, s.parent, w.depth + 1, list_append(w.seen, s.parent)
+  FROM w JOIN s ON s.tweet_id = w.cur
+  WHERE s.stored AND NOT list_contains(w.seen, s.parent)),
+f AS (SELECT start, arg_max(cur, depth) AS root, max(depth) AS depth FROM w GROUP BY start)
+SELECT f.start AS tweet_id, f.root AS root_id, CAST(f.depth AS INTEGER) AS depth,
+       coalesce(r.parent IS NOT NULL AND NOT r.stored, false) AS root_missing
+FROM f JOIN s r ON r.tweet_id = f.root
+"""
