@@ -186,3 +186,35 @@ def test_detail_empty_single_is_skipped_and_module_add(spark):
     instr = [{"type": "TimelineAddEntries", "entries": [malformed_single(), single(node("1"))]},
              {"type": "TimelineAddToModule", "moduleItems": [item(node("2"))]}]
     assert [p["id"] for p in detail_posts(spark, instr, "zz")] == ["1", "2"]
+
+
+def test_reject_report(spark):
+    from threadloom.operators import rejects as RJ
+    deep = node("7")
+    for pid in ("6", "5", "4", "3", "2"):
+        deep = node(pid, quote=deep)
+    no_id = node("x")
+    del no_id["legacy"]["id_str"]
+    page = timeline_page(
+        [module([node("1"), None, node("3")]), malformed_single("tweet-8"), single(deep, "tweet-2"),
+         single(no_id, "tweet-9")],
+        extra_instructions=[{"type": "TimelineAddEntries"},
+                            {"type": "TimelineAddEntries", "entries": [single(node("7"))]}])
+    df = responses(spark, [("r1", "timeline", page), ("r2", "timeline", '{"data": {'),
+                           ("d1", "detail", detail_page([{"type": "TimelineAddEntries", "entries": [
+                               module([node("1"), None]), single(node("2"))]}]), "1")])
+    got = {(r["response_id"], r["instr_pos"], r["entry_pos"], r["item_pos"], r["path"], r["reason"])
+           for r in RJ.parse_rejects(df).collect()}
+    assert got == {
+        ("r2", None, None, None, None, "invalid_json"),
+        ("r1", 2, None, None, None, "missing_entries"),
+        ("r1", 3, 0, None, None, "truncated"),
+        ("r1", 1, 0, 1, None, "missing_result"),
+        ("r1", 1, 0, 2, None, "truncated"),
+        ("r1", 1, 1, None, None, "missing_result"),
+        ("r1", 1, 2, None, "222221", "too_deep"),
+        ("r1", 1, 3, None, "1", "missing_id"),
+        ("d1", 0, 0, 1, None, "missing_result"),
+        ("d1", 0, 0, 0, None, "truncated"),
+        ("d1", 0, 1, None, None, "truncated"),
+    }

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadloom.session import run_folder
+from threadloom.session import checkpoint_root, run_folder
 from threadloom.sources.tables import load_responses, read_table, read_responses as _read_responses
 from threadloom.operators import activity as A
 from threadloom.operators import analytics as AN
@@ -78,6 +78,10 @@ def timeline_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return TL.timeline_stats(_responses(spark, data_dir))
 
 
+def _detail_post_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _materialised(DT.detail_post_rows(_responses(spark, data_dir)))
+
+
 def entry_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return EN.entry_posts(_responses(spark, data_dir))
 
@@ -152,15 +156,24 @@ def detail_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Enrichment planning --------------------------------------------------------------
 
+def _materialised(df: DataFrame) -> DataFrame:
+    """Compute once and cut the lineage: a reliable checkpoint in the shared folder.
+
+    Planning jobs read the parsed post list several times (self joins, unions);
+    without this each read would parse the responses again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _timeline_post_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TL.timeline_post_rows(_responses(spark, data_dir))
+    return _materialised(TL.timeline_post_rows(_responses(spark, data_dir)))
 
 
 def _candidates_with_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = _responses(spark, data_dir)
-    posts = TL.timeline_post_rows(responses)
+    posts = _timeline_post_rows(spark, data_dir)
     pages = posts.select("response_id", "received_at").dropDuplicates(["response_id"])
-    return E.with_as_of(E.detail_candidates(posts), pages)
+    return _materialised(E.with_as_of(E.detail_candidates(posts), pages))
 
 
 def missing_parents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +238,7 @@ def _encoded(spark: SparkSession, data_dir: str, batch_id: int = 1) -> DataFrame
 
 
 def catalogue_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _encoded(spark, data_dir)
+    rows = C.encode(TL.timeline_post_rows(_responses(spark, data_dir)), 1)
     return rows.select("response_id", "seq", "tweet_id", F.col("tweet_data.text").alias("text"),
                        F.col("tweet_data.tweet_source").alias("tweet_source"),
                        F.col("machine_data.source_instance").alias("source_instance"),

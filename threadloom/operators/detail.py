@@ -131,9 +131,14 @@ def entries(responses: DataFrame, on_error: str = "truncate", outer: bool = Fals
     failure) and ``kept`` (its posts survive: before the first failure). Under
     ``on_error="skip"`` every element is reached and kept.
     """
+    return entries_of_instructions(_instructions(responses), on_error, outer)
+
+
+def entries_of_instructions(instr: DataFrame, on_error: str = "truncate",
+                            outer: bool = False) -> DataFrame:
+    """:func:`entries` from the parsed instruction lists of detail responses."""
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
-    instr = _instructions(responses)
     if on_error == "truncate":
         instr = instr.withColumn("_fail", _first_failure(F.col("instructions")))
     else:
@@ -169,7 +174,12 @@ def roots(responses: DataFrame, on_error: str = "truncate") -> DataFrame:
     posts count as module items in the parser counters (a failing module's items
     before its bad item count there, though they are not emitted).
     """
-    el = entries(responses, on_error).filter(F.col("reached"))
+    return roots_of_entries(entries(responses, on_error), on_error)
+
+
+def roots_of_entries(el: DataFrame, on_error: str = "truncate") -> DataFrame:
+    """:func:`roots` from elements produced by :func:`entries_of_instructions`."""
+    el = el.filter(F.col("reached"))
     first_bad = F.array_min(F.transform(F.filter(F.col("roots"), lambda r: r["is_malformed"]),
                                         lambda r: r["item_pos"]))
     el = el.withColumn("_first_bad", first_bad)

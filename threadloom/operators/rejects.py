@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadloom import schemas
+from threadloom.session import checkpoint_root
 from threadloom.functions import posts as P
 from threadloom.functions import variant as V
 from threadloom.operators import detail as DT
@@ -42,8 +43,14 @@ def _invalid_json(responses: DataFrame) -> DataFrame:
     return _rows(bad, "invalid_json", None, None, None)
 
 
+def _materialised(df: DataFrame) -> DataFrame:
+    """Parse once for all the branches below: a reliable checkpoint in the shared folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _timeline(responses: DataFrame) -> list[DataFrame]:
-    pages = TL.parse_pages(responses)
+    pages = _materialised(TL.parse_pages(responses))
     instr = pages.select("response_id", "bad_instr",
                          F.posexplode_outer("instructions").alias("instr_pos", "instr"))
     missing = instr.filter(F.col("instr_pos") == F.col("bad_instr"))
@@ -51,7 +58,7 @@ def _timeline(responses: DataFrame) -> list[DataFrame]:
     later = TL._explode_entries(pages, on_error="skip").filter(
         F.col("bad_instr").isNotNull() & (F.col("instr_pos") > F.col("bad_instr")))
     out.append(_rows(later, "truncated", item=None))
-    r = TL.roots(responses, on_error="truncate")
+    r = _materialised(TL.roots_of_entries(TL.entries_of_pages(pages, "truncate"), "truncate"))
     out.append(_rows(r.filter(F.col("is_malformed") & ~F.col("truncated")), "missing_result"))
     out.append(_rows(r.filter(F.col("truncated")), "truncated"))
     usable = r.filter(~F.col("is_malformed") & ~F.col("truncated"))
@@ -60,9 +67,9 @@ def _timeline(responses: DataFrame) -> list[DataFrame]:
 
 
 def _detail(responses: DataFrame) -> list[DataFrame]:
-    el = DT.entries(responses, on_error="truncate")
-    instr = DT._instructions(responses).select(
-        "response_id", F.posexplode_outer("instructions").alias("instr_pos", "instr"))
+    parsed = _materialised(DT._instructions(responses))
+    el = _materialised(DT.entries_of_instructions(parsed, on_error="truncate"))
+    instr = parsed.select("response_id", F.posexplode_outer("instructions").alias("instr_pos", "instr"))
     missing = instr.filter(F.coalesce(DT._instr_fails(F.col("instr")), F.lit(False)))
     out = [_rows(missing, "missing_entries", entry=None, item=None)]
     out.append(_rows(el.filter(~F.col("reached")), "truncated", item=None))
@@ -71,7 +78,7 @@ def _detail(responses: DataFrame) -> list[DataFrame]:
                     & ~V.present(F.col("entry"), "$.content.itemContent.tweet_results.result")
                     & (F.col("element_kind") != F.lit("module")))
     out.append(_rows(el.filter(F.col("reached") & empty_single), "missing_result", item=None))
-    r = DT.roots(responses, on_error="truncate")
+    r = DT.roots_of_entries(el, on_error="truncate")
     first_seen = F.col("item_pos").isNull() | (F.col("item_pos") == F.col("first_bad_item"))
     bad = r.filter(F.col("is_malformed") & (F.col("kept") | first_seen))
     out.append(_rows(bad, "missing_result"))

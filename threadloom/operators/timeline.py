@@ -119,7 +119,12 @@ def entry_kind(entry: Column) -> Column:
 
 def entries(responses: DataFrame, on_error: str = "truncate") -> DataFrame:
     """Entries reached on each page: ids, kinds and the entry document (per copy)."""
-    e = _explode_entries(parse_pages(responses), on_error)
+    return entries_of_pages(parse_pages(responses), on_error)
+
+
+def entries_of_pages(pages: DataFrame, on_error: str = "truncate") -> DataFrame:
+    """:func:`entries` from pages already parsed by :func:`parse_pages`."""
+    e = _explode_entries(pages, on_error)
     return e.select(*PAGE_COLUMNS, "instr_pos", "entry_pos",
                     F.coalesce(V.text(F.col("entry"), "$.entryId"), F.lit("")).alias("entry_id"),
                     entry_kind(F.col("entry")).alias("entry_kind"),
@@ -161,7 +166,11 @@ def roots(responses: DataFrame, on_error: str = "truncate") -> DataFrame:
     ``is_malformed``, ``truncated`` (lost because an earlier item of its module was
     malformed, under ``on_error="truncate"``), ``is_tail`` and ``n_counted``.
     """
-    e = entries(responses, on_error)
+    return roots_of_entries(entries(responses, on_error), on_error)
+
+
+def roots_of_entries(e: DataFrame, on_error: str = "truncate") -> DataFrame:
+    """:func:`roots` from entries already unnested by :func:`entries_of_pages`."""
     kind = F.col("entry_kind")
     roots_arr = (F.when(kind == F.lit("tweet"), _single_root(F.col("entry")))
                  .when(kind == F.lit("module"), _module_roots(F.col("entry")))
