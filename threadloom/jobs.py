@@ -40,8 +40,17 @@ def _catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reading --------------------------------------------------------------------
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Captured responses, one per response_id, with ``is_json`` and ``body_bytes``."""
-    return _read_responses(spark, data_dir)
+    """Captured responses, one per response_id, with ``is_json`` and ``body_bytes``.
+
+    Bodies that do not parse are also written to a quarantine table (with a reason)
+    under the checkpoint root.
+    """
+    loaded = _materialised(_read_responses(spark, data_dir))
+    bad = loaded.filter(~F.col("is_json")).select(
+        "response_id", "kind", "source_instance", "received_at", "body_bytes",
+        F.lit("invalid_json").alias("reason"))
+    bad.write.mode("errorifexists").parquet(run_folder(spark, "responses-quarantine"))
+    return loaded
 
 
 def response_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,9 +215,25 @@ def detail_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve the work list with captured detail responses.
+
+    Returns the resolved threads; also appends them to a copy of the catalogue and
+    writes the work list of still-unmatched posts.
+    """
+    from threadloom.plans import ingest as I
     responses = _responses(spark, data_dir)
-    pending = read_table(spark, data_dir, "pending")
-    return E.resolve_details(pending, responses, DT.detail_post_rows(responses))
+    pending = read_table(spark, data_dir, "pending").dropDuplicates()
+    threads = _detail_post_rows(spark, data_dir)
+    resolved = _materialised(E.resolve_details(pending, responses, threads))
+    root = run_folder(spark, "resolve")
+    existing = _catalogue(spark, data_dir)
+    I.seed_catalogue(spark, existing, f"{root}/catalogue")
+    matched = resolved.select("response_id").distinct()
+    kept = threads.join(matched, "response_id", "left_semi")
+    C.write_batch(C.encode(kept, _next_batch_id(existing)), f"{root}/catalogue")
+    (pending.join(resolved.select("tweet_id").distinct(), "tweet_id", "left_anti")
+     .write.mode("errorifexists").parquet(f"{root}/pending"))
+    return resolved
 
 
 def pending_merge(spark: SparkSession, data_dir: str) -> DataFrame:
