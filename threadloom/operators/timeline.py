@@ -134,29 +134,22 @@ def entries_of_pages(pages: DataFrame, on_error: str = "truncate") -> DataFrame:
 ROOT_STRUCT = "struct<item_pos:int,root:variant,is_malformed:boolean,counted:boolean>"
 
 
-def _module_roots(entry: Column) -> Column:
-    items = F.coalesce(V.array(entry, "$.content.items"), F.array().cast("array<variant>"))
-    tagged = F.transform(items, lambda it, i: F.struct(
-        i.cast("int").alias("item_pos"),
-        V.node(it, "$.item.itemContent.tweet_results.result").alias("root"),
-        F.coalesce(V.text(it, "$.item.itemContent.itemType") == F.lit("TimelineTweet"),
-                   F.lit(False)).alias("is_tweet")))
-    tweets = F.filter(tagged, lambda x: x["is_tweet"])
-    return F.transform(tweets, lambda x: F.struct(
-        x["item_pos"].alias("item_pos"),
-        x["root"].alias("root"),
-        x["root"].isNull().alias("is_malformed"),
-        (x["root"].isNotNull()
-         & V.non_empty_text(V.text(x["root"], "$.legacy.id_str"))).alias("counted")))
-
-
-def _single_root(entry: Column) -> Column:
-    root = V.node(entry, "$.content.itemContent.tweet_results.result")
-    return F.array(F.struct(
-        F.lit(None).cast("int").alias("item_pos"),
-        root.alias("root"),
-        root.isNull().alias("is_malformed"),
-        F.lit(False).alias("counted")))
+def _module_roots(entry: str) -> str:
+    """SQL text: the module's TimelineTweet items as root structs, with positions."""
+    items = f"coalesce({P.get(entry, '$.content.items', 'array<variant>')}, CAST(array() AS array<variant>))"
+    tagged = (f"transform({items}, (it, i) -> named_struct("
+              f"'item_pos', CAST(i AS INT), "
+              f"'root', {P.sub('it', '$.item.itemContent.tweet_results.result')}, "
+              f"'is_tweet', coalesce({P.text('it', '$.item.itemContent.itemType')} = 'TimelineTweet', false)))")
+    return (f"transform(filter({tagged}, x -> x.is_tweet), y -> named_struct("
+            f"'item_pos', y.item_pos, 'root', y.root, 'is_malformed', y.root IS NULL, "
+            f"'counted', y.root IS NOT NULL AND coalesce({P.text('y.root', '$.legacy.id_str')} <> '', false)))")
+
+
+def _single_root(entry: str) -> str:
+    root = P.sub(entry, "$.content.itemContent.tweet_results.result")
+    return (f"array(named_struct('item_pos', CAST(NULL AS INT), 'root', {root}, "
+            f"'is_malformed', {root} IS NULL, 'counted', false))")
 
 
 def roots(responses: DataFrame, on_error: str = "truncate") -> DataFrame:
@@ -170,37 +163,33 @@ def roots(responses: DataFrame, on_error: str = "truncate") -> DataFrame:
 
 
 def roots_of_entries(e: DataFrame, on_error: str = "truncate") -> DataFrame:
-    """:func:`roots` from entries already unnested by :func:`entries_of_pages`."""
-    kind = F.col("entry_kind")
-    roots_arr = (F.when(kind == F.lit("tweet"), _single_root(F.col("entry")))
-                 .when(kind == F.lit("module"), _module_roots(F.col("entry")))
-                 .otherwise(F.array().cast(f"array<{ROOT_STRUCT}>")))
-    e = e.withColumn("_roots", roots_arr)
-    first_bad = F.array_min(F.transform(
-        F.filter(F.col("_roots"), lambda r: r["is_malformed"]), lambda r: r["item_pos"]))
-    if on_error == "skip":
-        first_bad = F.lit(None).cast("int")
-    e = e.withColumn("_first_bad", first_bad)
-    counted = F.transform(
-        F.filter(F.col("_roots"), lambda r: r["counted"]
-                 & (F.col("_first_bad").isNull() | (r["item_pos"] < F.col("_first_bad")))),
-        lambda r: r["item_pos"])
-    has_tail = (kind == F.lit("module")) & (F.size(counted) >= TAIL_MIN_LEN)
+    """:func:`roots` from entries already unnested by :func:`entries_of_pages`.
+
+    The module's truncation point, its counted roots and its tail are found inside
+    the entry row, so neither needs a window.
+    """
+    roots_arr = (f"CASE WHEN entry_kind = 'tweet' THEN {_single_root('entry')} "
+                 f"WHEN entry_kind = 'module' THEN {_module_roots('entry')} "
+                 f"ELSE CAST(array() AS array<{ROOT_STRUCT}>) END")
+    e = e.withColumn("_roots", P.col(roots_arr))
+    first_bad = ("CAST(NULL AS INT)" if on_error == "skip" else
+                 "array_min(transform(filter(_roots, r -> r.is_malformed), r2 -> r2.item_pos))")
+    e = e.withColumn("_first_bad", P.col(first_bad))
+    counted = ("transform(filter(_roots, r -> r.counted AND (_first_bad IS NULL OR r.item_pos < _first_bad)), "
+               "r2 -> r2.item_pos)")
+    has_tail = f"entry_kind = 'module' AND size({counted}) >= {TAIL_MIN_LEN}"
     if on_error == "truncate":
-        has_tail = has_tail & F.col("_first_bad").isNull()
-    e = (e.withColumn("_tail_pos", F.when(has_tail, F.array_max(counted)))
-          .withColumn("n_counted", F.size(counted).cast("bigint")))
+        has_tail += " AND _first_bad IS NULL"
+    e = e.withColumns({"_tail_pos": P.col(f"CASE WHEN {has_tail} THEN array_max({counted}) END"),
+                       "n_counted": P.col(f"CAST(size({counted}) AS BIGINT)")})
     out = (e.select(*PAGE_COLUMNS, "instr_pos", "entry_pos", "entry_id", "entry_kind",
                     "_first_bad", "_tail_pos", "n_counted", F.inline_outer("_roots"))
              .filter(F.col("is_malformed").isNotNull()))
-    source = F.when(F.col("entry_kind") == F.lit("tweet"), F.lit("timeline")) \
-        .otherwise(F.lit("timeline_conversation"))
-    truncated = F.coalesce(F.col("item_pos") > F.col("_first_bad"), F.lit(False))
-    is_tail = F.coalesce(F.col("item_pos") == F.col("_tail_pos"), F.lit(False))
-    return (out.withColumn("tweet_source", source)
-               .withColumn("truncated", truncated)
-               .withColumn("is_tail", is_tail)
-               .drop("_first_bad", "_tail_pos", "counted"))
+    return (out.withColumns({
+        "tweet_source": P.col("CASE WHEN entry_kind = 'tweet' THEN 'timeline' ELSE 'timeline_conversation' END"),
+        "truncated": P.col("coalesce(item_pos > _first_bad, false)"),
+        "is_tail": P.col("coalesce(item_pos = _tail_pos, false)")})
+        .drop("_first_bad", "_tail_pos", "counted"))
 
 
 def expanded_nodes(responses: DataFrame, on_error: str = "truncate") -> DataFrame:
