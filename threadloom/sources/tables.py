@@ -43,17 +43,18 @@ def with_json_flags(responses: DataFrame) -> DataFrame:
 
 def read_responses(spark: SparkSession, data_dir: str, streaming: bool = False,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Captured responses with ``is_json`` and ``body_bytes`` added.
-
-    Batch reads collapse replayed deliveries (rows repeated under one response_id)
-    to one row; the collapse is a shuffle keyed by ``response_id`` only, and runs
-    after the flags are computed so that each copy is parsed map-side. A stream
-    read cannot deduplicate without state and keeps every delivery; callers that
-    write from a stream deduplicate by key at the sink.
+    """Captured responses with ``is_json`` and ``body_bytes`` added, one per response_id.
+
+    Replayed deliveries (rows repeated under one response_id) collapse to one row.
+    In a batch read that is a shuffle keyed by ``response_id`` after the flags are
+    computed map-side. In a stream it is keyed state holding every id seen so far
+    (no watermark, since capture times may be missing and late copies must still be
+    recognised); on a long-running stream use a state store sized for it, or
+    :meth:`DataFrame.dropDuplicatesWithinWatermark` when a lateness bound is acceptable.
     """
     if streaming:
         raw = read_stream_table(spark, data_dir, "responses", max_files_per_trigger)
-        return with_json_flags(raw)
+        return with_json_flags(raw).dropDuplicates(["response_id"])
     raw = read_table(spark, data_dir, "responses")
     return distinct_responses(with_json_flags(raw))
 
