@@ -10,6 +10,7 @@ from payloads import T0, node, responses, single, timeline_page
 from threadloom import schemas
 from threadloom.operators import catalogue as C
 from threadloom.operators import enrich as E
+from threadloom.operators import page_summary as PS
 from threadloom.operators import timeline as TL
 from threadloom.session import run_folder
 
@@ -80,7 +81,7 @@ def test_instance_cursor_follows_latest_page_even_when_null(spark):
              None, T0, "m2-acct"),
             ("r4", "timeline", '{"data": ', None, T0 + 2 * H, "m2-acct")]
     got = {r["source_instance"]: r["cursor"]
-           for r in E.instance_cursors(TL.page_cursors(responses(spark, rows))).collect()}
+           for r in E.instance_cursors(PS.page_cursors(responses(spark, rows))).collect()}
     assert got == {"m1-acct": None, "m2-acct": "b"}
 
 

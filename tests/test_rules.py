@@ -6,9 +6,10 @@ import json
 
 import pytest
 
-from payloads import (T0, cursor, detail_page, item, malformed_single, module, node, responses,
+from payloads import (cursor, detail_page, item, malformed_single, module, node, responses,
                       single, timeline_page)
 from threadloom.operators import detail as DT
+from threadloom.operators import page_summary as PS
 from threadloom.operators import timeline as TL
 
 
@@ -126,7 +127,7 @@ def test_conversation_tail(spark, roots, tail):
 def test_cursor_is_last_non_empty_top(spark):
     page = timeline_page([cursor("top", "a"), cursor("bottom", "b"), cursor("top", "c"),
                           cursor("top", "")])
-    got = TL.page_cursors(responses(spark, [("r1", "timeline", page)])).collect()
+    got = PS.page_cursors(responses(spark, [("r1", "timeline", page)])).collect()
     assert got[0]["cursor"] == "c"
 
 

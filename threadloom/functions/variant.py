@@ -20,14 +20,6 @@ def text(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
-def long(v: Column, path: str) -> Column:
-    return F.try_variant_get(v, path, "bigint")
-
-
-def boolean(v: Column, path: str) -> Column:
-    return F.try_variant_get(v, path, "boolean")
-
-
 def array(v: Column, path: str) -> Column:
     """ARRAY<VARIANT> at ``path``; NULL unless the value there is a JSON array."""
     return F.try_variant_get(v, path, "array<variant>")
@@ -47,8 +39,3 @@ def non_empty_object(v: Column, path: str) -> Column:
 
 def non_empty_text(c: Column) -> Column:
     return F.coalesce(c != F.lit(""), F.lit(False))
-
-
-def blank_to_null(c: Column) -> Column:
-    """Empty strings count as missing."""
-    return F.when(c != F.lit(""), c)

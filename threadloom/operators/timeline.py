@@ -278,19 +278,6 @@ def conversation_tails(responses: DataFrame, on_error: str = "truncate") -> Data
     return out.dropDuplicates(["response_id", "instr_pos", "entry_pos"])
 
 
-def page_cursors(responses: DataFrame) -> DataFrame:
-    """Each page's paging cursor: its last non-empty top cursor before any truncation."""
-    e = _explode_entries(parse_pages(responses), "truncate", outer=True).filter(F.col("is_json"))
-    value = V.text(F.col("entry"), "$.content.value")
-    is_top = (entry_kind(F.col("entry")) == F.lit("cursor_top")) & V.non_empty_text(value)
-    last_top = F.max(F.when(is_top, F.struct(F.col("instr_pos"), F.col("entry_pos"),
-                                               value.alias("value"))))
-    return (e.groupBy("response_id")
-             .agg(F.first("source_instance").alias("source_instance"),
-                  F.first("received_at").alias("received_at"),
-                  last_top["value"].alias("cursor")))
-
-
 STAT_COLUMNS = ["total_entries", "entries_tweet", "entries_module", "entries_cursor",
                 "items_from_module", "total_items_loaded"]
 
