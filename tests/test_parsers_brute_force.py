@@ -87,3 +87,21 @@ def test_trim_is_idempotent(spark, sf01):
     twice = DT.trim_to_focal(once.drop("is_focal"))
     assert sorted(once.select("response_id", "seq").collect()) == \
         sorted(twice.select("response_id", "seq").collect())
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
+def test_thread_replies(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    got = {(r["response_id"], r["seq"]): (r["parent_seq"], r["parent_in_thread"])
+           for r in DT.thread_replies(DT.detail_post_rows(read_table(spark, data_dir, "responses"))).collect()}
+    expected = {}
+    for rid, body, received_at, focal_id in _responses(data_dir, "detail"):
+        kept = PP.detail_posts(body, received_at, focal_id)
+        first = {}
+        for p in kept:
+            if p["id"] is not None:
+                first.setdefault(p["id"], p["seq"])
+        for p in kept:
+            parent = first.get(p["reply_to_id"]) if p["reply_to_id"] else None
+            expected[(rid, p["seq"])] = (parent, parent is not None)
+    assert got == expected

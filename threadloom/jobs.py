@@ -163,6 +163,10 @@ def detail_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return DT.detail_stats(_responses(spark, data_dir))
 
 
+def thread_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DT.thread_replies(_detail_post_rows(spark, data_dir))
+
+
 # Enrichment planning --------------------------------------------------------------
 
 def _materialised(df: DataFrame) -> DataFrame:
@@ -392,6 +396,10 @@ def instance_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.instance_sessions(_responses(spark, data_dir))
 
 
+def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.capture_gaps(A.instance_sessions(_responses(spark, data_dir)))
+
+
 def rate_limit_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.rate_limit_episodes(_responses(spark, data_dir))
 

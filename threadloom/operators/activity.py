@@ -181,3 +181,29 @@ SELECT source_instance, min(received_at) AS episode_start, max(received_at) AS e
        count(*) FILTER (WHERE status_code = 503) AS n_503
 FROM f WHERE failed GROUP BY source_instance, grp
 """
+
+
+def capture_gaps(sessions: DataFrame) -> DataFrame:
+    """Downtime of each collector: the gap between one session's end and the next start.
+
+    Works on the session table, which holds a few rows per instance and hour at most,
+    so the per-instance window is small whatever the capture volume.
+    """
+    w = Window.partitionBy("source_instance").orderBy("session_start")
+    nxt = F.lead("session_start").over(w)
+    return (sessions.withColumn("gap_end", nxt)
+            .filter(F.col("gap_end").isNotNull())
+            .select("source_instance", F.col("session_end").alias("gap_start"), "gap_end",
+                    ((F.unix_micros("gap_end") - F.unix_micros("session_end"))
+                     / F.lit(1_000_000.0)).alias("gap_s")))
+
+
+CAPTURE_GAPS_SQL = """
+WITH c AS (SELECT DISTINCT response_id, source_instance, received_at FROM responses
+           WHERE source_instance IS NOT NULL AND received_at IS NOT NULL),
+g AS (SELECT source_instance, lag(received_at) OVER w AS prev, received_at FROM c
+      WINDOW w AS (PARTITION BY source_instance ORDER BY received_at, response_id))
+SELECT source_instance, prev AS gap_start, received_at AS gap_end,
+       (epoch_us(received_at) - epoch_us(prev)) / 1000000.0 AS gap_s
+FROM g WHERE prev IS NOT NULL AND received_at - prev > INTERVAL 10 MINUTE
+"""

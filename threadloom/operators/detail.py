@@ -289,3 +289,19 @@ def detail_stats(responses: DataFrame) -> DataFrame:
     out = counts.join(posts, "response_id", "left")
     return out.select("response_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                        for c in DETAIL_STAT_COLUMNS])
+
+
+def thread_replies(posts: DataFrame) -> DataFrame:
+    """Each kept detail post with its reply parent inside the same thread, if any.
+
+    A one-hop equi join on ``(response_id, reply_to_id = id)`` over the trimmed
+    thread; both sides are clustered by ``response_id`` already. ``parent_seq`` is
+    the first position of the parent in the thread; ``parent_in_thread`` tells
+    whether the conversation shows the post it answers.
+    """
+    parents = (posts.filter(F.col("id").isNotNull())
+               .groupBy("response_id", F.col("id").alias("reply_to_id"))
+               .agg(F.min("seq").alias("parent_seq")))
+    return (posts.join(parents, ["response_id", "reply_to_id"], "left")
+            .select("response_id", "seq", "id", "author_id", "reply_to_id", "parent_seq",
+                    F.col("parent_seq").isNotNull().alias("parent_in_thread"), "is_focal"))
