@@ -148,7 +148,7 @@ def detection_delay_by_instance(posts: DataFrame) -> DataFrame:
 
 RESPONSE_METRICS_SQL = """
 SELECT DISTINCT response_id, source_instance, kind, status_code, round(duration_s, 3) AS duration_s,
-       CAST(strlen(body) AS BIGINT) AS size_bytes, round(strlen(body) / 1024.0, 1) AS size_kb,
+       CAST(strlen(body) AS BIGINT) AS size_bytes, round(strlen(body) / CAST(1024 AS DOUBLE), 1) AS size_kb,
        CASE WHEN status_code = 429 THEN 'rate_limited' WHEN status_code = 503 THEN 'unavailable'
             WHEN status_code >= 400 THEN 'error' ELSE 'ok' END AS outcome
 FROM responses WHERE status_code IS NOT NULL
@@ -204,6 +204,6 @@ WITH c AS (SELECT DISTINCT response_id, source_instance, received_at FROM respon
 g AS (SELECT source_instance, lag(received_at) OVER w AS prev, received_at FROM c
       WINDOW w AS (PARTITION BY source_instance ORDER BY received_at, response_id))
 SELECT source_instance, prev AS gap_start, received_at AS gap_end,
-       (epoch_us(received_at) - epoch_us(prev)) / 1000000.0 AS gap_s
+       (epoch_us(received_at) - epoch_us(prev)) / CAST(1000000 AS DOUBLE) AS gap_s
 FROM g WHERE prev IS NOT NULL AND received_at - prev > INTERVAL 10 MINUTE
 """

@@ -308,11 +308,11 @@ SELECT ingest_date, CAST(rank AS INTEGER) AS rank, tweet_id, favorite_count FROM
 
 DUPLICATE_OBSERVATIONS_SQL = """
 WITH c AS (SELECT * FROM catalogue WHERE tweet_id IS NOT NULL),
-ex AS (SELECT tweet_id, sum(n - 1) AS exact_repeats FROM (
+ex AS (SELECT tweet_id, CAST(sum(n - 1) AS BIGINT) AS exact_repeats FROM (
          SELECT tweet_id, count(*) AS n FROM c
          GROUP BY response_id, seq, tweet_id, tweet_data, machine_data, created_at, ingest_date,
                   batch_id) GROUP BY tweet_id),
-sb AS (SELECT tweet_id, sum(n - 1) AS same_batch FROM (
+sb AS (SELECT tweet_id, CAST(sum(n - 1) AS BIGINT) AS same_batch FROM (
          SELECT tweet_id, batch_id, count(DISTINCT (response_id, seq)) AS n FROM c
          GROUP BY tweet_id, batch_id) GROUP BY tweet_id),
 ci AS (SELECT tweet_id, count(*) FILTER (WHERE n >= 2) AS cross_instance_hour FROM (
