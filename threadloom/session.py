@@ -11,12 +11,20 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Captured bodies average tens of kilobytes; the Parquet reader's default batch of
+# 4096 rows would hold a few hundred megabytes of one column per task.
+READER_BATCH_ROWS = 512
+
+
 def build_session(master: str | None = None, app_name: str = "threadloom",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Return a session configured for these jobs.
 
-    UTC session time zone (all epoch and date logic assumes it), AQE on, UI off.
-    On a cluster pass ``master=None`` and let the launcher decide.
+    UTC session time zone (all epoch and date logic assumes it), AQE with skew-join
+    splitting on, UI off, and a smaller Parquet reader batch for the wide body
+    column. On a cluster pass ``master=None`` and let the launcher decide;
+    ``driver_memory`` matters in local mode, where the driver runs the tasks.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,7 +34,10 @@ def build_session(master: str | None = None, app_name: str = "threadloom",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.sql.parquet.columnarReaderBatchSize", str(READER_BATCH_ROWS)))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
