@@ -29,12 +29,19 @@ from threadloom.operators import timeline as TL
 RETENTION_AS_OF = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
 
 
+def _utc(spark: SparkSession) -> SparkSession:
+    """Dates, capture hours and preview times are defined in UTC; jobs compute in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_responses(spark, data_dir)
+    return load_responses(_utc(spark), data_dir)
 
 
 def _catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "catalogue")
+    return read_table(_utc(spark), data_dir, "catalogue")
 
 
 # Reading --------------------------------------------------------------------
@@ -45,7 +52,7 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     Bodies that do not parse are also written to a quarantine table (with a reason)
     under the checkpoint root.
     """
-    loaded = _materialised(_read_responses(spark, data_dir))
+    loaded = _materialised(_read_responses(_utc(spark), data_dir))
     bad = loaded.filter(~F.col("is_json")).select(
         "response_id", "kind", "source_instance", "received_at", "body_bytes",
         F.lit("invalid_json").alias("reason"))
