@@ -144,7 +144,7 @@ def detection_delay_by_instance(posts: DataFrame) -> DataFrame:
                  .alias("first_share")))
 
 
-# Reference SQL (DuckDB, over views named after the tables) -------------------------
+# Expected-result SQL (DuckDB, over views named after the tables) -------------------
 
 RESPONSE_METRICS_SQL = """
 SELECT DISTINCT response_id, source_instance, kind, status_code, round(duration_s, 3) AS duration_s,

@@ -213,7 +213,7 @@ def approx_daily_reach(catalogue: DataFrame, lg_k: int = 14) -> DataFrame:
                  .alias("approx_authors")))
 
 
-# Reference SQL (DuckDB, over views named after the tables) -------------------------
+# Expected-result SQL (DuckDB, over views named after the tables) -------------------
 # Plain statements of what each report returns, used to check the Spark jobs.
 
 POST_ENGAGEMENT_HISTORY_SQL = """

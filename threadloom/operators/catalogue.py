@@ -284,7 +284,7 @@ def merge_latest_state(state: DataFrame, update: DataFrame) -> DataFrame:
                     "_l.views", "_l.last_seen", "first_seen", "n_observations", "order"))
 
 
-# Reference SQL (DuckDB, over views named after the tables) -------------------------
+# Expected-result SQL (DuckDB, over views named after the tables) -------------------
 
 CATALOGUE_POSTS_SQL = """
 SELECT response_id, seq, tweet_data.id AS id, tweet_data.text AS text,
