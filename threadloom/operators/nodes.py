@@ -1,7 +1,7 @@
 """Result nodes to posts: unwrap, keep live nodes, expand reposts and quotes, normalise.
 
-Expansion order follows the collector's recursion: a node's repost subtree, then the
-node, then its quote subtree. Instead of recursing, every position a node can take
+Expansion order is a node's repost subtree, then the node, then its quote subtree,
+applied recursively. Instead of recursing, every position a node can take
 within ``max_depth`` levels is enumerated up front and named by a path string:
 ``0`` steps into the repost child, ``2`` into the quote child and a final ``1``
 emits the node, so sorting paths as strings gives emission order

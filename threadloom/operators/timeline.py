@@ -6,7 +6,7 @@ contribute entries. Single-post entries (``tweet-`` ids) give one root; conversa
 modules give one root per ``TimelineTweet`` item. Roots expand into posts
 (:mod:`threadloom.operators.nodes`).
 
-Malformed input is handled as the collector handles it (``on_error="truncate"``):
+Malformed input is truncated by default (``on_error="truncate"``):
 an add-entries instruction without ``entries`` loses the rest of the page; a module
 item without a result loses itself, the module's later items and its tail tag; a
 single entry without a result is lost. ``on_error="skip"`` drops only the bad unit.
