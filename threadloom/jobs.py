@@ -228,20 +228,18 @@ def detail_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the work list with captured detail responses.
 
-    Returns the resolved threads; also appends them to a copy of the catalogue and
+    Returns the resolved threads; also writes them as one new catalogue batch (its
+    own ``(ingest_date, batch_id)`` partitions, ready to add to the catalogue) and
     writes the work list of still-unmatched posts.
     """
-    from threadloom.plans import ingest as I
     responses = _responses(spark, data_dir)
     pending = read_table(spark, data_dir, "pending").dropDuplicates()
     threads = _detail_post_rows(spark, data_dir)
     resolved = _materialised(E.resolve_details(pending, responses, threads))
     root = run_folder(spark, "resolve")
-    existing = _catalogue(spark, data_dir)
-    I.seed_catalogue(spark, existing, f"{root}/catalogue")
     matched = resolved.select("response_id").distinct()
     kept = threads.join(matched, "response_id", "left_semi")
-    C.write_batch(C.encode(kept, _next_batch_id(existing)), f"{root}/catalogue")
+    C.write_batch(C.encode(kept, _next_batch_id(_catalogue(spark, data_dir))), f"{root}/catalogue-batch")
     (pending.join(resolved.select("tweet_id").distinct(), "tweet_id", "left_anti")
      .write.mode("errorifexists").parquet(f"{root}/pending"))
     return resolved
