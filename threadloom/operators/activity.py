@@ -119,7 +119,9 @@ def first_seen_latency(posts: DataFrame) -> DataFrame:
     ``posts`` are numbered timeline post rows with ``received_at``.
     """
     p = posts.filter((F.col("publish_timestamp") > 0) & F.col("id").isNotNull())
-    first = F.min(F.struct("received_at", "response_id", "source_instance", "publish_timestamp"))
+    # Pages without a capture time never count as the first sighting.
+    first = F.min(F.when(F.col("received_at").isNotNull(),
+                         F.struct("received_at", "response_id", "source_instance", "publish_timestamp")))
     out = p.groupBy("id").agg(first.alias("_f"), F.count_distinct("response_id").alias("n_pages"))
     return out.select("id", F.col("_f.received_at").alias("first_seen"),
                       F.col("_f.source_instance").alias("first_instance"),
@@ -131,7 +133,7 @@ def detection_delay_by_instance(posts: DataFrame) -> DataFrame:
     """Per instance: how long after publication it first captured its posts, and how
     often it was the first instance to do so (ties count for all tied)."""
     p = posts.filter((F.col("publish_timestamp") > 0) & F.col("id").isNotNull()
-                     & F.col("source_instance").isNotNull()
+                     & F.col("source_instance").isNotNull() & F.col("received_at").isNotNull()
                      & F.col("tweet_source").isin("timeline", "timeline_conversation"))
     per = p.groupBy("source_instance", "id").agg(
         F.min("received_at").alias("first"), F.max("publish_timestamp").alias("pub"))
