@@ -409,6 +409,12 @@ def rate_limit_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.rate_limit_episodes(_responses(spark, data_dir))
 
 
+def failure_gap_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    responses = _responses(spark, data_dir)
+    return A.failure_gap_overlap(A.capture_gaps(A.instance_sessions(responses)),
+                                 A.rate_limit_episodes(responses))
+
+
 def response_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.response_duration_quantiles(_responses(spark, data_dir))
 

@@ -209,3 +209,67 @@ SELECT source_instance, prev AS gap_start, received_at AS gap_end,
        (epoch_us(received_at) - epoch_us(prev)) / CAST(1000000 AS DOUBLE) AS gap_s
 FROM g WHERE prev IS NOT NULL AND received_at - prev > INTERVAL 10 MINUTE
 """
+
+
+def failure_gap_overlap(gaps: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Each capture gap with the failure episode that last ended at or before it began.
+
+    An as-of join per instance: an episode precedes a gap when ``episode_end <=
+    gap_start``; the latest such episode is attached (ties on the end broken by the
+    later start). ``ends_in_failure`` marks gaps whose last capture before the
+    silence was itself a failed one, the signature of a collector that stopped after
+    being rate limited. Gaps with no earlier episode keep null episode columns.
+
+    Gaps and episodes are merged into one event list and scanned with a window per
+    (instance, day), so a busy instance is spread over its days; a gap whose day has
+    no earlier episode takes the last episode of the nearest earlier day from a
+    one-row-per-(instance, day) summary.
+    """
+    day = "day"
+    ep = F.struct("episode_end", "episode_start", "n_429", "n_503")
+    ev_cols = ["source_instance", "_d", "_t", "_k", "_ep", "gap_start", "gap_end", "gap_s"]
+    ep_events = episodes.select(
+        "source_instance", F.date_trunc(day, "episode_end").alias("_d"),
+        F.col("episode_end").alias("_t"), F.lit(0).alias("_k"), ep.alias("_ep"),
+        F.lit(None).cast("timestamp").alias("gap_start"), F.lit(None).cast("timestamp").alias("gap_end"),
+        F.lit(None).cast("double").alias("gap_s"))
+    gap_events = gaps.select(
+        "source_instance", F.date_trunc(day, "gap_start").alias("_d"),
+        F.col("gap_start").alias("_t"), F.lit(1).alias("_k"),
+        F.lit(None).cast(ep_events.schema["_ep"].dataType).alias("_ep"),
+        "gap_start", "gap_end", "gap_s")
+    events = ep_events.select(ev_cols).unionByName(gap_events.select(ev_cols))
+    w = (Window.partitionBy("source_instance", "_d").orderBy("_t", "_k", "_ep.episode_start")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = (events.withColumn("_in_day", F.last("_ep", ignorenulls=True).over(w))
+             .filter(F.col("_k") == 1))
+    days = (events.groupBy("source_instance", "_d")
+            .agg(F.max_by("_ep", F.when(F.col("_ep").isNotNull(),
+                                        F.struct("_ep.episode_end", "_ep.episode_start")))
+                 .alias("_day_ep")))
+    wd = (Window.partitionBy("source_instance").orderBy("_d")
+          .rowsBetween(Window.unboundedPreceding, -1))
+    days = days.select("source_instance", "_d", F.last("_day_ep", ignorenulls=True).over(wd).alias("_before"))
+    joined = local.join(days, ["source_instance", "_d"], "left")
+    e = F.coalesce("_in_day", "_before")
+    return joined.select(
+        "source_instance", "gap_start", "gap_end", "gap_s",
+        e.episode_start.alias("episode_start"), e.episode_end.alias("episode_end"),
+        e.n_429.alias("n_429"), e.n_503.alias("n_503"),
+        ((F.unix_micros("gap_start") - F.unix_micros(e.episode_end)) / F.lit(1_000_000.0)).alias("lead_s"),
+        F.coalesce(e.episode_end == F.col("gap_start"), F.lit(False)).alias("ends_in_failure"))
+
+
+FAILURE_GAP_OVERLAP_SQL = f"""
+WITH g AS ({CAPTURE_GAPS_SQL}),
+e AS ({RATE_LIMIT_EPISODES_SQL}),
+m AS (SELECT g.*, e.episode_start, e.episode_end, e.n_429, e.n_503,
+             row_number() OVER (PARTITION BY g.source_instance, g.gap_start, g.gap_end
+                                ORDER BY e.episode_end DESC NULLS LAST,
+                                         e.episode_start DESC NULLS LAST) AS rn
+      FROM g LEFT JOIN e ON e.source_instance = g.source_instance AND e.episode_end <= g.gap_start)
+SELECT source_instance, gap_start, gap_end, gap_s, episode_start, episode_end, n_429, n_503,
+       (epoch_us(gap_start) - epoch_us(episode_end)) / CAST(1000000 AS DOUBLE) AS lead_s,
+       coalesce(episode_end = gap_start, false) AS ends_in_failure
+FROM m WHERE rn = 1
+"""
