@@ -174,6 +174,10 @@ def thread_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return DT.thread_replies(_detail_post_rows(spark, data_dir))
 
 
+def thread_depths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DT.thread_depths(DT.thread_replies(_detail_post_rows(spark, data_dir)))
+
+
 # Enrichment planning --------------------------------------------------------------
 
 def _materialised(df: DataFrame) -> DataFrame:

@@ -305,3 +305,65 @@ def thread_replies(posts: DataFrame) -> DataFrame:
     return (posts.join(parents, ["response_id", "reply_to_id"], "left")
             .select("response_id", "seq", "id", "author_id", "reply_to_id", "parent_seq",
                     F.col("parent_seq").isNotNull().alias("parent_in_thread"), "is_focal"))
+
+
+def thread_depths(replies: DataFrame) -> DataFrame:
+    """Each kept detail post's depth in its thread's reply tree, and the root it hangs from.
+
+    Takes the rows of :func:`thread_replies`. A post whose parent is not shown in
+    the same thread is a root (depth 0). Depths come from pointer doubling over
+    ``(response_id, seq)``: each post points at an ancestor and the hops to it, and
+    every round replaces the pointer by the ancestor's, so a reply chain of depth D
+    takes about log2(D) co-partitioned joins rather than D. Posts whose chain runs
+    into a cycle never reach a root; those few are walked one link per round with
+    their visited positions and stop before the first repeat. Every round is
+    checkpointed to the session's checkpoint folder, cutting the lineage.
+    """
+    from threadloom.session import checkpoint_root
+    checkpoint_root(replies.sparkSession)
+    nodes = replies.select("response_id", "seq", "id", "parent_seq").checkpoint()
+    linked = F.col("parent_seq").isNotNull()
+    state = nodes.select(
+        "response_id", "seq", F.coalesce("parent_seq", "seq").alias("anc"),
+        F.when(linked, 1).otherwise(0).cast("int").alias("depth"),
+        (~linked).alias("done")).checkpoint()
+    remaining = state.filter(~F.col("done")).count()
+    while remaining:
+        t = state.select("response_id", F.col("seq").alias("anc"), F.col("anc").alias("t_anc"),
+                         F.col("depth").alias("t_depth"), F.col("done").alias("t_done"))
+        done = F.col("done")
+        state = (state.join(t, ["response_id", "anc"], "left")
+                 .select("response_id", "seq",
+                         F.when(done, F.col("anc")).otherwise(F.col("t_anc")).alias("anc"),
+                         F.when(done, F.col("depth")).otherwise(F.col("depth") + F.col("t_depth"))
+                         .alias("depth"),
+                         (done | F.col("t_done")).alias("done"))
+                 .checkpoint())
+        left = state.filter(~F.col("done")).count()
+        if left == remaining:
+            break
+        remaining = left
+    out = state.filter(F.col("done")).select("response_id", "seq", F.col("anc").alias("root_seq"), "depth")
+    if remaining:
+        out = out.unionByName(_walk_thread_cycles(state.filter(~F.col("done")), nodes))
+    return (nodes.join(out, ["response_id", "seq"])
+            .select("response_id", "seq", "id", "parent_seq", "root_seq", "depth"))
+
+
+def _walk_thread_cycles(starts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Walk posts whose in-thread reply chain loops, one link per round."""
+    links = nodes.filter(F.col("parent_seq").isNotNull()).select(
+        "response_id", F.col("seq").alias("cur"), F.col("parent_seq").alias("nxt"))
+    walk = starts.select("response_id", "seq", F.col("seq").alias("cur"),
+                         F.array("seq").alias("seen"), F.lit(False).alias("stop")).checkpoint()
+    while walk.filter(~F.col("stop")).count():
+        stop = F.col("stop") | F.col("nxt").isNull() | F.array_contains("seen", F.col("nxt"))
+        walk = (walk.join(links, ["response_id", "cur"], "left")
+                .select("response_id", "seq",
+                        F.when(stop, F.col("cur")).otherwise(F.col("nxt")).alias("cur"),
+                        F.when(stop, F.col("seen")).otherwise(F.array_append("seen", F.col("nxt")))
+                        .alias("seen"),
+                        stop.alias("stop"))
+                .checkpoint())
+    return walk.select("response_id", "seq", F.col("cur").alias("root_seq"),
+                       (F.size("seen") - 1).cast("int").alias("depth"))
