@@ -238,7 +238,11 @@ def failure_gap_overlap(gaps: DataFrame, episodes: DataFrame) -> DataFrame:
         F.col("gap_start").alias("_t"), F.lit(1).alias("_k"),
         F.lit(None).cast(ep_events.schema["_ep"].dataType).alias("_ep"),
         "gap_start", "gap_end", "gap_s")
-    events = ep_events.select(ev_cols).unionByName(gap_events.select(ev_cols))
+    # Read twice below (in-day scan and day summary): computed once and checkpointed.
+    # It holds one row per gap or episode, far fewer than the captures behind them.
+    from threadloom.session import checkpoint_root
+    checkpoint_root(gaps.sparkSession)
+    events = ep_events.select(ev_cols).unionByName(gap_events.select(ev_cols)).checkpoint()
     w = (Window.partitionBy("source_instance", "_d").orderBy("_t", "_k", "_ep.episode_start")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = (events.withColumn("_in_day", F.last("_ep", ignorenulls=True).over(w))
