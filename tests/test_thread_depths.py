@@ -21,7 +21,7 @@ def _walk(rows):
     return out
 
 
-def _check(spark, replies):
+def _check(replies):
     got = {(r.response_id, r.seq): (r.root_seq, r.depth)
            for r in DT.thread_depths(replies).collect()}
     rows = [tuple(r) for r in replies.select("response_id", "seq", "id", "parent_seq").collect()]
@@ -51,4 +51,4 @@ def test_thread_depths_hand_built(spark):
 def test_thread_depths_on_tables(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     replies = DT.thread_replies(DT.detail_post_rows(read_table(spark, data_dir, "responses")))
-    _check(spark, replies)
+    _check(replies)
