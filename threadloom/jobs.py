@@ -383,6 +383,10 @@ def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     return AN.reply_thread_roots(_catalogue(spark, data_dir))
 
 
+def thread_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AN.thread_sizes(AN.reply_thread_roots(_catalogue(spark, data_dir)))
+
+
 def top_posts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return AN.top_posts_daily(_catalogue(spark, data_dir))
 

@@ -390,6 +390,18 @@ def reply_thread_roots(catalogue: DataFrame) -> DataFrame:
     return out
 
 
+def thread_sizes(roots: DataFrame) -> DataFrame:
+    """Per thread root: posts in the thread (root included) and its deepest reply.
+
+    Takes the rows of :func:`reply_thread_roots`. A viral thread can hold a large
+    share of the catalogue under one root; count and max combine on the map side,
+    so only one partial row per root and partition is shuffled.
+    """
+    return (roots.groupBy("root_id")
+            .agg(F.count(F.lit(1)).alias("n_posts"), F.max("depth").alias("max_depth"),
+                 F.bool_or("root_missing").alias("root_missing")))
+
+
 def _walk_cycles(starts: DataFrame, parents: DataFrame) -> DataFrame:
     """Walk posts whose reply chain runs into a cycle, one link per round."""
     links = parents.filter(F.col("parent_stored")).select(F.col("tweet_id").alias("cur"), "parent")
@@ -425,3 +437,8 @@ SELECT f.start AS tweet_id, f.root AS root_id, CAST(f.depth AS INTEGER) AS depth
        coalesce(r.parent IS NOT NULL AND NOT r.stored, false) AS root_missing
 FROM f JOIN s r ON r.tweet_id = f.root
 """
+
+THREAD_SIZES_SQL = f"""
+SELECT root_id, count(*) AS n_posts, max(depth) AS max_depth, bool_or(root_missing) AS root_missing
+FROM ({REPLY_THREAD_ROOTS_SQL}) t GROUP BY root_id
+"""
