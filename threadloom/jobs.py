@@ -387,6 +387,10 @@ def thread_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return AN.thread_sizes(AN.reply_thread_roots(_catalogue(spark, data_dir)))
 
 
+def author_reply_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AN.author_reply_links(_catalogue(spark, data_dir))
+
+
 def top_posts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return AN.top_posts_daily(_catalogue(spark, data_dir))
 

@@ -390,6 +390,28 @@ def reply_thread_roots(catalogue: DataFrame) -> DataFrame:
     return out
 
 
+def author_reply_links(catalogue: DataFrame) -> DataFrame:
+    """Who answers whom: per (author, parent author), replies between stored posts.
+
+    Each stored post is reduced to one author (least non-null id) and one reply
+    parent (least non-empty id, as in :func:`reply_parents`); a reply counts when
+    its parent is stored with a known author. ``n_replies`` counts distinct
+    replying posts, ``n_parents`` distinct posts answered. The join is many-to-one
+    on the parent post id, so one heavily answered post is a skewed probe key that
+    adaptive execution can split; pair counts then combine on the map side.
+    """
+    per_post = (catalogue.filter(F.col("tweet_id").isNotNull())
+                .groupBy("tweet_id")
+                .agg(F.min("tweet_data.author_id").alias("author_id"),
+                     F.min(F.nullif(F.col("tweet_data.reply_to_id"), F.lit(""))).alias("parent")))
+    parents = per_post.filter(F.col("author_id").isNotNull()).select(
+        F.col("tweet_id").alias("parent"), F.col("author_id").alias("parent_author_id"))
+    replies = per_post.filter(F.col("author_id").isNotNull() & F.col("parent").isNotNull())
+    return (replies.join(parents, "parent")
+            .groupBy("author_id", "parent_author_id")
+            .agg(F.count(F.lit(1)).alias("n_replies"), F.count_distinct("parent").alias("n_parents")))
+
+
 def thread_sizes(roots: DataFrame) -> DataFrame:
     """Per thread root: posts in the thread (root included) and its deepest reply.
 
@@ -442,3 +464,14 @@ THREAD_SIZES_SQL = f"""
 SELECT root_id, count(*) AS n_posts, max(depth) AS max_depth, bool_or(root_missing) AS root_missing
 FROM ({REPLY_THREAD_ROOTS_SQL}) t GROUP BY root_id
 """
+
+AUTHOR_REPLY_LINKS_SQL = """
+WITH p AS (SELECT tweet_id, min(tweet_data.author_id) AS author_id,
+                  min(nullif(tweet_data.reply_to_id, '')) AS parent
+           FROM catalogue WHERE tweet_id IS NOT NULL GROUP BY tweet_id)
+SELECT r.author_id, q.author_id AS parent_author_id, count(*) AS n_replies,
+       count(DISTINCT r.parent) AS n_parents
+FROM p r JOIN p q ON q.tweet_id = r.parent
+WHERE r.author_id IS NOT NULL AND q.author_id IS NOT NULL
+GROUP BY r.author_id, q.author_id
+"""
