@@ -131,10 +131,14 @@ def overlap_needed(n: Column, m: Column, percent: int) -> Column:
 
 
 def may_link(x: str, y: str, percent: int) -> Column:
-    """Length and positional filter for two postings of one n-gram (structs set_id, n, at)."""
+    """Length and positional filter for two postings (structs at, set_id, n, shared) of one n-gram.
+
+    What two sets have in common before an n-gram is no more than either has there of
+    n-grams that other sets have too (``shared``); after it, no more than the shorter rest.
+    """
     n, m, i, j = F.col(f"{x}.n"), F.col(f"{y}.n"), F.col(f"{x}.at"), F.col(f"{y}.at")
     return ((F.least(n, m) * 100 >= F.greatest(n, m) * percent)
-            & (F.least(i, j) + F.least(n - i, m - j) >= overlap_needed(n, m, percent)))
+            & (F.least(f"{x}.shared", f"{y}.shared") + F.least(n - i, m - j) >= overlap_needed(n, m, percent)))
 
 
 def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -159,11 +163,11 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, k
     rows = saved(prefixes(texts, words, percent, bucket_counts(texts, words)), "ngram-prefixes")
     sets = rows.where("n_shingles > 0").select("set_id", "n_shingles", "prefix").dropDuplicates(["set_id"])
     same = Window.partitionBy("ngram")
-    posting = F.struct(F.col("at"), F.col("set_id"), F.col("n_shingles").alias("n"))
-    postings = saved(
-        sets.select("set_id", "n_shingles", F.posexplode("prefix").alias("at", "ngram"))
-        .select("ngram", posting.alias("x")).withColumn("hub", F.min("x").over(same)).withColumn("many", F.count("*").over(same))
-        .where("many > 1").drop("many"), "postings")
+    common = (sets.select("set_id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "ngram"))
+              .withColumn("many", F.count("*").over(same)).where("many > 1")
+              .withColumn("shared", F.row_number().over(Window.partitionBy("set_id").orderBy("at")) - 1))
+    postings = saved(common.select("ngram", F.struct("at", "set_id", "n", "shared").alias("x"))
+                     .withColumn("hub", F.min("x").over(same)), "postings")
     ordered = lambda x, y: (F.least(f"{x}.set_id", f"{y}.set_id").alias("a"), F.greatest(f"{x}.set_id", f"{y}.set_id").alias("b"))
     near_hub = saved(postings.where("x.set_id <> hub.set_id").where(may_link("x", "hub", percent))
                      .select(*ordered("x", "hub")).distinct(), "hub-pairs")
