@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from threadloom.llm.columns import binary_column, binary_values, bounds_of
 from threadloom.llm.tables import load, saved
-from threadloom.llm.tokenizing import encode, vocabulary, with_end
+from threadloom.llm.token_files import thin
+from threadloom.llm.tokenizing import encoded, vocabulary
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 0
@@ -82,25 +83,25 @@ def token_pieces(documents: DataFrame, content: str, end_id: int, capacity: int)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            ids, bounds = with_end(*encode(content, batch.column("text")), end_id)
-            sizes = np.diff(bounds)
-            pieces = -(-sizes // capacity)
-            row = np.repeat(np.arange(len(sizes)), pieces)
-            piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            start = piece * capacity
-            length = np.minimum(sizes[row] - start, capacity)
-            order = np.argsort(length, kind="stable")
-            ordered = length[order]
-            before = np.empty(len(row), np.int64)
-            before[order] = np.arange(len(row)) - np.searchsorted(ordered, ordered)
-            before += seen[length]
-            seen += np.bincount(length, minlength=capacity + 1)
-            wide = "<u2" if ids.max(initial=0) < 1 << 16 else "<u4"
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start),
-                 pa.array(length), binary_column(ids.astype(wide), bounds_of(length)),
-                 pa.array(np.full(len(row), task, np.int32)), pa.array(before)],
-                ["doc_id", "piece", "start", "length", "ids", "task", "seen"])
+            for first, ids, bounds in encoded(content, batch.column("text"), end_id):
+                sizes = np.diff(bounds)
+                pieces = -(-sizes // capacity)
+                row = np.repeat(np.arange(len(sizes)), pieces)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                start = piece * capacity
+                length = np.minimum(sizes[row] - start, capacity)
+                order = np.argsort(length, kind="stable")
+                ordered = length[order]
+                before = np.empty(len(row), np.int64)
+                before[order] = np.arange(len(row)) - np.searchsorted(ordered, ordered)
+                before += seen[length]
+                seen += np.bincount(length, minlength=capacity + 1)
+                wide = "<u2" if ids.max(initial=0) < 1 << 16 else "<u4"
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(row + first)), pa.array(piece.astype(np.int32)), pa.array(start),
+                     pa.array(length), binary_column(ids.astype(wide), bounds_of(length)),
+                     pa.array(np.full(len(row), task, np.int32)), pa.array(before)],
+                    ["doc_id", "piece", "start", "length", "ids", "task", "seen"])
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, piece int, start long, length long, ids binary, task int, seen long")
@@ -137,7 +138,7 @@ def with_wide_ids(packed: DataFrame) -> DataFrame:
     """The same rows with ids as little-endian unsigned 32-bit numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in thin(whole, "length")):
             lengths, at = batch.column("length").to_numpy(), batch.schema.get_field_index("ids")
             raw, bounds = binary_values(batch.column("ids"), "u1")
             wide = np.repeat(np.diff(bounds) == 4 * lengths, lengths)

@@ -20,13 +20,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadloom.llm.columns import binary_column, binary_values, bounds_of, ranges
+from threadloom.llm.columns import binary_column, binary_values, bounds_of, ranges, row_slices
 from threadloom.llm.tables import load, saved
-from threadloom.llm.tokenizing import encode, vocabulary, with_end
+from threadloom.llm.tokenizing import encoded, vocabulary
 from threadloom.session import run_folder
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
+IDS_AT_ONCE = 1 << 21
 
 #: By control byte, the byte counts of its four ids.
 LENGTHS = 1 + ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8)
@@ -58,6 +59,12 @@ def unpack_ranks(control: np.ndarray, control_bounds: np.ndarray, data: np.ndarr
     return ranks
 
 
+def thin(batch: pa.RecordBatch, sizes: str) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch``, few enough at a time that column ``sizes`` adds up to about IDS_AT_ONCE."""
+    for a, b in row_slices(bounds_of(batch.column(sizes).to_numpy()), IDS_AT_ONCE):
+        yield batch.slice(a, b - a)
+
+
 @dataclass(frozen=True)
 class TokenFiles:
     """A written token file set: its folder, and the id that each rank stands for."""
@@ -71,10 +78,10 @@ def token_ids(documents: DataFrame, content: str, end_id: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, bounds = with_end(*encode(content, batch.column("text")), end_id)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(bounds)), binary_column(ids.astype("<u4"), bounds)],
-                ["doc_id", "n_tokens", "ids"])
+            for first, ids, bounds in encoded(content, batch.column("text"), end_id):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(first, len(bounds) - 1), pa.array(np.diff(bounds)),
+                     binary_column(ids.astype("<u4"), bounds)], ["doc_id", "n_tokens", "ids"])
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, n_tokens long, ids binary")
@@ -108,7 +115,7 @@ def write_token_files(documents: DataFrame, content: str, end_id: int = END_ID)
     rank_of[ids_by_rank] = np.arange(len(ids_by_rank), dtype=np.uint32)
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in thin(whole, "n_tokens")):
             ids, bounds = binary_values(batch.column("ids"), "<u4")
             control, control_bounds, data, data_bounds = pack_ranks(rank_of[ids], bounds)
             yield pa.RecordBatch.from_arrays(
@@ -139,7 +146,7 @@ def read_token_files(spark: SparkSession, files: TokenFiles) -> DataFrame:
     ids_by_rank = files.ids_by_rank
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in thin(whole, "n_tokens")):
             counts = batch.column("n_tokens").to_numpy()
             control, control_bounds = binary_values(batch.column("control"), "u1")
             data, _ = binary_values(batch.column("data"), "u1")
