@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadloom.llm.bitmap import bitmap_of, marked
-from threadloom.llm.columns import bounds_of, ranges, row_slices, text_bytes
+from threadloom.llm.columns import binary_column, binary_values, bounds_of, ranges, row_slices, text_bytes
 from threadloom.llm.components import components
 from threadloom.llm.shingles import LOWERED, SLICE_BYTES, Hasher, distinct, mixed, shingles, word_spans
 from threadloom.llm.tables import load, saved
@@ -30,8 +30,8 @@ from threadloom.llm.tables import load, saved
 #: n-grams are counted by hash in so many buckets; the counts only set the order.
 BUCKETS = 1 << 20
 COUNT_PARTS = 64
-#: Ranges of hashes over which a set's spread is counted.
-RANGES = 16
+#: Ranges of hashes over which a set's spread is counted, one byte each; 255 stands for that or more.
+RANGES = 256
 
 
 def sets_of(batch: pa.RecordBatch, hasher: Hasher, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -82,7 +82,7 @@ def bucket_counts(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def prefixes(texts: DataFrame, words: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """key, n_shingles, set_id and the prefix of each document's set, rare n-grams first."""
+    """The keys, n_shingles, set_id, spread and the prefix of each document's set, rare n-grams first."""
     rarity = np.minimum(np.log2(counts + 1.0) * 1.4, 63).astype(np.uint64) << np.uint64(58)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,16 +95,19 @@ def prefixes(texts: DataFrame, words: int, percent: int, counts: np.ndarray) ->
                 length = np.where(sizes > 0, sizes - -(-sizes * percent // 100) + 1, 0)
                 lists = pa.ListArray.from_arrays(
                     pa.array(bounds_of(length).astype(np.int32)), pa.array(ordered[ranges(bounds[:-1], length)].view(np.int64)))
+                cells = np.repeat(np.arange(len(sizes)) * RANGES, sizes) + (hashes >> np.uint64(56)).astype(np.int64)
+                spread = np.minimum(np.bincount(cells, minlength=len(sizes) * RANGES), 255).astype(np.uint8)
                 yield pa.RecordBatch.from_arrays(
-                    [*[x.slice(first, len(sizes)) for x in batch.columns[:-1]], pa.array(sizes), pa.array(set_ids(hashes, bounds)), lists],
-                    [*batch.schema.names[:-1], "n_shingles", "set_id", "prefix"])
+                    [*[x.slice(first, len(sizes)) for x in batch.columns[:-1]], pa.array(sizes), pa.array(set_ids(hashes, bounds)), lists,
+                     binary_column(spread, np.arange(len(sizes) + 1) * RANGES)],
+                    [*batch.schema.names[:-1], "n_shingles", "set_id", "prefix", "spread"])
 
     kept = ", ".join(f"{x.name} {x.dataType.simpleString()}" for x in texts.schema.fields[:-1])
-    return texts.mapInArrow(run, f"{kept}, n_shingles long, set_id long, prefix array<bigint>")
+    return texts.mapInArrow(run, f"{kept}, n_shingles long, set_id long, prefix array<bigint>, spread binary")
 
 
 def full_sets(texts: DataFrame, words: int, wanted: np.ndarray) -> DataFrame:
-    """set_id, shingles and spread of the sets whose bit in ``wanted`` is set, each set once."""
+    """set_id and shingles of the sets whose bit in ``wanted`` is set, each set once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
@@ -115,14 +118,10 @@ def full_sets(texts: DataFrame, words: int, wanted: np.ndarray) -> DataFrame:
                 known = marked(wanted, ids) & (sizes[row] > 0)
                 ids, row = ids[known], row[known]
                 chosen = hashes[ranges(bounds[row], sizes[row])]
-                of = np.repeat(np.arange(len(row)), sizes[row]) * RANGES + (chosen >> np.uint64(60)).astype(np.int64)
-                spread = np.bincount(of, minlength=len(row) * RANGES).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.ListArray.from_arrays(pa.array(bounds_of(sizes[row]).astype(np.int32)), pa.array(chosen.view(np.int64))),
-                     pa.ListArray.from_arrays(pa.array((np.arange(len(row) + 1) * RANGES).astype(np.int32)), pa.array(spread))],
-                    ["set_id", "shingles", "spread"])
+                lists = pa.ListArray.from_arrays(pa.array(bounds_of(sizes[row]).astype(np.int32)), pa.array(chosen.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(ids), lists], ["set_id", "shingles"])
 
-    return texts.select("text").mapInArrow(run, "set_id long, shingles array<bigint>, spread array<int>").dropDuplicates(["set_id"])
+    return texts.select("text").mapInArrow(run, "set_id long, shingles array<bigint>").dropDuplicates(["set_id"])
 
 
 def overlap_needed(n: Column, m: Column, percent: int) -> Column:
@@ -141,15 +140,30 @@ def may_link(x: str, y: str, percent: int) -> Column:
             & (F.least(f"{x}.shared", f"{y}.shared") + F.least(n - i, m - j) >= overlap_needed(n, m, percent)))
 
 
-def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets are similar enough, after the suffix filter."""
+def may_overlap(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Suffix filter: the pairs (a, b) whose sets have enough in common range by range of hashes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (binary_values(batch.column(c), "u1")[0].reshape(-1, RANGES).astype(np.int32) for c in ("a_spread", "b_spread"))
+            full = np.iinfo(np.int32).max // RANGES
+            most = np.minimum(np.where(x == 255, full, x), np.where(y == 255, full, y)).sum(axis=1)
+            n = batch.column("a_n").to_numpy() + batch.column("b_n").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(most * (100 + percent) >= n * percent))
+
+    side = lambda x: sets.select(F.col("set_id").alias(x), F.col("spread").alias(f"{x}_spread"), F.col("n_shingles").alias(f"{x}_n"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
+
+
+def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids whose sets are similar enough."""
+    pairs = saved(may_overlap(pairs, sets, percent), "likely-pairs")
     wanted = bitmap_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
-    sets = saved(full_sets(texts, words, wanted), "full-sets")
-    side = lambda x: sets.select(F.col("set_id").alias(x), F.struct("shingles", "spread").alias(f"{x}_set"))
-    need = overlap_needed(F.size("a_set.shingles"), F.size("b_set.shingles"), percent)
-    most = F.aggregate(F.zip_with("a_set.spread", "b_set.spread", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    return (pairs.join(side("a"), "a").join(side("b"), "b").where(most >= need)
-            .where(F.size(F.array_intersect("a_set.shingles", "b_set.shingles")) >= need).select("a", "b"))
+    full = saved(full_sets(texts, words, wanted), "full-sets")
+    side = lambda x: full.select(F.col("set_id").alias(x), F.col("shingles").alias(f"{x}_set"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(F.size(F.array_intersect("a_set", "b_set")) >= overlap_needed(F.size("a_set"), F.size("b_set"), percent))
+            .select("a", "b"))
 
 
 def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -161,7 +175,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, k
     """
     texts = documents.select(*keys, F.col("text").cast("string").alias("text"))
     rows = saved(prefixes(texts, words, percent, bucket_counts(texts, words)), "ngram-prefixes")
-    sets = rows.where("n_shingles > 0").select("set_id", "n_shingles", "prefix").dropDuplicates(["set_id"])
+    sets = saved(rows.where("n_shingles > 0").select("set_id", "n_shingles", "prefix", "spread").dropDuplicates(["set_id"]), "ngram-sets")
     same = Window.partitionBy("ngram")
     common = (sets.select("set_id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "ngram"))
               .withColumn("many", F.count("*").over(same)).where("many > 1")
@@ -171,7 +185,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, k
     ordered = lambda x, y: (F.least(f"{x}.set_id", f"{y}.set_id").alias("a"), F.greatest(f"{x}.set_id", f"{y}.set_id").alias("b"))
     near_hub = saved(postings.where("x.set_id <> hub.set_id").where(may_link("x", "hub", percent))
                      .select(*ordered("x", "hub")).distinct(), "hub-pairs")
-    links = saved(verified(near_hub, texts, words, percent), "hub-links")
+    links = saved(verified(near_hub, sets, texts, words, percent), "hub-links")
     found = components(links)
 
     in_component = lambda name, column: found.select(F.col("node").alias(name), F.col("component").alias(column))
@@ -184,9 +198,9 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, k
               .where(may_link("x", "y", percent)).select(*ordered("x", "y")).distinct()
               .join(near_hub, ["a", "b"], "left_anti"))
     across = saved(across, "cross-pairs")
-    more = verified(across, texts, words, percent)
+    more = verified(across, sets, texts, words, percent)
     groups = components(links.unionByName(more))
-    return (rows.drop("prefix").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    return (rows.drop("prefix", "spread").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
             .withColumn("group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))).drop("component", "set_id"))
 
 
