@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from threadloom.llm.bitmap import bitmap_of, marked
 from threadloom.llm.columns import row_slices, text_bytes
-from threadloom.llm.shingles import BASE, SLICE_BYTES, Hasher, mixed
+from threadloom.llm.shingles import BASE, Hasher, mixed
 from threadloom.llm.tables import load, saved
 
 LENGTH = 400
 GRAM = 32
+SLICE_BYTES = 1 << 20
 #: Strings to a block, first to last look. Each divides the one before; the last is 1.
 BLOCKS = (128, 32, 8, 1)
 
