@@ -104,7 +104,7 @@ def log_probabilities(counts: np.ndarray) -> np.ndarray:
     """
     counts = counts.reshape([SYMBOLS] * (CONTEXT + 1))
     shorter = [counts.sum(axis=tuple(range(k))) for k in range(1, CONTEXT + 1)]
-    table = np.empty(counts.shape, np.float32)
+    table = np.empty(counts.shape, np.float16)
     for first in range(SYMBOLS):
         chance = np.zeros(counts.shape[1:])
         weight, offered = np.ones(chance.shape[:-1]), np.zeros(chance.shape, bool)
@@ -128,17 +128,17 @@ def long_probabilities(counts: np.ndarray) -> np.ndarray:
     total, distinct = counts.sum(axis=1, keepdims=True), np.count_nonzero(counts, axis=1)[:, None].astype(np.float32)
     escape = 1 - np.log10(np.where(distinct > 0, distinct / np.maximum(total + distinct, 1), 1))
     with np.errstate(divide="ignore"):
-        return np.where(counts > 0, np.log10(counts / np.maximum(total + distinct, 1)), escape).astype(np.float32).reshape(-1)
+        return np.where(counts > 0, np.log10(counts / np.maximum(total + distinct, 1)), escape).astype(np.float16).reshape(-1)
 
 
 def code_lengths(short: np.ndarray, long: np.ndarray, short_table: np.ndarray, long_table: np.ndarray) -> np.ndarray:
     """log10 probability of each symbol in its context."""
-    code = long_table[long]
+    code = long_table[long].astype(np.float32)
     unseen = np.flatnonzero(code > 0)
     for escaped in np.array_split(unseen, 1 + (len(unseen) >> 17)):
         after, before = long[escaped] >> 6, short[escaped] >> 6
         offered = long_table.reshape(-1, SYMBOLS)[after] <= 0
-        left = 1 - np.einsum("ij,ij->i", 10.0 ** short_table.reshape(-1, SYMBOLS)[before], offered)
+        left = 1 - np.einsum("ij,ij->i", np.float32(10) ** short_table.reshape(-1, SYMBOLS)[before], offered)
         code[escaped] = 1 - code[escaped] + short_table[short[escaped]] - np.log10(np.maximum(left, 1e-6))
     return code
 
