@@ -27,6 +27,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="threadloom-tests-")
     session = (SparkSession.builder.master("local[4]").appName("threadloom-tests")
                .config("spark.sql.shuffle.partitions", "4")
+               .config("spark.threadloom.parsePartitions", "4")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.checkpoint.dir", scratch)

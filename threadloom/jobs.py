@@ -289,7 +289,8 @@ def catalogue_append(spark: SparkSession, data_dir: str) -> DataFrame:
     existing = _catalogue(spark, data_dir)
     target = run_folder(spark, "catalogue")
     C.write_batch(existing, target)
-    before = C.read(spark, target).groupBy("ingest_date").agg(F.count(F.lit(1)).alias("n"))
+    # Counted now: a lazy count would run after the append and see the new rows as old ones.
+    before = C.read(spark, target).groupBy("ingest_date").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     C.write_batch(_encoded(spark, data_dir, batch_id=1), target)
     after = C.read(spark, target).groupBy("ingest_date").agg(F.count(F.lit(1)).alias("n_after"))
     j = after.join(before, after["ingest_date"].eqNullSafe(before["ingest_date"]), "left")

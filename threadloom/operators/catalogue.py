@@ -168,26 +168,18 @@ def apply_retention(catalogue: DataFrame, target: str, as_of: Column,
                     days: int = RETENTION_DAYS) -> None:
     """Write the kept rows of ``catalogue`` to a new table version at ``target``.
 
-    Partitions wholly older than the cutoff are never read: the partition filter on
-    ``ingest_date`` prunes them; only the boundary day is filtered row by row.
+    Only ``created_at`` decides. A row's day partition may differ from it, so no partition
+    is skipped; row groups that hold only expired rows are, by their statistics.
     """
-    expired = retention_split(catalogue, as_of, days)
-    cutoff_day = F.to_date(as_of - F.expr(f"INTERVAL {days} DAYS"))
-    kept = catalogue.filter(F.col("ingest_date").isNull() | (F.col("ingest_date") >= cutoff_day)
-                            | F.col("created_at").isNull())
-    write_batch(kept.filter(~expired), target)
+    write_batch(catalogue.filter(~retention_split(catalogue, as_of, days)), target)
 
 
 def retained(catalogue: DataFrame, as_of: Column, days: int = RETENTION_DAYS) -> DataFrame:
     """The catalogue as of a retention run: rows not older than ``days`` before ``as_of``.
 
-    The day filter on ``ingest_date`` lets Spark skip whole expired partitions of a
-    table laid out by :func:`write_batch` without listing their files; the row filter
-    settles the boundary day exactly. Rows without a time are kept.
+    Rows without a ``created_at`` are kept, whatever day partition they lie in.
     """
-    cutoff_day = F.to_date(as_of - F.expr(f"INTERVAL {days} DAYS"))
-    pruned = catalogue.filter(F.col("ingest_date").isNull() | (F.col("ingest_date") >= cutoff_day))
-    return pruned.filter(~retention_split(pruned, as_of, days))
+    return catalogue.filter(~retention_split(catalogue, as_of, days))
 
 
 def distinct_posts(catalogue: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from threadloom import schemas
 
 
+PARSE_PARTITIONS = "spark.threadloom.parsePartitions"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -65,17 +68,13 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has task slots.
+    """``df`` in as many partitions as the session setting PARSE_PARTITIONS says.
 
-    A large input arrives as many files and splits and is left alone; a small one
-    stored as a single row group would otherwise be parsed by one task. The
-    round-robin repartition runs only in the second case, so it never moves a
-    large table.
+    Without the setting the scan's own splits are used. It is meant for small tables
+    stored as one row group, which a single task would otherwise parse.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def load_responses(spark: SparkSession, data_dir: str) -> DataFrame:
