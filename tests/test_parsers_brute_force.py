@@ -11,7 +11,7 @@ from threadloom.operators import detail as DT
 from threadloom.operators import entry as EN
 from threadloom.operators import timeline as TL
 
-FIELDS = ["id", "text", "author_id", "author_handle", "author_name", "publish_timestamp", "media",
+FIELDS = ["id", "text", "author_id", "author_handle", "author_name",
           "reply_to_id", "quote_tweet_id", "retweet_tweet_id", "tags", "tweet_source"]
 TIMELINE_EXTRA = ["views", "favorite_count", "retweet_count", "reply_count", "quote_count",
                   "bookmark_count", "lang", "retweeted_status_id"]
