@@ -2,9 +2,9 @@
 
 Every document's distinct n-grams are put in one order, rare ones first. Two sets that are
 similar enough share an n-gram among the first few of both, so only those prefixes are
-joined. Length and positions bound the overlap before a pair is made, and the spread of
-the sets over ranges of hashes bounds it again before they are intersected. Each pair is
-verified once.
+joined. Length, positions and a parity sketch of both sets bound the overlap before a pair
+is made, and the spread of the sets over ranges of hashes bounds it again before they are
+intersected. Each pair is verified once.
 
 A group of thousands of near copies would make millions of pairs that say nothing new.
 Per shared n-gram, the copies are therefore first compared with one of them, the one with
@@ -32,6 +32,8 @@ BUCKETS = 1 << 20
 COUNT_PARTS = 64
 #: Ranges of hashes over which a set's spread is counted, one byte each; 255 stands for that or more.
 RANGES = 256
+#: Whether a set has an odd number of hashes in each range, 64 ranges to a number.
+PARITY = [f"odd{k}" for k in range(RANGES // 64)]
 
 
 def sets_of(batch: pa.RecordBatch, hasher: Hasher, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -82,7 +84,7 @@ def bucket_counts(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def prefixes(texts: DataFrame, words: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """The keys, n_shingles, set_id, spread and the prefix of each document's set, rare n-grams first."""
+    """The keys, n_shingles, set_id, spread, parity and the prefix of each document's set, rare n-grams first."""
     rarity = np.minimum(np.log2(counts + 1.0) * 1.4, 63).astype(np.uint64) << np.uint64(58)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,14 +98,16 @@ def prefixes(texts: DataFrame, words: int, percent: int, counts: np.ndarray) ->
                 lists = pa.ListArray.from_arrays(
                     pa.array(bounds_of(length).astype(np.int32)), pa.array(ordered[ranges(bounds[:-1], length)].view(np.int64)))
                 cells = np.repeat(np.arange(len(sizes)) * RANGES, sizes) + (hashes >> np.uint64(56)).astype(np.int64)
-                spread = np.minimum(np.bincount(cells, minlength=len(sizes) * RANGES), 255).astype(np.uint8)
+                spread = np.bincount(cells, minlength=len(sizes) * RANGES)
+                odd = np.packbits((spread & 1).astype(np.uint8)).view("<i8").reshape(len(sizes), -1)
+                spread = np.minimum(spread, 255).astype(np.uint8)
                 yield pa.RecordBatch.from_arrays(
                     [*[x.slice(first, len(sizes)) for x in batch.columns[:-1]], pa.array(sizes), pa.array(set_ids(hashes, bounds)), lists,
-                     binary_column(spread, np.arange(len(sizes) + 1) * RANGES)],
-                    [*batch.schema.names[:-1], "n_shingles", "set_id", "prefix", "spread"])
+                     binary_column(spread, np.arange(len(sizes) + 1) * RANGES), *[pa.array(x) for x in odd.T.copy()]],
+                    [*batch.schema.names[:-1], "n_shingles", "set_id", "prefix", "spread", *PARITY])
 
     kept = ", ".join(f"{x.name} {x.dataType.simpleString()}" for x in texts.schema.fields[:-1])
-    return texts.mapInArrow(run, f"{kept}, n_shingles long, set_id long, prefix array<bigint>, spread binary")
+    return texts.mapInArrow(run, f"{kept}, n_shingles long, set_id long, prefix array<bigint>, spread binary, " + ", ".join(f"{x} long" for x in PARITY))
 
 
 def full_sets(texts: DataFrame, words: int, wanted: np.ndarray) -> DataFrame:
@@ -130,13 +134,17 @@ def overlap_needed(n: Column, m: Column, percent: int) -> Column:
 
 
 def may_link(x: str, y: str, percent: int) -> Column:
-    """Length and positional filter for two postings (structs at, set_id, n, shared) of one n-gram.
+    """Length, positional and parity filter for two postings (structs at, set_id, n, shared, PARITY) of one n-gram.
 
     What two sets have in common before an n-gram is no more than either has there of
     n-grams that other sets have too (``shared``); after it, no more than the shorter rest.
+    Where one set has an odd number of hashes in a range and the other an even one, they
+    differ there by at least one n-gram.
     """
     n, m, i, j = F.col(f"{x}.n"), F.col(f"{y}.n"), F.col(f"{x}.at"), F.col(f"{y}.at")
+    apart = sum((F.bit_count(F.col(f"{x}.{k}").bitwiseXOR(F.col(f"{y}.{k}"))) for k in PARITY), F.lit(0))
     return ((F.least(n, m) * 100 >= F.greatest(n, m) * percent)
+            & (n + m - 2 * overlap_needed(n, m, percent) >= apart)
             & (F.least(f"{x}.shared", f"{y}.shared") + F.least(n - i, m - j) >= overlap_needed(n, m, percent)))
 
 
@@ -175,12 +183,12 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, k
     """
     texts = documents.select(*keys, F.col("text").cast("string").alias("text"))
     rows = saved(prefixes(texts, words, percent, bucket_counts(texts, words)), "ngram-prefixes")
-    sets = saved(rows.where("n_shingles > 0").select("set_id", "n_shingles", "prefix", "spread").dropDuplicates(["set_id"]), "ngram-sets")
+    sets = saved(rows.where("n_shingles > 0").select("set_id", "n_shingles", "prefix", "spread", *PARITY).dropDuplicates(["set_id"]), "ngram-sets")
     same = Window.partitionBy("ngram")
-    common = (sets.select("set_id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "ngram"))
+    common = (sets.select("set_id", F.col("n_shingles").alias("n"), *PARITY, F.posexplode("prefix").alias("at", "ngram"))
               .withColumn("many", F.count("*").over(same)).where("many > 1")
               .withColumn("shared", F.row_number().over(Window.partitionBy("set_id").orderBy("at")) - 1))
-    postings = saved(common.select("ngram", F.struct("at", "set_id", "n", "shared").alias("x"))
+    postings = saved(common.select("ngram", F.struct("at", "set_id", "n", "shared", *PARITY).alias("x"))
                      .withColumn("hub", F.min("x").over(same)), "postings")
     ordered = lambda x, y: (F.least(f"{x}.set_id", f"{y}.set_id").alias("a"), F.greatest(f"{x}.set_id", f"{y}.set_id").alias("b"))
     near_hub = saved(postings.where("x.set_id <> hub.set_id").where(may_link("x", "hub", percent))
@@ -200,7 +208,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, k
     across = saved(across, "cross-pairs")
     more = verified(across, sets, texts, words, percent)
     groups = components(links.unionByName(more))
-    return (rows.drop("prefix", "spread").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    return (rows.drop("prefix", "spread", *PARITY).join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
             .withColumn("group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))).drop("component", "set_id"))
 
 
