@@ -120,14 +120,13 @@ def test_retention_boundary(spark):
 
 def test_latest_state_merge_is_idempotent(spark):
     cat = catalogue(spark, [cat_row("a", T0, rid="r1"), cat_row("a", T0 + H, rid="r2")])
-    state = C.latest_state(cat.filter(F.col("response_id") == "r1"))
-    update = C.latest_state(cat.filter(F.col("response_id") == "r2"))
-    merged = C.merge_latest_state(state, update)
-    again = C.merge_latest_state(merged.drop("n_observations").withColumn("n_observations", F.lit(0).cast("bigint")), update)
+    earlier, later = cat.filter(F.col("response_id") == "r1"), cat.filter(F.col("response_id") == "r2")
+    merged = C.merge_latest_state(C.latest_state(earlier), C.state_update(later, earlier))
+    again = C.merge_latest_state(merged, C.state_update(later, cat))
     row = merged.collect()[0]
     assert utc(row["last_seen"]) == T0 + H and utc(row["first_seen"]) == T0
     assert row["n_observations"] == 2
-    assert utc(again.collect()[0]["last_seen"]) == T0 + H
+    assert again.collect() == [row]
 
 
 def reply_row(tweet_id, parent, seq):

@@ -141,6 +141,14 @@ def test_truncation_and_skip_modes(spark):
     assert [p["id"] for p in skipped if "conversation_tail" in p["tags"]] == ["4"]
 
 
+def test_module_stops_at_an_item_without_content(spark):
+    broken = module([node(str(n)) for n in range(1, 6)])
+    broken["content"]["items"][3]["item"] = {}
+    got = posts(spark, [broken, single(node("9"))])
+    assert [p["id"] for p in got] == ["1", "2", "3", "9"]
+    assert not any("conversation_tail" in p["tags"] for p in got)
+
+
 def test_missing_entries_loses_rest_of_page(spark):
     page = timeline_page([single(node("1"))],
                          extra_instructions=[{"type": "TimelineAddEntries"},
@@ -189,11 +197,17 @@ def test_detail_empty_single_is_skipped_and_module_add(spark):
     assert [p["id"] for p in detail_posts(spark, instr, "zz")] == ["1", "2"]
 
 
+def test_detail_root_with_empty_results_is_listed_as_malformed(spark):
+    page = detail_page([{"type": "TimelineAddEntries", "entries": [malformed_single(), single(node("1"))]}])
+    got = DT.detail_roots(responses(spark, [("d1", "detail", page, "1")])).collect()
+    assert {(r["entry_pos"], r["root_id"], r["is_malformed"]) for r in got} == {(0, None, True), (1, "1", False)}
+
+
 def test_reject_report(spark):
     from threadloom.operators import rejects as RJ
-    deep = node("7")
-    for pid in ("6", "5", "4", "3", "2"):
-        deep = node(pid, quote=deep)
+    deep = node("13")
+    for pid in range(12, 1, -1):
+        deep = node(str(pid), quote=deep)
     no_id = node("x")
     del no_id["legacy"]["id_str"]
     page = timeline_page(
@@ -213,7 +227,7 @@ def test_reject_report(spark):
         ("r1", 1, 0, 1, None, "missing_result"),
         ("r1", 1, 0, 2, None, "truncated"),
         ("r1", 1, 1, None, None, "missing_result"),
-        ("r1", 1, 2, None, "222221", "too_deep"),
+        *{("r1", 1, 2, None, "2" * depth + "1", "too_deep") for depth in range(5, 12)},
         ("r1", 1, 3, None, "1", "missing_id"),
         ("d1", 0, 0, 1, None, "missing_result"),
         ("d1", 0, 0, 0, None, "truncated"),

@@ -342,12 +342,15 @@ def post_previews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the current-state table by merging the catalogue's state into an empty one."""
-    state = C.latest_state(_catalogue(spark, data_dir))
-    target = run_folder(spark, "latest-state")
-    empty = spark.createDataFrame([], state.schema)
-    C.merge_latest_state(empty, state).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target).select(*C.LATEST_COLUMNS)
+    """Build the current-state table from all catalogue batches but the last, then merge that one in."""
+    rows = _catalogue(spark, data_dir)
+    last = F.coalesce(F.col("batch_id") == F.lit(rows.agg(F.max("batch_id")).first()[0]), F.lit(False))
+    earlier, later = rows.filter(~last), rows.filter(last)
+    before, after = run_folder(spark, "latest-state"), run_folder(spark, "latest-state")
+    C.latest_state(earlier).write.mode("errorifexists").parquet(before)
+    merged = C.merge_latest_state(spark.read.parquet(before), C.state_update(later, earlier))
+    merged.write.mode("errorifexists").parquet(after)
+    return spark.read.parquet(after).select(*C.LATEST_COLUMNS)
 
 
 # Catalogue analytics --------------------------------------------------------------

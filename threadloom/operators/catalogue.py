@@ -256,13 +256,30 @@ def latest_state(catalogue: DataFrame) -> DataFrame:
                     "order"))
 
 
+OBSERVATION = ["tweet_id", "response_id", "seq"]
+
+
+def state_update(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """The state of ``rows``, counting only observations that are not among ``merged``.
+
+    ``merged`` holds the catalogue rows already in the state table. With it, merging the
+    same rows again changes nothing.
+    """
+    seen = merged.select(*[F.col(c).alias(f"seen_{c}") for c in OBSERVATION]).distinct()
+    known = [F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in OBSERVATION]
+    fresh = (rows.select(*OBSERVATION).distinct().join(seen, known, "left_anti")
+             .groupBy("tweet_id").agg(F.count("*").alias("n_fresh")))
+    state = latest_state(rows)
+    return (state.join(fresh, "tweet_id", "left")
+            .withColumn("n_observations", F.coalesce("n_fresh", F.lit(0).cast("long"))).select(*state.columns))
+
+
 def merge_latest_state(state: DataFrame, update: DataFrame) -> DataFrame:
     """Fold a state built from new observations into an existing state table.
 
-    An id takes the newer row by the same order used to build the state, so merging
-    is idempotent and independent of the order batches arrive in. Counts of
-    observations add up only for disjoint batches; replaying one batch twice is
-    absorbed by the latest-observation rule but not by the count.
+    An id takes the newer row by the same order used to build the state, whatever the
+    order batches arrive in. Counts of observations add up, so ``update`` must count
+    only new ones (:func:`state_update`).
     """
     both = state.unionByName(update)
     pick = F.max_by(F.struct(*[c for c in LATEST_COLUMNS if c not in ("tweet_id", "first_seen",

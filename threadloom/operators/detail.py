@@ -68,6 +68,7 @@ def _roots_of(entry: Column) -> tuple[Column, Column]:
     is_content = V.present(entry, "$.content")
     is_module = F.coalesce(V.text(entry, "$.content.entryType") == F.lit(MODULE), F.lit(False))
     single_results = V.non_empty_object(entry, "$.content.itemContent.tweet_results")
+    single_listed = V.present(entry, "$.content.itemContent.tweet_results")
     single_root = V.node(entry, "$.content.itemContent.tweet_results.result")
     items = F.coalesce(V.array(entry, "$.content.items"), F.array().cast("array<variant>"))
     module_roots = F.filter(
@@ -87,7 +88,7 @@ def _roots_of(entry: Column) -> tuple[Column, Column]:
                                   F.lit(False).alias("from_item")))
     roots = (F.when(is_item, F.when(item_is_tweet, one_item).otherwise(empty))
              .when(is_content & is_module, module_roots.cast(f"array<{ROOT_STRUCT}>"))
-             .when(is_content & single_results, one_single)
+             .when(is_content & single_listed, one_single)
              .otherwise(empty))
     kind = (F.when(is_item, F.lit("item"))
             .when(is_content & is_module, F.lit("module"))

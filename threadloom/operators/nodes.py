@@ -117,19 +117,27 @@ def expand(live: DataFrame, source_col: str = "tweet_source",
 
 
 def too_deep(live: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """Nodes that would be emitted below ``max_depth``: their paths, for the reject report."""
+    """The first node below ``max_depth`` on each branch: its ``path`` and ``node``.
+
+    What hangs below such a node is found by expanding it in turn (:func:`as_roots`).
+    """
     flagged = with_existence(live, max_depth)
     carried = [c for c in flagged.columns if c not in ("node", "is_live") and not c.startswith("_e")]
-    paths = []
+    found = []
     for prefix in prefixes(max_depth):
         if len(prefix) != max_depth:
             continue
         for step in "02":
             child = prefix + step
-            paths.append(f"CASE WHEN {flag(prefix)} AND {P.followed(node_at(child))} "
-                         f"THEN '{child}1' END")
+            found.append(f"CASE WHEN {flag(prefix)} AND {P.followed(node_at(child))} "
+                         f"THEN named_struct('path', '{child}1', 'node', {node_at(child)}) END")
     return flagged.selectExpr(*[f"`{c}`" for c in carried],
-                              f"explode(array_compact(array({', '.join(paths)}))) AS path")
+                              f"inline(array_compact(array({', '.join(found)})))")
+
+
+def as_roots(below: DataFrame) -> DataFrame:
+    """Nodes from :func:`too_deep` as live roots; ``above`` leads to them, and paths below follow it."""
+    return below.withColumns({"above": P.col("left(path, length(path) - 1)"), "is_live": F.lit(True)}).drop("path")
 
 
 def post_columns(received_col: str | None = None, tail_col: str | None = None) -> dict[str, str]:

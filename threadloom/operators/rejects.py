@@ -49,7 +49,7 @@ def _materialised(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _timeline(responses: DataFrame) -> list[DataFrame]:
+def _timeline(responses: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     pages = _materialised(TL.parse_pages(responses))
     instr = pages.select("response_id", "bad_instr",
                          F.posexplode_outer("instructions").alias("instr_pos", "instr"))
@@ -62,50 +62,61 @@ def _timeline(responses: DataFrame) -> list[DataFrame]:
     out.append(_rows(r.filter(F.col("is_malformed") & ~F.col("truncated")), "missing_result"))
     out.append(_rows(r.filter(F.col("truncated")), "truncated"))
     usable = r.filter(~F.col("is_malformed") & ~F.col("truncated"))
-    out.extend(_node_rejects(usable))
-    return out
+    return out, usable
 
 
-def _detail(responses: DataFrame) -> list[DataFrame]:
+def _detail(responses: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     parsed = _materialised(DT._instructions(responses))
     el = _materialised(DT.entries_of_instructions(parsed, on_error="truncate"))
     instr = parsed.select("response_id", F.posexplode_outer("instructions").alias("instr_pos", "instr"))
     missing = instr.filter(F.coalesce(DT._instr_fails(F.col("instr")), F.lit(False)))
     out = [_rows(missing, "missing_entries", entry=None, item=None)]
     out.append(_rows(el.filter(~F.col("reached")), "truncated", item=None))
-    empty_single = (~V.present(F.col("entry"), "$.item")
-                    & V.present(F.col("entry"), "$.content.itemContent.tweet_results")
-                    & ~V.present(F.col("entry"), "$.content.itemContent.tweet_results.result")
-                    & (F.col("element_kind") != F.lit("module")))
-    out.append(_rows(el.filter(F.col("reached") & empty_single), "missing_result", item=None))
     r = DT.roots_of_entries(el, on_error="truncate")
     first_seen = F.col("item_pos").isNull() | (F.col("item_pos") == F.col("first_bad_item"))
     bad = r.filter(F.col("is_malformed") & (F.col("kept") | first_seen))
     out.append(_rows(bad, "missing_result"))
     lost = r.filter(F.col("element_fails") & ~(F.col("is_malformed") & first_seen))
     out.append(_rows(lost, "truncated"))
-    out.extend(_node_rejects(r.filter(F.col("use"))))
-    return out
+    return out, r.filter(F.col("use"))
 
 
-def _entries(responses: DataFrame) -> list[DataFrame]:
+def _entries(responses: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     r = EN.roots(responses).filter(F.col("qualifies"))
-    out = [_rows(r.filter(F.col("is_malformed")), "missing_result")]
-    out.extend(_node_rejects(r.filter(~F.col("is_malformed"))))
+    return [_rows(r.filter(F.col("is_malformed")), "missing_result")], r.filter(~F.col("is_malformed"))
+
+
+def _without_id(roots: DataFrame) -> DataFrame:
+    nodes = N.expand(N.unwrapped_roots(roots))
+    return _rows(nodes.filter(P.col(P.post_id("node")).isNull()), "missing_id", path="path")
+
+
+def _too_deep(roots: list[DataFrame]) -> list[DataFrame]:
+    """Every node below the depth limit, some levels at a time until no branch goes on."""
+    def place(name: str) -> Column:
+        return F.col(name).cast("int").alias(name)
+
+    below = None
+    for r in roots:
+        found = N.too_deep(N.unwrapped_roots(r)).select(
+            "response_id", place("instr_pos"), place("entry_pos"), place("item_pos"), "tweet_source", "path", "node")
+        below = found if below is None else below.unionByName(found)
+    out = []
+    below = _materialised(below)
+    while not below.isEmpty():
+        live = N.as_roots(below)
+        out.append(_rows(N.expand(live).withColumn("path", F.concat("above", "path")), "too_deep", path="path"))
+        below = _materialised(N.too_deep(live).withColumn("path", F.concat("above", "path")).drop("above"))
     return out
 
 
-def _node_rejects(roots: DataFrame) -> list[DataFrame]:
-    u = N.unwrapped_roots(roots)
-    no_id = N.expand(u).filter(P.col(P.post_id("node")).isNull())
-    deep = N.too_deep(u)
-    return [_rows(no_id, "missing_id", path="path"), _rows(deep, "too_deep", path="path")]
-
-
 def parse_rejects(responses: DataFrame) -> DataFrame:
     """One row per rejected unit of every response kind."""
-    parts = [_invalid_json(responses)] + _timeline(responses) + _detail(responses) + _entries(responses)
-    out = parts[0]
-    for p in parts[1:]:
+    out, usable = _invalid_json(responses), []
+    for units, roots in (_timeline(responses), _detail(responses), _entries(responses)):
+        for p in [*units, _without_id(roots)]:
+            out = out.unionByName(p)
+        usable.append(roots)
+    for p in _too_deep(usable):
         out = out.unionByName(p)
     return out.dropDuplicates(KEY).select(*[F.col(f.name).cast(f.dataType) for f in schemas.REJECTS])

@@ -146,6 +146,13 @@ def _module_roots(entry: str) -> str:
             f"'counted', y.root IS NOT NULL AND coalesce({P.text('y.root', '$.legacy.id_str')} <> '', false)))")
 
 
+def _broken_items(entry: str) -> str:
+    """SQL text: positions of module items that do not say what they are; parsing a module stops there."""
+    items = f"coalesce({P.get(entry, '$.content.items', 'array<variant>')}, CAST(array() AS array<variant>))"
+    typed = P.get("it", "$.item.itemContent.itemType", "variant")
+    return f"array_compact(transform({items}, (it, i) -> CASE WHEN {typed} IS NULL THEN CAST(i AS INT) END))"
+
+
 def _single_root(entry: str) -> str:
     root = P.sub(entry, "$.content.itemContent.tweet_results.result")
     return (f"array(named_struct('item_pos', CAST(NULL AS INT), 'root', {root}, "
@@ -157,7 +164,7 @@ def roots(responses: DataFrame, on_error: str = "truncate") -> DataFrame:
 
     Adds ``tweet_source`` (``timeline`` or ``timeline_conversation``), ``root``,
     ``is_malformed``, ``truncated`` (lost because an earlier item of its module was
-    malformed, under ``on_error="truncate"``), ``is_tail`` and ``n_counted``.
+    malformed or had no type, under ``on_error="truncate"``), ``is_tail`` and ``n_counted``.
     """
     return roots_of_entries(entries(responses, on_error), on_error)
 
@@ -173,7 +180,8 @@ def roots_of_entries(e: DataFrame, on_error: str = "truncate") -> DataFrame:
                  f"ELSE CAST(array() AS array<{ROOT_STRUCT}>) END")
     e = e.withColumn("_roots", P.col(roots_arr))
     first_bad = ("CAST(NULL AS INT)" if on_error == "skip" else
-                 "array_min(transform(filter(_roots, r -> r.is_malformed), r2 -> r2.item_pos))")
+                 "least(array_min(transform(filter(_roots, r -> r.is_malformed), r2 -> r2.item_pos)), "
+                 f"CASE WHEN entry_kind = 'module' THEN array_min({_broken_items('entry')}) END)")
     e = e.withColumn("_first_bad", P.col(first_bad))
     counted = ("transform(filter(_roots, r -> r.counted AND (_first_bad IS NULL OR r.item_pos < _first_bad)), "
                "r2 -> r2.item_pos)")
