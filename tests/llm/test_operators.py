@@ -12,6 +12,7 @@ import pytest
 
 from threadloom.llm import (byte_model, decontamination, language_id, packing, repeated_text, secret_ledger, sharding,
                             similarity_join, token_files, vector_search)
+from threadloom.llm.components import components, joined_components
 from threadloom.llm.tokenizing import vocabulary
 
 SCHEMA = "doc_id long, text string, lang string, found string"  # `found` clashes with names used inside
@@ -106,6 +107,15 @@ def test_similar_documents_share_a_group(documents, nothing):
     assert not similarity_join.similar_documents(nothing).collect()
 
 
+def test_components_found_in_two_steps_equal_one_search(spark):
+    first, second = [(2, 1), (3, 2), (9, 8), (20, 21)], [(3, 9), (21, 30), (30, 31), (40, 41)]
+    links = lambda pairs: spark.createDataFrame(pairs, "a long, b long")
+    rows = lambda df: sorted(tuple(x) for x in df.select("node", "component").collect())
+    got = rows(joined_components(components(links(first)), links(second)))
+    assert got == rows(components(links(first + second)))
+    assert dict(got) == {1: 1, 2: 1, 3: 1, 8: 1, 9: 1, 20: 20, 21: 20, 30: 20, 31: 20, 40: 40, 41: 40}
+
+
 def test_model_learns_and_base_counts_words(documents, nothing):
     from pyspark.sql import functions as F
     got = {x["doc_id"]: x for x in byte_model.score_documents(documents.where("doc_id <> 7"), F.col("doc_id") == 8).collect()}

@@ -39,3 +39,21 @@ def components(links: DataFrame) -> DataFrame:
         now, mark = after, new_mark
     return after.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         after.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def joined_components(found: DataFrame, links: DataFrame) -> DataFrame:
+    """``found`` (node, component) after further ``links``, which lead from one component to another.
+
+    Only the components that have such a link are searched again. Nodes that are not in
+    ``found`` are components of their own.
+    """
+    home = lambda x: found.select(F.col("node").alias(x), F.col("component").alias(f"{x}_component"))
+    ends = saved(links.join(home("a"), "a", "left").join(home("b"), "b", "left")
+                 .select("a", "b", F.coalesce("a_component", "a").alias("x"), F.coalesce("b_component", "b").alias("y")), "component-links")
+    merged = components(ends.select(F.col("x").alias("a"), F.col("y").alias("b")))
+    new = (ends.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("x").alias("component")),
+                                         F.struct(F.col("b").alias("node"), F.col("y").alias("component")))).alias("end"))
+           .where("end.node = end.component").select("end.*").distinct())
+    every = found.unionByName(new).distinct()
+    return (every.join(merged.select(F.col("node").alias("component"), F.col("component").alias("least")), "component", "left")
+            .select("node", F.coalesce("least", "component").alias("component")))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from threadloom.llm.bitmap import bitmap_of, marked
 from threadloom.llm.columns import binary_column, binary_values, bounds_of, ranges, row_slices, text_bytes
-from threadloom.llm.components import components
+from threadloom.llm.components import components, joined_components
 from threadloom.llm.shingles import LOWERED, SLICE_BYTES, Hasher, distinct, mixed, shingles, word_spans
 from threadloom.llm.tables import load, saved
 
@@ -194,7 +194,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, k
     near_hub = saved(postings.where("x.set_id <> hub.set_id").where(may_link("x", "hub", percent))
                      .select(*ordered("x", "hub")).distinct(), "hub-pairs")
     links = saved(verified(near_hub, sets, texts, words, percent), "hub-links")
-    found = components(links)
+    found = saved(components(links), "hub-components")
 
     in_component = lambda name, column: found.select(F.col("node").alias(name), F.col("component").alias(column))
     placed = saved(postings.withColumn("id", F.col("x.set_id")).withColumn("hub_id", F.col("hub.set_id"))
@@ -206,8 +206,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, k
               .where(may_link("x", "y", percent)).select(*ordered("x", "y")).distinct()
               .join(near_hub, ["a", "b"], "left_anti"))
     across = saved(across, "cross-pairs")
-    more = verified(across, sets, texts, words, percent)
-    groups = components(links.unionByName(more))
+    groups = joined_components(found, verified(across, sets, texts, words, percent))
     return (rows.drop("prefix", "spread", *PARITY).join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
             .withColumn("group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))).drop("component", "set_id"))
 
