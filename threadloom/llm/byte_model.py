@@ -1,14 +1,20 @@
 """Scoring texts with a byte model trained on the corpus: prediction by partial matching.
 
-The model is a trie of byte contexts. A byte is predicted from the five bytes before it; what
+The model is a trie of byte contexts. A byte is predicted from the four bytes before it; what
 was never seen after them escapes to the context of three, then two, one and none, each
 time leaving out the bytes that the longer context had already offered. The trained trie
 is turned into two tables of log probabilities, so a document's code length is mostly a
 sum of lookups.
 
+Within a word, the context is longer: all of the word so far. After the first three bytes (the
+stem), the trie goes on with every word of the training texts, so it grows with the corpus. A
+word seen there costs its share among the words with that stem; a new word escapes, with a
+chance estimated from the words seen once, and its bytes are predicted from shorter contexts.
+
 The 62 most frequent bytes, the text's end and all other bytes make 64 symbols. Contexts of
-five share 2^18 places by hash. That bounds both tables at 64^4 numbers, whatever the size
-of the corpus. Bytes without a symbol of their own are told apart by their frequencies alone.
+four share 2^18 places by hash. That bounds the tables of short contexts at 64^4 numbers; the
+words stay in a Spark table, joined to the texts that use them. Bytes without a symbol of their
+own are told apart by their frequencies alone.
 
 Beside it stands a plain word-frequency score as the base to compare with.
 """
@@ -24,14 +30,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadloom.llm.columns import binary_column, binary_values, bounds_of, ranges, row_slices, text_bytes
-from threadloom.llm.shingles import LOWERED, SLICE_BYTES, Hasher, word_spans
+from threadloom.llm.shingles import LOWERED, SLICE_BYTES, SPACE, Hasher, word_spans
 from threadloom.llm.tables import load, saved
 
 SYMBOLS = 64
 END, OTHER = 0, SYMBOLS - 1
 CONTEXT = 3
-LONG_CONTEXT = 5
+LONG_CONTEXT = 4
 CELLS = SYMBOLS ** (CONTEXT + 1)
+#: So many first bytes of a word select the branch of the trie that holds whole words.
+STEM = 3
+STEMS = SYMBOLS ** STEM
 #: Stands for the end of a text among word hashes.
 END_WORD = np.uint64(0x5BD1E995)
 WORDS_PER_ROW = 1 << 16
@@ -97,23 +106,33 @@ def gram_counts(texts: DataFrame, symbol: np.ndarray) -> tuple[np.ndarray, np.nd
     return counts[:CELLS], counts[CELLS:]
 
 
+def discount(once: float, twice: float) -> float:
+    """What each count gives up for the unseen, estimated from how many were seen once and twice."""
+    return float((once + 1) / (once + 2 * twice + 2))
+
+
+def table_discount(counts: np.ndarray) -> float:
+    return discount(np.count_nonzero(counts == 1), np.count_nonzero(counts == 2))
+
+
 def log_probabilities(counts: np.ndarray) -> np.ndarray:
     """log10 of each symbol's probability after each short context, by partial matching.
 
-    A context with N occurrences of D distinct symbols keeps D / (N + D) for escaping.
+    A context with N occurrences of D distinct symbols keeps D / N of the discount for escaping.
     """
     counts = counts.reshape([SYMBOLS] * (CONTEXT + 1))
     shorter = [counts.sum(axis=tuple(range(k))) for k in range(1, CONTEXT + 1)]
+    given_up = [table_discount(x) for x in (counts, *shorter)]
     table = np.empty(counts.shape, np.float16)
     for first in range(SYMBOLS):
         chance = np.zeros(counts.shape[1:])
         weight, offered = np.ones(chance.shape[:-1]), np.zeros(chance.shape, bool)
-        for level in [counts[first], *shorter]:
+        for level, less in zip([counts[first], *shorter], given_up):
             seen = np.where(offered, 0, level)
             distinct = np.count_nonzero(seen, axis=-1)
-            total = np.maximum(seen.sum(axis=-1) + distinct, 1)
-            chance += (weight / total)[..., None] * seen
-            weight = weight * np.where(distinct > 0, distinct / total, 1)
+            total = np.maximum(seen.sum(axis=-1), 1)
+            chance += (weight / total)[..., None] * np.maximum(seen - less, 0)
+            weight = weight * np.where(distinct > 0, less * distinct / total, 1)
             offered |= seen > 0
         rest = np.count_nonzero(~offered, axis=-1)
         chance += np.where(offered, 0, (weight / np.maximum(rest, 1))[..., None])
@@ -124,11 +143,12 @@ def log_probabilities(counts: np.ndarray) -> np.ndarray:
 def long_probabilities(counts: np.ndarray) -> np.ndarray:
     """log10 of each symbol's probability after each long context; where it was never seen
     there, 1 plus the logarithm's negative of the escape, which tells the two apart."""
+    less = np.float32(table_discount(counts))
     counts = counts.reshape(-1, SYMBOLS)
     total, distinct = counts.sum(axis=1, keepdims=True), np.count_nonzero(counts, axis=1)[:, None].astype(np.float32)
-    escape = 1 - np.log10(np.where(distinct > 0, distinct / np.maximum(total + distinct, 1), 1))
+    escape = 1 - np.log10(np.where(distinct > 0, less * distinct / np.maximum(total, 1), 1))
     with np.errstate(divide="ignore"):
-        return np.where(counts > 0, np.log10(counts / np.maximum(total + distinct, 1)), escape).astype(np.float16).reshape(-1)
+        return np.where(counts > 0, np.log10(np.maximum(counts - less, 0) / np.maximum(total, 1)), escape).astype(np.float16).reshape(-1)
 
 
 def code_lengths(short: np.ndarray, long: np.ndarray, short_table: np.ndarray, long_table: np.ndarray) -> np.ndarray:
@@ -143,48 +163,86 @@ def code_lengths(short: np.ndarray, long: np.ndarray, short_table: np.ndarray, l
     return code
 
 
-def scored_words(texts: DataFrame, symbol: np.ndarray, tables: tuple[np.ndarray, np.ndarray], other: np.ndarray) -> DataFrame:
-    """Two kinds of rows, tied by ``batch``: a document with its score and its words as places in
-    the batch's word list, and pieces of that list with each word's count in training texts."""
+def separator_costs(frequency: np.ndarray, texts: float) -> np.ndarray:
+    """log10 of how often each byte, or the text's end (the last number), is what ends a word."""
+    often = np.append(np.where(SPACE[:256], frequency + 1, 0), texts + 1)
+    return np.log10(np.maximum(often, 1) / often.sum())
+
+
+def beyond_stems(part: np.ndarray, own: np.ndarray, starts: np.ndarray, stops: np.ndarray, rows: np.ndarray, short: np.ndarray,
+                 code: np.ndarray, near: np.ndarray, rest: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every word its stem (-1 if it is shorter), the log10 probability of the bytes after the stem
+    where only shorter contexts know them, and what leaving these bytes to the trie of words adds
+    to the text's score. The first two depend on the word alone.
+
+    ``code`` holds running sums by symbol, ``near`` those from short contexts only, ``rest`` those by byte.
+    """
+    has = stops - starts >= STEM
+    first, end = starts + rows, stops + rows
+    after, near_end = np.minimum(first + STEM, end), np.minimum(first + LONG_CONTEXT, end)
+    stem = np.where(has, short[np.minimum(first + STEM - 1, end)] & (STEMS - 1), -1)
+    byte = np.minimum(starts + STEM, stops)
+    tail = near[near_end] - near[after] + code[end] - code[near_end] + rest[stops] - rest[byte]
+    last = stops == own[rows + 1]
+    ending = separators[np.where(last, 256, part[np.minimum(stops, len(part) - 1)])]
+    gone = code[end + 1] - code[after] + rest[stops + ~last] - rest[byte]
+    return stem, np.where(has, tail, 0), np.where(has, ending - gone, 0)
+
+
+def scored_words(texts: DataFrame, symbol: np.ndarray, tables: tuple[np.ndarray, np.ndarray], other: np.ndarray,
+                 separators: np.ndarray) -> DataFrame:
+    """Two kinds of rows, tied by ``batch``: a document with its score up to the words' stems and its
+    words as places in the batch's word list, and pieces of that list with each word's count in
+    training texts, stem and log10 probability beyond it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, batch_id = Hasher(), TaskContext.get().partitionId() << 32
         kinds = pa.schema([("batch", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("score", pa.float64()),
-                           ("words", pa.binary()), ("first", pa.int64()), ("list", pa.list_(pa.int64())), ("trained", pa.list_(pa.int64()))])
+                           ("words", pa.binary()), ("first", pa.int64()), ("list", pa.list_(pa.int64())), ("trained", pa.list_(pa.int64())),
+                           ("stem", pa.list_(pa.int32())), ("tail", pa.list_(pa.float32()))])
         for batch in batches:
             data, bounds = text_bytes(batch.column("text"))
             held_out = batch.column("held_out").to_numpy(zero_copy_only=False)
-            scores, words, counts = [], [], []
+            scores, words, counts, stems, tails = [], [], [], [], []
             for a, b in row_slices(bounds, SLICE_BYTES):
                 part, own = LOWERED[data[bounds[a]:bounds[b]]], bounds[a:b + 1] - bounds[a]
                 short, long, ends = grams(part, own, symbol)
                 code = bounds_of_sums(code_lengths(short, long, *tables))
                 rest = bounds_of_sums(other[part])
-                scores.append(code[ends[1:]] - code[ends[:-1]] + rest[own[1:]] - rest[own[:-1]])
                 starts, stops, places = word_spans(part, own)
-                with_ends = np.full(len(starts) + b - a, END_WORD)
-                with_ends[ranges(places[:-1] + np.arange(b - a), np.diff(places))] = hasher(part, starts, stops)
-                words.append(with_ends)
+                rows = np.repeat(np.arange(b - a), np.diff(places))
+                near = tables[0][short].astype(np.float32)
+                stem, tail, change = beyond_stems(part, own, starts, stops, rows, short, code, bounds_of_sums(near), rest, separators)
+                tail += np.where(stem < 0, 0, tables[0][short[stops + rows] & -SYMBOLS | symbol[0x20]])
+                change = bounds_of_sums(change)[places]
+                scores.append(code[ends[1:]] - code[ends[:-1]] + rest[own[1:]] - rest[own[:-1]] + np.diff(change))
+                at = np.arange(len(starts)) + rows
+                for kept, none, values, kind in ((words, END_WORD, hasher(part, starts, stops), np.uint64), (stems, -1, stem, np.int32),
+                                                 (tails, 0, tail, np.float32)):
+                    kept.append(np.full(len(starts) + b - a, none, kind))
+                    kept[-1][at] = values
                 counts.append(np.diff(places) + 1)
             if not scores:
                 continue
             counts = np.concatenate(counts)
-            listed, place = np.unique(np.concatenate(words), return_inverse=True)
+            listed, seen, place = np.unique(np.concatenate(words), return_index=True, return_inverse=True)
             trained = np.bincount(place, np.repeat(~held_out, counts), len(listed)).astype(np.int64)
             n, none = batch.num_rows, lambda kind, rows: pa.nulls(rows, kind)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(n, batch_id)), batch.column("doc_id"), batch.column("held_out"), pa.array(np.concatenate(scores)),
-                 binary_column(place.astype("<u4"), bounds_of(counts)), *[none(kinds.field(k).type, n) for k in (5, 6, 7)]], schema=kinds)
+                 binary_column(place.astype("<u4"), bounds_of(counts)), *[none(kinds.field(k).type, n) for k in range(5, 10)]], schema=kinds)
             pieces = np.append(np.arange(0, len(listed), WORDS_PER_ROW), len(listed)).astype(np.int32)
             n = len(pieces) - 1
-            lists = [pa.ListArray.from_arrays(pa.array(pieces), pa.array(x)) for x in (listed.view(np.int64), trained)]
+            lists = [pa.ListArray.from_arrays(pa.array(pieces), pa.array(x))
+                     for x in (listed.view(np.int64), trained, np.concatenate(stems)[seen], np.concatenate(tails)[seen])]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(n, batch_id)), *[none(kinds.field(k).type, n) for k in (1, 2, 3, 4)], pa.array(pieces[:-1].astype(np.int64)), *lists],
                 schema=kinds)
             batch_id += 1
 
     return texts.select("doc_id", "held_out", "text").mapInArrow(
-        run, "batch long, doc_id long, held_out boolean, score double, words binary, first long, list array<bigint>, trained array<bigint>")
+        run, "batch long, doc_id long, held_out boolean, score double, words binary, first long, list array<bigint>, "
+             "trained array<bigint>, stem array<int>, tail array<float>")
 
 
 def bounds_of_sums(values: np.ndarray) -> np.ndarray:
@@ -208,29 +266,44 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     tables = log_probabilities(short), long_probabilities(long)
     others = np.where(symbol == OTHER, frequency + 1, 0)
     other = np.where(symbol == OTHER, np.log10(np.maximum(others, 1) / others.sum()), 0)
-    rows = saved(scored_words(texts, symbol, tables, other), "scored-words")
+    separators = separator_costs(frequency, float(short.reshape(-1, SYMBOLS)[:, END].sum(dtype=np.float64)))
+    rows = saved(scored_words(texts, symbol, tables, other, separators), "scored-words")
 
     # A word's count over all batches goes back to each batch that has the word, never to every document.
     by_word = Window.partitionBy("word")
     counted = saved(
-        rows.where("list is not null").select("batch", "first", F.posexplode(F.arrays_zip("list", "trained")).alias("at", "x"))
-        .select("batch", (F.col("first") + F.col("at")).alias("place"), F.col("x.list").alias("word"), F.col("x.trained").alias("n"))
+        rows.where("list is not null").select("batch", "first", F.posexplode(F.arrays_zip("list", "trained", "stem", "tail")).alias("at", "x"))
+        .select("batch", (F.col("first") + F.col("at")).alias("place"), F.col("x.list").alias("word"), F.col("x.trained").alias("n"), "x.stem", "x.tail")
         .withColumn("count", F.sum("n").over(by_word))
         .withColumn("nth", F.row_number().over(by_word.orderBy("batch")))
-        .select("batch", "place", "count", "n", "nth"), "word-counts")
+        .select("batch", "place", "count", "n", "nth", "stem", "tail"), "word-counts")
     totals = counted.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.when((F.col("nth") == 1) & (F.col("count") > 0), 1)).alias("v")).first()
+    seen = lambda times: F.count(F.when(F.col("count") == times, 1))
+    by_stem = (counted.where("nth = 1 and count > 0 and stem >= 0").groupBy("stem")
+               .agg(F.sum("count").alias("n"), F.count("*").alias("words"), seen(1).alias("once"), seen(2).alias("twice"))
+               .toPandas())  # at most STEMS rows
+    less = discount(by_stem["once"].sum(), by_stem["twice"].sum())
+    branch, escape = np.ones(STEMS), np.ones(STEMS)
+    branch[by_stem["stem"]], escape[by_stem["stem"]] = by_stem["n"], by_stem["words"] * less
+
+    def whole_words(count: np.ndarray, stem: np.ndarray, tail: np.ndarray) -> np.ndarray:
+        """log10 probability of each word after its stem: its share there, or the escape and its bytes."""
+        share = np.log10(np.where(count > 0, count - less, escape[stem]) / branch[stem])
+        return np.where(stem < 0, 0, share + np.where(count > 0, 0, tail))
 
     def base(left: pa.Table, right: pa.Table) -> pa.Table:
         place, count = right.column("place").to_numpy(), right.column("count").to_numpy()
-        gain, known = np.zeros(len(place)), np.zeros(len(place))
+        gain, known, cost = np.zeros(len(place)), np.zeros(len(place)), np.zeros(len(place))
+        cost[place] = whole_words(count, right.column("stem").to_numpy(), right.column("tail").to_numpy())
         gain[place], known[place] = np.log10(count + 1.0), count > 0
         words, bounds = binary_values(left.column("words").combine_chunks(), "<u4")
         sums, hits = bounds_of_sums(gain[words])[bounds], bounds_of_sums(known[words])[bounds]
         return pa.table({"doc_id": left.column("doc_id"), "held_out": left.column("held_out"), "n_tokens": np.diff(bounds),
-                         "n_known": np.diff(hits).astype(np.int64), "gain": np.diff(sums), "score": left.column("score")})
+                         "n_known": np.diff(hits).astype(np.int64), "gain": np.diff(sums),
+                         "score": left.column("score").to_numpy() + np.diff(bounds_of_sums(cost[words])[bounds])})
 
     scored = (rows.where("list is null").select("batch", "doc_id", "held_out", "words", "score").groupBy("batch")
-              .cogroup(counted.select("batch", "place", "count").groupBy("batch"))
+              .cogroup(counted.select("batch", "place", "count", "stem", "tail").groupBy("batch"))
               .applyInArrow(base, "doc_id long, held_out boolean, n_tokens long, n_known long, gain double, score double"))
     each = float(np.log10(totals["n"] + totals["v"] + 1))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(totals["n"]).cast("long").alias("train_tokens"),
