@@ -203,7 +203,7 @@ def scored_words(texts: DataFrame, symbol: np.ndarray, tables: tuple[np.ndarray,
         for batch in batches:
             data, bounds = text_bytes(batch.column("text"))
             held_out = batch.column("held_out").to_numpy(zero_copy_only=False)
-            scores, words, counts, stems, tails = [], [], [], [], []
+            scores, counts, places_in, lists, listed_before = [], [], [], [], 0
             for a, b in row_slices(bounds, SLICE_BYTES):
                 part, own = LOWERED[data[bounds[a]:bounds[b]]], bounds[a:b + 1] - bounds[a]
                 short, long, ends = grams(part, own, symbol)
@@ -216,27 +216,34 @@ def scored_words(texts: DataFrame, symbol: np.ndarray, tables: tuple[np.ndarray,
                 tail += np.where(stem < 0, 0, tables[0][short[stops + rows] & -SYMBOLS | symbol[0x20]])
                 change = bounds_of_sums(change)[places]
                 scores.append(code[ends[1:]] - code[ends[:-1]] + rest[own[1:]] - rest[own[:-1]] + np.diff(change))
-                at = np.arange(len(starts)) + rows
-                for kept, none, values, kind in ((words, END_WORD, hasher(part, starts, stops), np.uint64), (stems, -1, stem, np.int32),
-                                                 (tails, 0, tail, np.float32)):
-                    kept.append(np.full(len(starts) + b - a, none, kind))
-                    kept[-1][at] = values
-                counts.append(np.diff(places) + 1)
+                at, n_words = np.arange(len(starts)) + rows, np.diff(places) + 1
+                hashes = np.full(len(starts) + b - a, END_WORD)
+                hashes[at] = hasher(part, starts, stops)
+                stem_of, tail_of = np.full(len(hashes), -1, np.int32), np.zeros(len(hashes), np.float32)
+                stem_of[at], tail_of[at] = stem, tail
+                listed, seen, place = np.unique(hashes, return_index=True, return_inverse=True)
+                trained = np.bincount(place, np.repeat(~held_out[a:b], n_words), len(listed))
+                lists.append((listed, trained, stem_of[seen], tail_of[seen]))
+                places_in.append((place + listed_before).astype(np.uint32))
+                listed_before += len(listed)
+                counts.append(n_words)
             if not scores:
                 continue
             counts = np.concatenate(counts)
-            listed, seen, place = np.unique(np.concatenate(words), return_index=True, return_inverse=True)
-            trained = np.bincount(place, np.repeat(~held_out, counts), len(listed)).astype(np.int64)
+            words, trained, stems, tails = (np.concatenate(x) for x in zip(*lists))
+            listed, seen, merged = np.unique(words, return_index=True, return_inverse=True)
+            place = merged.astype("<u4")[np.concatenate(places_in)]
+            trained = np.bincount(merged, trained, len(listed)).astype(np.int64)
             n, none = batch.num_rows, lambda kind, rows: pa.nulls(rows, kind)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(n, batch_id)), batch.column("doc_id"), batch.column("held_out"), pa.array(np.concatenate(scores)),
-                 binary_column(place.astype("<u4"), bounds_of(counts)), *[none(kinds.field(k).type, n) for k in range(5, 10)]], schema=kinds)
+                 binary_column(place, bounds_of(counts)), *[none(kinds.field(k).type, n) for k in range(5, 10)]], schema=kinds)
             pieces = np.append(np.arange(0, len(listed), WORDS_PER_ROW), len(listed)).astype(np.int32)
             n = len(pieces) - 1
-            lists = [pa.ListArray.from_arrays(pa.array(pieces), pa.array(x))
-                     for x in (listed.view(np.int64), trained, np.concatenate(stems)[seen], np.concatenate(tails)[seen])]
+            columns = [pa.ListArray.from_arrays(pa.array(pieces), pa.array(x))
+                       for x in (listed.view(np.int64), trained, stems[seen], tails[seen])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(n, batch_id)), *[none(kinds.field(k).type, n) for k in (1, 2, 3, 4)], pa.array(pieces[:-1].astype(np.int64)), *lists],
+                [pa.array(np.full(n, batch_id)), *[none(kinds.field(k).type, n) for k in (1, 2, 3, 4)], pa.array(pieces[:-1].astype(np.int64)), *columns],
                 schema=kinds)
             batch_id += 1
 
