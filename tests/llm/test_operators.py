@@ -125,6 +125,32 @@ def test_model_learns_and_base_counts_words(documents, nothing):
     assert not byte_model.score_documents(nothing, F.lit(False)).collect()
 
 
+def test_rare_letters_are_told_apart_by_what_precedes_them(spark):
+    from pyspark.sql import functions as F
+    # Made-up texts: many common symbols, and a few letters of a rarer script in a fixed order.
+    common, letters = "".join(map(chr, range(33, 127))) * 50, "αβγδεζηθ"
+    ordered = letters[3:] + letters * 3
+    rows = [(1, common), (2, letters * 30), (3, ordered), (4, "".join(sorted(ordered)))]
+    got = {x["doc_id"]: x["score"] for x in byte_model.score_documents(
+        spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") > 2).collect()}
+    assert got[3] > got[4] + 10
+
+
+def test_contexts_are_counted_exactly_and_their_chances_add_up_to_one():
+    made = random.Random(6)
+    texts = [bytes(made.choices(range(256), k=made.randint(0, 3000))) for _ in range(9)] + [b"abcabcabd" * 40, b""]
+    found, place, _ = byte_model.grams(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+    symbols = [[byte_model.END] * 4 + list(t) + [byte_model.END] for t in texts]
+    expected = [sum(s << 9 * (4 - k) for k, s in enumerate(t[at:at + 5])) for t in symbols for at in range(len(t) - 4)]
+    assert found[place].tolist() == expected and len(found) == len(set(expected))
+    keys, counts = byte_model.summed(found[place], np.ones(len(place)))
+    known = byte_model.shared_contexts(*byte_model.summed(keys & (1 << 27) - 1, counts))
+    for length in (3, 4):
+        known = byte_model.Contexts(*byte_model.summed(keys & (1 << 9 * (length + 1)) - 1, counts), length, 0.6, known)
+    for context in [*(keys[::500] >> 9), 0x123456789]:
+        assert np.isclose((10 ** known((int(context) << 9) + np.arange(byte_model.SYMBOLS))).sum(), 1)
+
+
 def test_top_matches_equal_full_search(spark):
     made = np.random.default_rng(3)
     vectors = [(int(n), [float(x) for x in v]) for n, v in enumerate(made.normal(size=(300, 12)).round(1))]

@@ -2,19 +2,17 @@
 
 The model is a trie of byte contexts. A byte is predicted from the four bytes before it; what
 was never seen after them escapes to the context of three, then two, one and none, each
-time leaving out the bytes that the longer context had already offered. The trained trie
-is turned into two tables of log probabilities, so a document's code length is mostly a
-sum of lookups.
+time leaving out the bytes that the longer context had already offered.
 
 Within a word, the context is longer: all of the word so far. After the first three bytes (the
-stem), the trie goes on with every word of the training texts, so it grows with the corpus. A
-word seen there costs its share among the words with that stem; a new word escapes, with a
-chance estimated from the words seen once, and its bytes are predicted from shorter contexts.
+stem), the trie goes on with every word of the training texts. A word seen there costs its
+share among the words with that stem; a new word escapes, with a chance estimated from the
+words seen once, and its bytes are predicted from shorter contexts.
 
-The 62 most frequent bytes, the text's end and all other bytes make 64 symbols. Contexts of
-four share 2^18 places by hash. That bounds the tables of short contexts at 64^4 numbers; the
-words stay in a Spark table, joined to the texts that use them. Bytes without a symbol of their
-own are told apart by their frequencies alone.
+Contexts and words are kept by their real bytes, so the model grows with the corpus. They are
+dealt out in parts, each with all that follows a context of three bytes or a stem. Texts are
+read in batches; each batch lists the contexts and words it uses, and gets back the log
+probabilities of these alone. Only contexts of up to two bytes go to every task.
 
 Beside it stands a plain word-frequency score as the base to compare with.
 """
@@ -26,141 +24,178 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadloom.llm.columns import binary_column, binary_values, bounds_of, ranges, row_slices, text_bytes
-from threadloom.llm.shingles import LOWERED, SLICE_BYTES, SPACE, Hasher, word_spans
+from threadloom.llm.columns import row_slices, text_bytes
+from threadloom.llm.shingles import LOWERED, SPACE, Hasher, mixed, word_spans
 from threadloom.llm.tables import load, saved
 
-SYMBOLS = 64
-END, OTHER = 0, SYMBOLS - 1
-CONTEXT = 3
-LONG_CONTEXT = 4
-CELLS = SYMBOLS ** (CONTEXT + 1)
+#: A symbol is a byte or the text's end, which also stands before each text's start.
+END = 256
+SYMBOLS = 257
+BITS = 9
+CONTEXT = 4
+#: Contexts of at most so many bytes are known to every task.
+SHARED_CONTEXT = 2
 #: So many first bytes of a word select the branch of the trie that holds whole words.
 STEM = 3
-STEMS = SYMBOLS ** STEM
 #: Stands for the end of a text among word hashes.
 END_WORD = np.uint64(0x5BD1E995)
-WORDS_PER_ROW = 1 << 16
-
-
-def symbols_of(frequency: np.ndarray) -> np.ndarray:
-    """The symbol of each byte: one each for the most frequent, OTHER for the rest."""
-    symbol = np.full(256, OTHER, np.int32)
-    common = np.argsort(-frequency, kind="stable")[:SYMBOLS - 2]
-    symbol[common] = np.arange(1, SYMBOLS - 1)
-    return symbol
-
-
-def grams(data: np.ndarray, bounds: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte and every end of text, its symbol with the short and with the long context
-    before it, each as one number below CELLS; and each text's bounds."""
-    rows = np.arange(len(bounds) - 1)
-    padded = np.full(len(data) + (LONG_CONTEXT + 1) * len(rows), END, np.int32)
-    padded[ranges(bounds[:-1] + rows * (LONG_CONTEXT + 1) + LONG_CONTEXT, np.diff(bounds))] = symbol[data]
-    short = padded.copy()
-    for k in range(1, CONTEXT + 1):
-        short[k:] += padded[:-k] << (6 * k)
-    place = np.zeros(len(padded), np.uint32)
-    for k in range(1, LONG_CONTEXT + 1):
-        place[k:] = (place[k:] + padded[:-k].astype(np.uint32)) * np.uint32(0x9E3779B1)
-    place ^= place >> np.uint32(15)
-    long = ((place * np.uint32(0x85EBCA6B) >> np.uint32(14)) << np.uint32(6)).astype(np.int32) + padded
-    own = bounds + np.arange(len(bounds))
-    at = ranges(own[:-1] + LONG_CONTEXT * (rows + 1), np.diff(own))
-    return short[at], long[at], own
-
-
-def byte_counts(texts: DataFrame) -> np.ndarray:
-    """How often each of the 256 bytes occurs, A-Z counted as a-z."""
+BATCH_BYTES = 8 << 20
+#: Hashing takes some fifty bytes of memory for each byte of text, so it goes in smaller steps.
+HASHED_BYTES = 1 << 20
+#: Each part of the model serves so many bytes of text; small corpora have LEAST_PARTS.
+PART_BYTES = 32 << 20
+LEAST_PARTS = 32
+#: Up to so many possible values are numbered through a table, more by sorting.
+TABLE = 1 << 24
+
+
+def packed(**columns: np.ndarray | pa.Array) -> bytes:
+    """Columns of one length as compressed bytes."""
+    batch = pa.RecordBatch.from_pydict({name: pa.array(x) if isinstance(x, np.ndarray) else x for name, x in columns.items()})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(data: pa.Scalar) -> pa.RecordBatch:
+    with pa.ipc.open_stream(data.as_buffer()) as stream:
+        return stream.read_next_batch()
+
+
+def numbered(values: np.ndarray, possible: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the place of each value among them."""
+    if possible > TABLE:
+        return np.unique(values, return_inverse=True)
+    place = np.zeros(possible, np.int32)
+    place[values] = 1
+    found = np.flatnonzero(place)
+    place[found] = np.arange(len(found))
+    return found, place[values]
+
+
+def grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct grams (a symbol and the four before it, as one number) in order, the place among
+    them of the gram at every byte and every end of text, and each text's bounds."""
+    rows, own = np.arange(len(bounds) - 1), bounds + np.arange(len(bounds))
+    scored = np.ones(own[-1] + CONTEXT * len(rows), bool)  # all but the ends before each text
+    scored[(own[:-1] + CONTEXT * rows)[:, None] + np.arange(CONTEXT)] = False
+    inside = scored.copy()
+    inside[own[1:] + CONTEXT * (rows + 1) - 1] = False
+    symbols = np.full(len(scored), END, np.int32)
+    symbols[inside] = data
+    pairs, pair = numbered(symbols[:-1] * SYMBOLS + symbols[1:], SYMBOLS ** 2)
+    pair = pair.astype(np.int32 if len(pairs) ** 2 < 1 << 31 else np.int64)
+    fours, four = numbered(pair[:-2] * len(pairs) + pair[2:], len(pairs) ** 2)
+    del pair
+    four = four[:-1][scored[CONTEXT:]].astype(np.int32 if len(fours) * SYMBOLS < 1 << 31 else np.int64)
+    found, place = numbered(four * SYMBOLS + symbols[scored], len(fours) * SYMBOLS)
+    pairs = pairs // SYMBOLS << BITS | pairs % SYMBOLS
+    fours = pairs[fours // len(pairs)] << 2 * BITS | pairs[fours % len(pairs)]
+    return fours[found // SYMBOLS] << BITS | found % SYMBOLS, place, own
+
+
+def words_of(data: np.ndarray, bounds: np.ndarray, hasher: Hasher) -> tuple[np.ndarray, ...]:
+    """Start, stop and text of every word; then the distinct word hashes, their stems (-1 if shorter), the
+    place among them of each word and each text's end, and the bounds of each text's places."""
+    starts, stops, places = word_spans(data, bounds)
+    rows = np.repeat(np.arange(len(bounds) - 1), np.diff(places))
+    at = np.arange(len(starts)) + rows
+    hashes = np.full(len(starts) + len(bounds) - 1, END_WORD)
+    for a, b in row_slices(bounds, HASHED_BYTES):
+        some = slice(places[a], places[b])
+        hashes[at[some]] = hasher(data[bounds[a]:bounds[b]], starts[some] - bounds[a], stops[some] - bounds[a])
+    stem = np.full(len(hashes), -1, np.int64)
+    long = stops - starts >= STEM
+    first = starts[long]
+    stem[at[long]] = data[first].astype(np.int64) << 16 | data[first + 1].astype(np.int64) << 8 | data[first + 2]
+    listed, seen, place = np.unique(hashes, return_index=True, return_inverse=True)
+    return starts, stops, rows, listed, stem[seen], place, places + np.arange(len(places))
+
+
+def dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts keys of one part together, and the bounds of the parts."""
+    part = (mixed(keys.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    return np.argsort(part, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
+
+
+def deal_grams(found: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    return dealt(found >> BITS & (1 << 3 * BITS) - 1, parts)
+
+
+def deal_words(listed: np.ndarray, stem: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    return dealt(np.where(stem < 0, listed, stem.view(np.uint64)), parts)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256, np.int64)
-        for batch in batches:
-            total += np.bincount(LOWERED[text_bytes(batch.column("text"))[0]], minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], ["byte", "n"])
-
-    counts = np.zeros(256, np.int64)
-    for x in texts.select("text").mapInArrow(run, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect():
-        counts[x["byte"]] = x["n"]
-    return counts
 
+def discount(once: float, twice: float) -> float:
+    """What each count gives up for the unseen, estimated from how many were seen once and twice."""
+    return float((once + 1) / (once + 2 * twice + 2))
 
-def gram_counts(texts: DataFrame, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of all short and all long grams, CELLS numbers each."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, bounds = text_bytes(batch.column("text"))
-            for a, b in row_slices(bounds, 2 * SLICE_BYTES):
-                short, long, _ = grams(LOWERED[data[bounds[a]:bounds[b]]], bounds[a:b + 1] - bounds[a], symbol)
-                for kind, found in enumerate((short, long)):
-                    gram, n = np.unique(found, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(gram + kind * CELLS), pa.array(n)], ["gram", "n"])
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key once, in order, with the sum of its counts; keys never counted are left out."""
+    found, place = np.unique(keys, return_inverse=True)
+    total = np.bincount(place, counts, len(found)).astype(np.int64)
+    return found[total > 0], total[total > 0]
 
-    counted = texts.select("text").mapInArrow(run, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(2 * CELLS, np.float32)
-    counts[counted.column("gram").to_numpy()] = counted.column("n").to_numpy()
-    return counts[:CELLS], counts[CELLS:]
 
+def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted number stands among the sorted keys, and whether it does."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
 
-def discount(once: float, twice: float) -> float:
-    """What each count gives up for the unseen, estimated from how many were seen once and twice."""
-    return float((once + 1) / (once + 2 * twice + 2))
 
+class Even:
+    """What is known without any context: nothing, so all symbols are equally likely."""
 
-def table_discount(counts: np.ndarray) -> float:
-    return discount(np.count_nonzero(counts == 1), np.count_nonzero(counts == 2))
+    def __call__(self, wanted: np.ndarray) -> np.ndarray:
+        return np.full(len(wanted), -np.log10(SYMBOLS))
 
 
-def log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """log10 of each symbol's probability after each short context, by partial matching.
+class Contexts:
+    """Log10 probabilities after contexts of one length, given those after shorter ones.
 
     A context with N occurrences of D distinct symbols keeps D / N of the discount for escaping.
+    One that has seen all symbols keeps nothing.
     """
-    counts = counts.reshape([SYMBOLS] * (CONTEXT + 1))
-    shorter = [counts.sum(axis=tuple(range(k))) for k in range(1, CONTEXT + 1)]
-    given_up = [table_discount(x) for x in (counts, *shorter)]
-    table = np.empty(counts.shape, np.float16)
-    for first in range(SYMBOLS):
-        chance = np.zeros(counts.shape[1:])
-        weight, offered = np.ones(chance.shape[:-1]), np.zeros(chance.shape, bool)
-        for level, less in zip([counts[first], *shorter], given_up):
-            seen = np.where(offered, 0, level)
-            distinct = np.count_nonzero(seen, axis=-1)
-            total = np.maximum(seen.sum(axis=-1), 1)
-            chance += (weight / total)[..., None] * np.maximum(seen - less, 0)
-            weight = weight * np.where(distinct > 0, less * distinct / total, 1)
-            offered |= seen > 0
-        rest = np.count_nonzero(~offered, axis=-1)
-        chance += np.where(offered, 0, (weight / np.maximum(rest, 1))[..., None])
-        table[first] = np.log10(chance)
-    return table.reshape(-1)
-
-
-def long_probabilities(counts: np.ndarray) -> np.ndarray:
-    """log10 of each symbol's probability after each long context; where it was never seen
-    there, 1 plus the logarithm's negative of the escape, which tells the two apart."""
-    less = np.float32(table_discount(counts))
-    counts = counts.reshape(-1, SYMBOLS)
-    total, distinct = counts.sum(axis=1, keepdims=True), np.count_nonzero(counts, axis=1)[:, None].astype(np.float32)
-    escape = 1 - np.log10(np.where(distinct > 0, less * distinct / np.maximum(total, 1), 1))
-    with np.errstate(divide="ignore"):
-        return np.where(counts > 0, np.log10(np.maximum(counts - less, 0) / np.maximum(total, 1)), escape).astype(np.float16).reshape(-1)
-
-
-def code_lengths(short: np.ndarray, long: np.ndarray, short_table: np.ndarray, long_table: np.ndarray) -> np.ndarray:
-    """log10 probability of each symbol in its context."""
-    code = long_table[long].astype(np.float32)
-    unseen = np.flatnonzero(code > 0)
-    for escaped in np.array_split(unseen, 1 + (len(unseen) >> 17)):
-        after, before = long[escaped] >> 6, short[escaped] >> 6
-        offered = long_table.reshape(-1, SYMBOLS)[after] <= 0
-        left = 1 - np.einsum("ij,ij->i", np.float32(10) ** short_table.reshape(-1, SYMBOLS)[before], offered)
-        code[escaped] = 1 - code[escaped] + short_table[short[escaped]] - np.log10(np.maximum(left, 1e-6))
-    return code
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, length: int, less: float, shorter: Contexts | Even) -> None:
+        self.keys, self.shorter, self.suffix = keys, shorter, (1 << BITS * length) - 1
+        self.contexts, first, distinct = np.unique(keys >> BITS, return_index=True, return_counts=True)
+        total = np.add.reduceat(counts, first) if len(keys) else np.zeros(0)
+        kept = np.where(distinct < SYMBOLS, less, 0)
+        self.share = np.log10((counts - np.repeat(kept, distinct)) / np.repeat(total, distinct))
+        offered = np.add.reduceat(10 ** shorter(keys & self.suffix), first) if len(keys) else np.zeros(0)
+        self.escape = np.log10(np.where(kept > 0, kept * distinct / total, 1)) - np.log10(np.maximum(1 - offered, 1e-12))
+
+    def __call__(self, wanted: np.ndarray) -> np.ndarray:
+        at, seen = find(self.keys, wanted)
+        out = np.empty(len(wanted))
+        out[seen] = self.share[at[seen]]
+        new = wanted[~seen]
+        at, known = find(self.contexts, new >> BITS)
+        out[~seen] = self.shorter(new & self.suffix)
+        out[np.flatnonzero(~seen)[known]] += self.escape[at[known]]
+        return out
+
+
+def times(counts: np.ndarray) -> tuple[int, int]:
+    """How many were counted once, and how many twice."""
+    return np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
+
+
+def shared_contexts(keys: np.ndarray, counts: np.ndarray) -> Contexts | Even:
+    """The model of the contexts of up to two bytes."""
+    known = Even()
+    for length in range(SHARED_CONTEXT + 1):
+        grams_of = summed(keys & (1 << BITS * (length + 1)) - 1, counts)
+        known = Contexts(*grams_of, length, discount(*times(grams_of[1])), known)
+    return known
 
 
 def separator_costs(frequency: np.ndarray, texts: float) -> np.ndarray:
@@ -169,93 +204,47 @@ def separator_costs(frequency: np.ndarray, texts: float) -> np.ndarray:
     return np.log10(np.maximum(often, 1) / often.sum())
 
 
-def beyond_stems(part: np.ndarray, own: np.ndarray, starts: np.ndarray, stops: np.ndarray, rows: np.ndarray, short: np.ndarray,
-                 code: np.ndarray, near: np.ndarray, rest: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of every word its stem (-1 if it is shorter), the log10 probability of the bytes after the stem
-    where only shorter contexts know them, and what leaving these bytes to the trie of words adds
-    to the text's score. The first two depend on the word alone.
-
-    ``code`` holds running sums by symbol, ``near`` those from short contexts only, ``rest`` those by byte.
-    """
-    has = stops - starts >= STEM
-    first, end = starts + rows, stops + rows
-    after, near_end = np.minimum(first + STEM, end), np.minimum(first + LONG_CONTEXT, end)
-    stem = np.where(has, short[np.minimum(first + STEM - 1, end)] & (STEMS - 1), -1)
-    byte = np.minimum(starts + STEM, stops)
-    tail = near[near_end] - near[after] + code[end] - code[near_end] + rest[stops] - rest[byte]
-    last = stops == own[rows + 1]
-    ending = separators[np.where(last, 256, part[np.minimum(stops, len(part) - 1)])]
-    gone = code[end + 1] - code[after] + rest[stops + ~last] - rest[byte]
-    return stem, np.where(has, tail, 0), np.where(has, ending - gone, 0)
-
-
-def scored_words(texts: DataFrame, symbol: np.ndarray, tables: tuple[np.ndarray, np.ndarray], other: np.ndarray,
-                 separators: np.ndarray) -> DataFrame:
-    """Two kinds of rows, tied by ``batch``: a document with its score up to the words' stems and its
-    words as places in the batch's word list, and pieces of that list with each word's count in
-    training texts, stem and log10 probability beyond it."""
+def batches_of(texts: DataFrame, parts: int) -> DataFrame:
+    """Rows of three kinds, tied by ``batch``: its texts (part -1), and by part the grams (from part 0)
+    and words (from part ``parts``) that it uses, with their counts in training texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, batch_id = Hasher(), TaskContext.get().partitionId() << 32
-        kinds = pa.schema([("batch", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("score", pa.float64()),
-                           ("words", pa.binary()), ("first", pa.int64()), ("list", pa.list_(pa.int64())), ("trained", pa.list_(pa.int64())),
-                           ("stem", pa.list_(pa.int32())), ("tail", pa.list_(pa.float32()))])
         for batch in batches:
-            data, bounds = text_bytes(batch.column("text"))
-            held_out = batch.column("held_out").to_numpy(zero_copy_only=False)
-            scores, counts, places_in, lists, listed_before = [], [], [], [], 0
-            for a, b in row_slices(bounds, SLICE_BYTES):
-                part, own = LOWERED[data[bounds[a]:bounds[b]]], bounds[a:b + 1] - bounds[a]
-                short, long, ends = grams(part, own, symbol)
-                code = bounds_of_sums(code_lengths(short, long, *tables))
-                rest = bounds_of_sums(other[part])
-                starts, stops, places = word_spans(part, own)
-                rows = np.repeat(np.arange(b - a), np.diff(places))
-                near = tables[0][short].astype(np.float32)
-                stem, tail, change = beyond_stems(part, own, starts, stops, rows, short, code, bounds_of_sums(near), rest, separators)
-                tail += np.where(stem < 0, 0, tables[0][short[stops + rows] & -SYMBOLS | symbol[0x20]])
-                change = bounds_of_sums(change)[places]
-                scores.append(code[ends[1:]] - code[ends[:-1]] + rest[own[1:]] - rest[own[:-1]] + np.diff(change))
-                at, n_words = np.arange(len(starts)) + rows, np.diff(places) + 1
-                hashes = np.full(len(starts) + b - a, END_WORD)
-                hashes[at] = hasher(part, starts, stops)
-                stem_of, tail_of = np.full(len(hashes), -1, np.int32), np.zeros(len(hashes), np.float32)
-                stem_of[at], tail_of[at] = stem, tail
-                listed, seen, place = np.unique(hashes, return_index=True, return_inverse=True)
-                trained = np.bincount(place, np.repeat(~held_out[a:b], n_words), len(listed))
-                lists.append((listed, trained, stem_of[seen], tail_of[seen]))
-                places_in.append((place + listed_before).astype(np.uint32))
-                listed_before += len(listed)
-                counts.append(n_words)
-            if not scores:
-                continue
-            counts = np.concatenate(counts)
-            words, trained, stems, tails = (np.concatenate(x) for x in zip(*lists))
-            listed, seen, merged = np.unique(words, return_index=True, return_inverse=True)
-            place = merged.astype("<u4")[np.concatenate(places_in)]
-            trained = np.bincount(merged, trained, len(listed)).astype(np.int64)
-            n, none = batch.num_rows, lambda kind, rows: pa.nulls(rows, kind)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(n, batch_id)), batch.column("doc_id"), batch.column("held_out"), pa.array(np.concatenate(scores)),
-                 binary_column(place, bounds_of(counts)), *[none(kinds.field(k).type, n) for k in range(5, 10)]], schema=kinds)
-            pieces = np.append(np.arange(0, len(listed), WORDS_PER_ROW), len(listed)).astype(np.int32)
-            n = len(pieces) - 1
-            columns = [pa.ListArray.from_arrays(pa.array(pieces), pa.array(x))
-                       for x in (listed.view(np.int64), trained, stems[seen], tails[seen])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(n, batch_id)), *[none(kinds.field(k).type, n) for k in (1, 2, 3, 4)], pa.array(pieces[:-1].astype(np.int64)), *columns],
-                schema=kinds)
-            batch_id += 1
-
-    return texts.select("doc_id", "held_out", "text").mapInArrow(
-        run, "batch long, doc_id long, held_out boolean, score double, words binary, first long, list array<bigint>, "
-             "trained array<bigint>, stem array<int>, tail array<float>")
-
-
-def bounds_of_sums(values: np.ndarray) -> np.ndarray:
-    sums = np.zeros(len(values) + 1)
-    np.cumsum(values, dtype=np.float64, out=sums[1:])
-    return sums
+            _, all_bounds = text_bytes(batch.column("text"))
+            for a, b in row_slices(all_bounds, BATCH_BYTES):
+                rows = batch.slice(a, b - a)
+                data, bounds = text_bytes(rows.column("text"))
+                data, training = LOWERED[data], ~rows.column("held_out").to_numpy(zero_copy_only=False)
+                pieces = [packed(**{name: rows.column(name) for name in rows.schema.names})]
+                found, place, own = grams(data, bounds)
+                counts = np.bincount(place[np.repeat(training, np.diff(own))], minlength=len(found))
+                order, ends = deal_grams(found, parts)
+                found, counts = found[order], counts[order]
+                pieces += [packed(step=np.diff(found[x:y], prepend=0), n=counts[x:y]) for x, y in zip(ends[:-1], ends[1:])]
+                *_, listed, stem, place, own = words_of(data, bounds, hasher)
+                counts = np.bincount(place[np.repeat(training, np.diff(own))], minlength=len(listed))
+                order, ends = deal_words(listed, stem, parts)
+                listed, stem, counts = listed[order].view(np.int64), stem[order], counts[order]
+                pieces += [packed(word=listed[x:y], stem=stem[x:y].astype(np.int32), n=counts[x:y]) for x, y in zip(ends[:-1], ends[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(pieces), batch_id)), pa.array(np.arange(-1, 2 * parts), pa.int32()), pa.array(pieces, pa.binary())],
+                    ["batch", "part", "data"])
+                batch_id += 1
+
+    return texts.mapInArrow(run, "batch long, part int, data binary")
+
+
+def part_of(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray, list[pa.RecordBatch]]:
+    """The distinct keys of all pieces of a part, the place of each piece's keys among them, and the pieces."""
+    pieces = [unpacked(x) for x in table.column("data")]
+    keys = [x.column(name).to_numpy() for x in pieces]
+    found, place = np.unique(np.concatenate([np.cumsum(x) for x in keys] if name == "step" else keys), return_inverse=True)
+    return found, place, pieces
+
+
+def joined_column(pieces: list[pa.RecordBatch], name: str) -> np.ndarray:
+    return np.concatenate([x.column(name).to_numpy() for x in pieces])
 
 
 def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -266,57 +255,101 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     gives a word (count + 1) / (N + V + 1) for N words, V of them distinct, in training.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("string"))
-    training = texts.where(~F.col("held_out"))
-    frequency = byte_counts(training)
-    symbol = symbols_of(frequency)
-    short, long = gram_counts(training, symbol)
-    tables = log_probabilities(short), long_probabilities(long)
-    others = np.where(symbol == OTHER, frequency + 1, 0)
-    other = np.where(symbol == OTHER, np.log10(np.maximum(others, 1) / others.sum()), 0)
-    separators = separator_costs(frequency, float(short.reshape(-1, SYMBOLS)[:, END].sum(dtype=np.float64)))
-    rows = saved(scored_words(texts, symbol, tables, other, separators), "scored-words")
-
-    # A word's count over all batches goes back to each batch that has the word, never to every document.
-    by_word = Window.partitionBy("word")
-    counted = saved(
-        rows.where("list is not null").select("batch", "first", F.posexplode(F.arrays_zip("list", "trained", "stem", "tail")).alias("at", "x"))
-        .select("batch", (F.col("first") + F.col("at")).alias("place"), F.col("x.list").alias("word"), F.col("x.trained").alias("n"), "x.stem", "x.tail")
-        .withColumn("count", F.sum("n").over(by_word))
-        .withColumn("nth", F.row_number().over(by_word.orderBy("batch")))
-        .select("batch", "place", "count", "n", "nth", "stem", "tail"), "word-counts")
-    totals = counted.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.when((F.col("nth") == 1) & (F.col("count") > 0), 1)).alias("v")).first()
-    seen = lambda times: F.count(F.when(F.col("count") == times, 1))
-    by_stem = (counted.where("nth = 1 and count > 0 and stem >= 0").groupBy("stem")
-               .agg(F.sum("count").alias("n"), F.count("*").alias("words"), seen(1).alias("once"), seen(2).alias("twice"))
-               .toPandas())  # at most STEMS rows
-    less = discount(by_stem["once"].sum(), by_stem["twice"].sum())
-    branch, escape = np.ones(STEMS), np.ones(STEMS)
-    branch[by_stem["stem"]], escape[by_stem["stem"]] = by_stem["n"], by_stem["words"] * less
-
-    def whole_words(count: np.ndarray, stem: np.ndarray, tail: np.ndarray) -> np.ndarray:
-        """log10 probability of each word after its stem: its share there, or the escape and its bytes."""
-        share = np.log10(np.where(count > 0, count - less, escape[stem]) / branch[stem])
-        return np.where(stem < 0, 0, share + np.where(count > 0, 0, tail))
-
-    def base(left: pa.Table, right: pa.Table) -> pa.Table:
-        place, count = right.column("place").to_numpy(), right.column("count").to_numpy()
-        gain, known, cost = np.zeros(len(place)), np.zeros(len(place)), np.zeros(len(place))
-        cost[place] = whole_words(count, right.column("stem").to_numpy(), right.column("tail").to_numpy())
-        gain[place], known[place] = np.log10(count + 1.0), count > 0
-        words, bounds = binary_values(left.column("words").combine_chunks(), "<u4")
-        sums, hits = bounds_of_sums(gain[words])[bounds], bounds_of_sums(known[words])[bounds]
-        return pa.table({"doc_id": left.column("doc_id"), "held_out": left.column("held_out"), "n_tokens": np.diff(bounds),
-                         "n_known": np.diff(hits).astype(np.int64), "gain": np.diff(sums),
-                         "score": left.column("score").to_numpy() + np.diff(bounds_of_sums(cost[words])[bounds])})
-
-    scored = (rows.where("list is null").select("batch", "doc_id", "held_out", "words", "score").groupBy("batch")
-              .cogroup(counted.select("batch", "place", "count", "stem", "tail").groupBy("batch"))
-              .applyInArrow(base, "doc_id long, held_out boolean, n_tokens long, n_known long, gain double, score double"))
-    each = float(np.log10(totals["n"] + totals["v"] + 1))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(totals["n"]).cast("long").alias("train_tokens"),
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(LEAST_PARTS, size // PART_BYTES)
+    rows = saved(batches_of(texts, parts), "text-batches")
+    used = rows.where("part >= 0").groupBy("part")
+    suffix = (1 << BITS * (SHARED_CONTEXT + 1)) - 1
+
+    def count(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        """Counts by kind and key: grams of the shared contexts (kind 2); of longer contexts (3, 4) and words with
+        a stem (5) how many were seen once and twice; of all words (6) the sum (0) and how many are distinct (1)."""
+        if key[0].as_py() < parts:
+            found, place, pieces = part_of(table, "step")
+            found, n = summed(found[place], joined_column(pieces, "n"))
+            short, short_n = summed(found & suffix, n)
+            three = summed(found & (1 << BITS * CONTEXT) - 1, n)[1]
+            kinds, keys = np.r_[np.full(len(short), 2), 3, 3, 4, 4], np.r_[short, 1, 2, 1, 2]
+            counts = np.r_[short_n, times(three), times(n)]
+        else:
+            found, place, pieces = part_of(table, "word")
+            n = np.bincount(place, joined_column(pieces, "n"), len(found))
+            stem = np.zeros(len(found), np.int64)
+            stem[place] = joined_column(pieces, "stem")
+            kinds, keys, counts = np.array([5, 5, 6, 6]), np.array([1, 2, 0, 1]), np.r_[times(n[stem >= 0]), n.sum(), np.count_nonzero(n)]
+        return pa.table({"kind": kinds.astype(np.int32), "key": keys.astype(np.int64), "n": counts.astype(np.int64)})
+
+    counted = used.applyInArrow(count, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")).toPandas()
+    short = counted[counted["kind"] == 2].sort_values("key")
+    number = {(kind, key): n for kind, key, n in counted[counted["kind"] > 2].itertuples(index=False)}
+    less = {kind: discount(number.get((kind, 1), 0), number.get((kind, 2), 0)) for kind in (3, 4, 5)}
+    train_tokens, distinct_words = number.get((6, 0), 0), number.get((6, 1), 0)
+    shared = shared_contexts(short["key"].to_numpy(np.int64), short["n"].to_numpy(np.int64))
+    frequency = np.bincount(short["key"].to_numpy(np.int64) & (1 << BITS) - 1, short["n"].to_numpy(), SYMBOLS)
+    separators = separator_costs(frequency[:END], frequency[END])
+
+    def look_up(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        """For each batch, the log10 probabilities of the grams it uses; for words their count and share of
+        the stem's words, or the escape."""
+        if key[0].as_py() < parts:
+            found, place, pieces = part_of(table, "step")
+            n = np.bincount(place, joined_column(pieces, "n"), len(found)).astype(np.int64)
+            three = Contexts(*summed(found & (1 << BITS * CONTEXT) - 1, n), CONTEXT - 1, less[3], shared)
+            columns = {"code": Contexts(found[n > 0], n[n > 0], CONTEXT, less[4], three)(found).astype(np.float32)}
+        else:
+            found, place, pieces = part_of(table, "word")
+            n = np.bincount(place, joined_column(pieces, "n"), len(found)).astype(np.int64)
+            stem = np.zeros(len(found), np.int64)
+            stem[place] = joined_column(pieces, "stem")
+            _, branch = np.unique(stem, return_inverse=True)
+            total, words = np.bincount(branch, n)[branch], np.bincount(branch, n > 0)[branch]
+            share = np.where(n > 0, n - less[5], np.where(total > 0, words * less[5], 1)) / np.maximum(total, 1)
+            columns = {"code": np.where(stem < 0, 0, np.log10(share)).astype(np.float32), "n": n}
+        ends = np.cumsum([0, *(x.num_rows for x in pieces)])
+        data = [packed(**{name: x[place[a:b]] for name, x in columns.items()}) for a, b in zip(ends[:-1], ends[1:])]
+        return pa.table({"batch": table.column("batch"), "part": table.column("part"), "data": pa.array(data, pa.binary())})
+
+    def score(left: pa.Table, right: pa.Table) -> pa.Table:
+        batch = unpacked(left.column("data")[0])
+        right = right.sort_by("part")
+        pieces = [unpacked(x) for x in right.column("data")]
+        data, bounds = text_bytes(batch.column("text"))
+        data = LOWERED[data]
+        found, place, own = grams(data, bounds)
+        code = np.empty(len(found))
+        code[deal_grams(found, parts)[0]] = joined_column(pieces[:parts], "code")
+        sums = bounds_of_sums(code[place])
+        starts, stops, text, listed, stem, place, ends = words_of(data, bounds, Hasher())
+        order, _ = deal_words(listed, stem, parts)
+        share, n = np.empty(len(listed)), np.empty(len(listed), np.int64)
+        share[order], n[order] = joined_column(pieces[parts:], "code"), joined_column(pieces[parts:], "n")
+        # A known word and its end cost its share and the kind of end, in place of their bytes' codes.
+        word = place[np.arange(len(starts)) + text]
+        whole = (n[word] > 0) & (stem[word] >= 0)
+        last = stops == bounds[text + 1]
+        ending = separators[np.where(last, END, data[np.minimum(stops, len(data) - 1)])] if len(data) else np.zeros(0)
+        after = np.minimum(starts + STEM, stops) + text
+        change = share[word] + np.where(whole, ending - sums[stops + text + 1] + sums[after], 0)
+        change = bounds_of_sums(change)[ends - np.arange(len(ends))]
+        return pa.table({"doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"), "n_tokens": np.diff(ends),
+                         "n_known": np.diff(bounds_of_sums(n[place] > 0)[ends]).astype(np.int64),
+                         "gain": np.diff(bounds_of_sums(np.log10(n + 1.0)[place])[ends]),
+                         "score": np.diff(sums[own]) + np.diff(change)})
+
+    scored = (rows.where("part < 0").groupBy("batch")
+              .cogroup(used.applyInArrow(look_up, "batch long, part int, data binary").groupBy("batch"))
+              .applyInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, gain double, score double"))
+    each = float(np.log10(train_tokens + distinct_words + 1))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(train_tokens)).cast("long").alias("train_tokens"),
                          (F.col("gain") - F.col("n_tokens") * each).alias("base_score"), "score")
 
 
+def bounds_of_sums(values: np.ndarray) -> np.ndarray:
+    sums = np.zeros(len(values) + 1)
+    np.cumsum(values, dtype=np.float64, out=sums[1:])
+    return sums
+
+
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model trained on six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
