@@ -165,6 +165,21 @@ def test_top_matches_equal_full_search(spark):
         assert [got[n, r + 1] for r in range(7)] == [(ids[k], scores[k]) for k in order]
 
 
+def test_vectors_that_share_an_id_keep_all_their_matches(spark):
+    made = np.random.default_rng(4).normal(size=(40, 6)).round(1)
+    ids = [0, 0, 0, *range(1, 38)]
+    rows = [(n, [float(x) for x in v]) for n, v in zip(ids, made)]
+    kept = vector_search.whole_numbers(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    got = Counter(tuple(x) for x in vector_search.top_matches(kept.where("vec_id = 0"), kept, 5).collect())
+    whole = np.floor(64 * made).astype(int)
+    expected = Counter()
+    for n in range(3):
+        scores = whole @ whole[n]
+        order = [k for k in np.lexsort((ids, -scores)) if k != n][:5]
+        expected.update((0, r + 1, ids[k], scores[k]) for r, k in enumerate(order))
+    assert got == expected
+
+
 def test_ledger_scans_only_what_it_lacks(spark):
     # The credentials are made up for the test.
     texts = ["é password = hunter22 and AKIA" + "B" * 16, "nothing here", "0123456789abcdef01234567", "token: abc"]

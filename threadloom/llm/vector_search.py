@@ -25,15 +25,18 @@ PROBED = 8
 
 
 def whole_numbers(vectors: DataFrame, scale: int = 64) -> DataFrame:
-    """vec_id and floor(scale * x) of each component. Rows that are null or hold null or
-    non-finite components, and rows without an id, are left out."""
+    """row, vec_id and floor(scale * x) of each component. Rows that are null or hold null or
+    non-finite components, and rows without an id, are left out. The others are numbered, so
+    that vectors with the same vec_id stay apart."""
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ~F.coalesce(odd, F.lit(True))).select(
-        F.col("vec_id").cast("long"), F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
+    whole = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ~F.coalesce(odd, F.lit(True))).select(
+        F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
+    return saved(whole, "whole-vectors")  # the numbers must not change between reads
 
 
 def blocks(vectors: DataFrame, rows: int) -> DataFrame:
-    """The vectors in blocks of at most ``rows``: ids, width and a matrix of whole numbers."""
+    """The vectors in blocks of at most ``rows``: row numbers, ids, width and a matrix of whole numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -43,13 +46,13 @@ def blocks(vectors: DataFrame, rows: int) -> DataFrame:
                 sizes = np.diff(vector.offsets.to_numpy())
                 matrix = np.zeros((part.num_rows, int(sizes.max(initial=0))), "<i8")
                 matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = vector.flatten().to_numpy(zero_copy_only=False)
-                ids = part.column("vec_id").to_numpy().astype("<i8")
+                numbers, ids = (part.column(name).to_numpy().astype("<i8") for name in ("row", "vec_id"))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([ids.tobytes()]), pa.array([matrix.shape[1]], pa.int32()), pa.array([matrix.tobytes()])],
-                    ["ids", "width", "matrix"])
+                    [pa.array([numbers.tobytes()]), pa.array([ids.tobytes()]), pa.array([matrix.shape[1]], pa.int32()), pa.array([matrix.tobytes()])],
+                    ["numbers", "ids", "width", "matrix"])
 
     count = vectors.count()
-    return vectors.repartition(max(1, -(-count // rows))).mapInArrow(run, "ids binary, width int, matrix binary")
+    return vectors.repartition(max(1, -(-count // rows))).mapInArrow(run, "numbers binary, ids binary, width int, matrix binary")
 
 
 def best_in_shard(query: np.ndarray, shard: np.ndarray, low: np.ndarray, high: np.ndarray,
@@ -87,20 +90,21 @@ def best_in_shard(query: np.ndarray, shard: np.ndarray, low: np.ndarray, high: n
 def top_matches(queries: DataFrame, candidates: DataFrame, k: int = TOP) -> DataFrame:
     """query_id, rank, vec_id, score: each query's k best candidates other than itself.
 
-    Both sides have columns vec_id and vector (whole numbers); shorter vectors count as
-    padded with zeros. Equal scores rank by vec_id. Blocks of queries meet blocks of
+    Both sides have columns row, vec_id and vector (whole numbers), as :func:`whole_numbers` gives
+    them; shorter vectors count as padded with zeros. Equal scores rank by vec_id. Every row is
+    a vector of its own: queries that share a vec_id get k matches each, and each other. Blocks of queries meet blocks of
     candidates, each pair of blocks in a task of its own, and only k rows a query and block go on.
     """
     asked = saved(blocks(queries, QUERY_ROWS), "query-blocks").select(
-        F.col("ids").alias("query_ids"), F.col("width").alias("query_width"), F.col("matrix").alias("queries"))
+        F.col("numbers").alias("query_numbers"), F.col("ids").alias("query_ids"), F.col("width").alias("query_width"), F.col("matrix").alias("queries"))
     shards = saved(blocks(candidates, SHARD_ROWS), "vector-shards")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for x in range(batch.num_rows):
-                ids, width, raw, query_ids, query_width, query_raw = (batch.column(c)[x].as_py() for c in (
-                    "ids", "width", "matrix", "query_ids", "query_width", "queries"))
-                ids, query_ids = np.frombuffer(ids, "<i8"), np.frombuffer(query_ids, "<i8")
+                width, raw, query_width, query_raw = (batch.column(c)[x].as_py() for c in ("width", "matrix", "query_width", "queries"))
+                numbers, ids, query_numbers, query_ids = (np.frombuffer(batch.column(c)[x].as_py(), "<i8") for c in (
+                    "numbers", "ids", "query_numbers", "query_ids"))
                 common = min(width, query_width)
                 shard = np.frombuffer(raw, "<i8").reshape(len(ids), width)[:, :common]
                 query = np.frombuffer(query_raw, "<i8").reshape(len(query_ids), query_width)[:, :common]
@@ -111,15 +115,15 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int = TOP) -> Data
                 found = []
                 for n, one in enumerate(query):
                     rows, scores = best_in_shard(one, shard, low, high, k + 1)
-                    other = ids[rows] != query_ids[n]
+                    other = numbers[rows] != query_numbers[n]
                     rows, scores = rows[other], scores[other]
                     order = np.lexsort((ids[rows], -scores))[:k]
-                    found.append((np.full(len(order), query_ids[n]), ids[rows[order]], scores[order].astype(np.int64)))
+                    found.append((np.full(len(order), query_numbers[n]), np.full(len(order), query_ids[n]), ids[rows[order]], scores[order].astype(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(part)) for part in zip(*found)], ["query_id", "vec_id", "score"])
+                    [pa.array(np.concatenate(part)) for part in zip(*found)], ["query", "query_id", "vec_id", "score"])
 
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (shards.crossJoin(asked).mapInArrow(run, "query_id long, vec_id long, score long")
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    return (shards.crossJoin(asked).mapInArrow(run, "query long, query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score"))
 
