@@ -99,6 +99,13 @@ def test_benchmark_items_are_found(spark, documents, nothing):
     assert not decontamination.contained_items(nothing, items).collect()
 
 
+def test_benchmark_items_without_an_id_are_found(spark, documents):
+    words = LONG.split()
+    items = spark.createDataFrame([(None, " ".join(words[50:80])), (None, " ".join(words[60:100])), (3, prose(9, 30))], "item_id long, text string")
+    got = Counter((x["doc_id"], x["item_id"], x["item_shingles"]) for x in decontamination.contained_items(documents, items).collect())
+    assert got == Counter((n, None, size) for n in (4, 5, 6, 11) for size in (26, 36))
+
+
 def test_similar_documents_share_a_group(documents, nothing):
     got = similarity_join.similar_documents(documents).where("doc_id is not null").collect()
     group = {x["doc_id"]: x["group"] for x in got}

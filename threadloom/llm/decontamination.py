@@ -65,18 +65,19 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, key: str = "doc_
 
     Null texts and texts of fewer than five words contain nothing and, as items, are found
     nowhere. Rows that repeat a key and contain an item give one row for it, with the best match.
+    Items without an item_id are found like all others, and each gives a row of its own.
     """
-    items = saved(shingle_sets(benchmark, "item_id"), "benchmark-shingles")
+    items = saved(shingle_sets(benchmark, "item_id").withColumn("number", F.monotonically_increasing_id()), "benchmark-shingles")
     wanted = bitmap_of(items.select(F.explode("shingles").alias("hash")), "hash")
     hits = saved(shingle_sets(documents, key, wanted).withColumn("row", F.expr("uuid()")), "benchmark-hits")
     candidates = (hits.select("row", F.explode("shingles").alias("hash"))
-                  .join(items.select("item_id", F.explode(sketch(F.col("shingles"))).alias("hash")), "hash")
-                  .select("row", "item_id").distinct())
+                  .join(items.select("number", F.explode(sketch(F.col("shingles"))).alias("hash")), "hash")
+                  .select("row", "number").distinct())
     shared = F.size(F.array_intersect("shingles", "item"))
-    return (candidates.join(hits, "row").join(items.withColumnRenamed("shingles", "item"), "item_id")
-            .select(key, "item_id", shared.cast("long").alias("shared"), F.size("item").cast("long").alias("item_shingles"))
+    return (candidates.join(hits, "row").join(items.withColumnRenamed("shingles", "item"), "number")
+            .select(key, "item_id", F.when(F.col("item_id").isNull(), F.col("number")).alias("unnamed"), shared.cast("long").alias("shared"), F.size("item").cast("long").alias("item_shingles"))
             .where(F.col("shared") * 100 >= F.col("item_shingles") * PERCENT)
-            .groupBy(key, "item_id").agg(F.max("shared").alias("shared"), F.max("item_shingles").alias("item_shingles"))
+            .groupBy(key, "item_id", "unnamed").agg(F.max("shared").alias("shared"), F.max("item_shingles").alias("item_shingles")).drop("unnamed")
             .withColumn("containment", F.col("shared") / F.col("item_shingles")))
 
 
