@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from threadloom.llm import (byte_model, decontamination, language_id, packing, repeated_text, secret_ledger, sharding,
                             similarity_join, token_files, vector_search)
 from threadloom.llm.components import components, joined_components
@@ -207,6 +208,16 @@ def test_languages_are_told_apart(spark):
     assert [x[0]["lang"] for x in tested.select(language_id.language_of(tested["text"], languages)).collect()] == ["p", "q", "und", "und", "und"]
 
 
+def test_documents_without_a_label_get_their_language(spark):
+    made = random.Random(7)
+    text = lambda letters: " ".join("".join(made.choices(letters, k=5)) for _ in range(60))
+    rows = [(k, text(letters), lang) for k in range(12) for lang, letters in (("p", "abcdef"), ("q", "uvwxyz"))]
+    more = [(20, "feed cab bed", None), (21, "wuzzy yxw", None), (22, "ôö îï", "p"), (23, "123 !", None), (24, None, "p")]
+    docs = spark.createDataFrame([*rows, *more], "doc_id long, text string, lang string")
+    got = corpus_pipeline.keep_identified(spark, docs, "").where("doc_id >= 20").collect()
+    assert {x["doc_id"]: x["lang"] for x in got} == {20: "p", 21: "q", 22: "p"}
+
+
 def test_shards_keep_copies_together_and_even(spark, nothing):
     rows = [(k, prose(k, 50), None, None) for k in range(200)] + [(k, "copy " * 9, None, None) for k in range(200, 230)]
     got = sharding.assign_shards(spark.createDataFrame(rows, SCHEMA), shards=5).collect()
