@@ -37,7 +37,7 @@ def sha(text):
 
 
 def test_digests_equal_string_slicing(documents):
-    got = fim.digests(fim.restored_pieces(fim.output_pieces(documents))).collect()
+    got = fim.digests(fim.output_pieces(documents)).collect()
     want = []
     for doc_id, text in documents.select("doc_id", "text").collect():
         form, prefix, middle, output = rewritten(doc_id, text)
@@ -67,4 +67,4 @@ def test_sentinels_are_found_wherever_the_output_is_cut(size):
 
 def test_no_documents(spark):
     nothing = spark.createDataFrame([], SCHEMA)
-    assert not fim.digests(fim.restored_pieces(fim.output_pieces(nothing))).collect()
+    assert not fim.digests(fim.output_pieces(nothing)).collect()

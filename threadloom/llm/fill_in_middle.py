@@ -4,8 +4,7 @@ A text is emitted as pieces of at most PIECE code points, keyed by document and
 output. One shuffle by document and a sort inside each partition bring the pieces into output
 order (Spark's repartition-and-sort-within-partitions), so whoever reads them can write, hash
 or encode a document of any length as a stream. The way back reads that output alone: it
-finds the sentinels, gives each piece its place in the original and sorts once more inside
-the same partition.
+finds the sentinels and puts the parts into their old order again.
 
 A text is left as it is ("plain") when it is empty, contains a sentinel, or by chance (10 %).
 Of the others, four fifths read prefix, suffix, middle ("psm") and the rest suffix, prefix,
@@ -35,7 +34,6 @@ PIECE = 4096
 ROWS_AT_ONCE = 2048
 
 PIECES = "row long, doc_id long, n long, form string, prefix_chars long, middle_chars long, place int, piece string"
-ORIGINAL = "row long, doc_id long, n long, form string, prefix_chars long, middle_chars long, output_sha256 string, part int, place int, piece string"
 DIGESTS = "doc_id long, n long, form string, prefix_chars long, middle_chars long, output_sha256 string, restored_sha256 string"
 
 
@@ -123,32 +121,6 @@ def original_parts(form: str, pieces: Iterator[str]) -> Iterator[tuple[int, str]
     yield part, rest
 
 
-def restored_pieces(output: DataFrame) -> DataFrame:
-    """The original texts from :func:`output_pieces`, as pieces in order within each partition.
-
-    Only the output's text and form are used. ``output_sha256`` stands on each document's last piece.
-    """
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pieces() -> Iterator[tuple]:
-            for document, own in documents_of(rows_of(batches)):
-                digest = hashlib.sha256()
-
-                def hashed() -> Iterator[str]:
-                    for x in own:
-                        digest.update(x[-1].encode())
-                        yield x[-1]
-                place = 0
-                for part, text in original_parts(document[3], hashed()):
-                    if text:
-                        yield *document, None, part, place, text
-                        place += 1
-                yield *document, digest.hexdigest(), 3, place, ""
-        return batches_of(pieces(), arrow_schema(ORIGINAL))
-
-    return output.mapInArrow(read, ORIGINAL).sortWithinPartitions("row", "part", "place")
-
-
 def documents_of(rows: Iterator[tuple]) -> Iterator[tuple[tuple, Iterator[tuple]]]:
     """Rows that follow each other and share ``row``: the document's columns and its pieces, as a stream."""
     row = next(rows, None)
@@ -166,22 +138,36 @@ def documents_of(rows: Iterator[tuple]) -> Iterator[tuple[tuple, Iterator[tuple]
             pass
 
 
-def digests(restored: DataFrame) -> DataFrame:
-    """Per document, the hashes of its new text and of its restored one (columns of DIGESTS)."""
+def digests(output: DataFrame) -> DataFrame:
+    """Per document, the hashes of its new text and of its restored one (columns of DIGESTS).
+
+    The restored text comes from the pieces and form of :func:`output_pieces` alone. In both
+    orders only the suffix stands before its turn, so it alone is held back; what a task holds
+    never exceeds one document.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
             for document, own in documents_of(rows_of(batches)):
-                digest, output = hashlib.sha256(), None
-                for x in own:
-                    digest.update(x[-1].encode())
-                    output = x[6] or output
-                yield *document[1:], output, digest.hexdigest()
+                new, restored, waiting = hashlib.sha256(), hashlib.sha256(), []
+
+                def streamed() -> Iterator[str]:
+                    for x in own:
+                        new.update(x[-1].encode())
+                        yield x[-1]
+                for part, text in original_parts(document[3], streamed()):
+                    if part == 2:
+                        waiting.append(text.encode())
+                    else:
+                        restored.update(text.encode())
+                for x in waiting:
+                    restored.update(x)
+                yield *document[1:], new.hexdigest(), restored.hexdigest()
         return batches_of(rows(), arrow_schema(DIGESTS))
 
-    return restored.mapInArrow(read, DIGESTS)
+    return output.mapInArrow(read, DIGESTS)
 
 
 def middle_last_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents rewritten and restored: form, cut points and the hashes of both texts."""
-    return digests(restored_pieces(output_pieces(load(spark, data_dir, "documents"))))
+    return digests(output_pieces(load(spark, data_dir, "documents")))
