@@ -9,6 +9,7 @@ among the labels. The lowest sum wins.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -28,7 +29,7 @@ SAMPLE_BYTES = 48_000
 SAMPLE_TEXT_CHARS = 4_000
 #: Texts are parsed in pieces of so many bytes side by side; each piece starts a new phrase.
 PIECE = 512
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 1 << 20
 
 #: Letters keep their byte (ASCII ones in lower case), all other ASCII characters become a space.
 FOLDED = np.arange(256, dtype=np.uint8)
@@ -73,7 +74,7 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return following
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def parsers(samples: tuple[bytes, ...]) -> tuple[np.ndarray, list[np.ndarray]]:
     """Symbol by byte, and per sample a table [state, symbol]: the next state, or its complement
     where a phrase ends and the symbol starts the next one."""
@@ -165,8 +166,7 @@ def language_of(text: Column, languages: dict[str, Language]) -> Column:
     weights = np.log2([len(x) + 2 for x in texts])
     naming = -np.log2([languages[x].share for x in names])
 
-    @F.arrow_udf("struct<lang: string, score: double>")
-    def judge(column: pa.Array) -> pa.Array:
+    def judged_texts(column: pa.Array) -> pa.Array:
         data, bounds = text_bytes(column)
         parts = [np.zeros((0, len(names)))]
         for first, last in row_slices(bounds, SLICE_BYTES):
@@ -179,6 +179,13 @@ def language_of(text: Column, languages: dict[str, Language]) -> Column:
         return pa.StructArray.from_arrays(
             [pa.array(names).take(pa.array(best)), pa.array(np.clip(score, 0, 1))], ["lang", "score"])
 
+    @F.arrow_udf("struct<lang: string, score: double>")
+    def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        try:
+            yield from map(judged_texts, columns)
+        finally:
+            parsers.cache_clear()  # about 100 MB, which the worker would keep during later jobs
+
     judged = judge(F.lower(F.coalesce(text.cast("string"), F.lit(""))))
     undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), judged).otherwise(undetermined)
