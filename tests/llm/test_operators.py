@@ -26,7 +26,8 @@ def prose(seed: int, words: int) -> str:
 
 LONG = prose(1, 900)
 TEXTS = [None, "", " \n\t", "one", LONG, LONG, LONG[:2000] + " changed " + LONG[2010:], prose(2, 300), prose(3, 90),
-         "a" * 1500, "tab\tand  two spaces é  end ", prose(4, 40) + " " + LONG[100:700]]
+         "a" * 1500, "tab\tand  two spaces é  end ", prose(4, 40) + " " + LONG[100:700],
+         "names <|endoftext|> and x<|endoftext|>y, <|startoftext|> too"]
 
 
 @pytest.fixture(scope="module")

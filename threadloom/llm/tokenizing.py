@@ -28,9 +28,7 @@ def tokenizer(content: str):
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
-    made = Tokenizer.from_str(content)
-    made.encode_special_tokens = True
-    return made
+    return Tokenizer.from_str(content)
 
 
 def word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
