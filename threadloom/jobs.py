@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.session import checkpoint_root, run_folder
+from threadloom.sources.saved_documents import broken_documents, import_saved_documents
 from threadloom.sources.tables import load_responses, read_table, read_responses as _read_responses
 from threadloom.operators import activity as A
 from threadloom.operators import analytics as AN
@@ -102,6 +103,22 @@ def entry_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return EN.entry_posts(_responses(spark, data_dir))
 
 
+SAVED_POST_COLUMNS = [x for x in EN.ENTRY_POST_COLUMNS if x != "received_timestamp"]
+
+
+def saved_document_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts of the JSON documents saved in ``folder``: whole timeline pages and single entries.
+
+    Files that aren't JSON, and documents of another kind, are listed with their paths in a
+    table of their own under the checkpoint root; they don't stop the job.
+    """
+    root = run_folder(_utc(spark), "saved-documents")
+    imported = import_saved_documents(spark, folder, f"{root}/responses")
+    broken_documents(imported).write.mode("errorifexists").parquet(f"{root}/broken")
+    return (TL.timeline_posts(imported).select(*SAVED_POST_COLUMNS)
+            .unionByName(EN.entry_posts(imported).select(*SAVED_POST_COLUMNS)))
+
+
 def parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return RJ.parse_rejects(_responses(spark, data_dir))
 
