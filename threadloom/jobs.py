@@ -19,15 +19,24 @@ from threadloom.sources.tables import load_responses, read_table, read_responses
 from threadloom.operators import activity as A
 from threadloom.operators import analytics as AN
 from threadloom.operators import catalogue as C
+from threadloom.operators import coverage as CV
 from threadloom.operators import detail as DT
 from threadloom.operators import enrich as E
 from threadloom.operators import entry as EN
 from threadloom.operators import fields as FL
+from threadloom.operators import forecast as FC
+from threadloom.operators import hashtags as HT
+from threadloom.operators import influence as IN
 from threadloom.operators import page_summary as PS
 from threadloom.operators import rejects as RJ
+from threadloom.operators import reply_context as RC
 from threadloom.operators import timeline as TL
+from threadloom.operators import withdrawal as W
+from threadloom.plans import day_table as D
 
 RETENTION_AS_OF = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
+FORECAST_FROM = dt.datetime(2026, 3, 2)
+UPKEEP_RUNS = (dt.datetime(2026, 3, 7, 12), dt.datetime(2026, 3, 8, 12))
 
 
 def _utc(spark: SparkSession) -> SparkSession:
@@ -350,6 +359,25 @@ def catalogue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("input_rows").cast("bigint")))
 
 
+def catalogue_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two upkeep runs, a day apart, over a copy of the catalogue as its writers left it: a file per day and instance."""
+    root = run_folder(_utc(spark), "catalogue-upkeep")
+    D.create(_catalogue(spark, data_dir), root, F.col("machine_data.source_instance"))
+    reports = [D.upkeep(spark, root, as_of).select(F.lit(run).alias("run"), "*") for run, as_of in enumerate(UPKEEP_RUNS, 1)]
+    return reports[0].unionByName(reports[1])
+
+
+def withdrawn_post_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove withdrawn posts and their reposts from a copy of the catalogue; returns the removed rows.
+
+    Only days that hold such a row are rewritten.
+    """
+    root = run_folder(_utc(spark), "catalogue-purged")
+    D.create(_catalogue(spark, data_dir), root)
+    gone = W.with_reposts(W.withdrawn_posts(W.shown_posts(_responses(spark, data_dir))), D.read(spark, root))
+    return D.remove_posts(spark, root, gone)
+
+
 def distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.distinct_posts(_catalogue(spark, data_dir))
 
@@ -404,6 +432,27 @@ def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     return AN.reply_thread_roots(_catalogue(spark, data_dir))
 
 
+def reply_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RC.reply_context(_catalogue(spark, data_dir))
+
+
+def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return IN.author_influence(_catalogue(spark, data_dir))
+
+
+def instance_coverage_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CV.instance_coverage_order(_catalogue(spark, data_dir), read_table(spark, data_dir, "instances"))
+
+
+def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return HT.trending_hashtags(_catalogue(spark, data_dir))
+
+
+def engagement_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts for posts published from FORECAST_FROM on, learned from what was stored before."""
+    return FC.engagement_forecast(_catalogue(spark, data_dir), FORECAST_FROM)
+
+
 def thread_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return AN.thread_sizes(AN.reply_thread_roots(_catalogue(spark, data_dir)))
 

@@ -168,6 +168,13 @@ def entries_of_instructions(instr: DataFrame, on_error: str = "truncate",
     return el
 
 
+def placed_roots(responses: DataFrame) -> DataFrame:
+    """Every root with the document of the element it stands in (``entry``), malformed ones flagged."""
+    return (entries(responses, on_error="skip")
+            .select("response_id", "received_at", "entry_id", "entry", F.inline_outer("roots"))
+            .filter(F.col("is_malformed").isNotNull()))
+
+
 def roots(responses: DataFrame, on_error: str = "truncate") -> DataFrame:
     """Root rows of reached elements, malformed ones included, source ``detail``.
 

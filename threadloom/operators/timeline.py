@@ -159,6 +159,19 @@ def _single_root(entry: str) -> str:
             f"'is_malformed', {root} IS NULL, 'counted', false))")
 
 
+def _entry_roots() -> str:
+    return (f"CASE WHEN entry_kind = 'tweet' THEN {_single_root('entry')} "
+            f"WHEN entry_kind = 'module' THEN {_module_roots('entry')} "
+            f"ELSE CAST(array() AS array<{ROOT_STRUCT}>) END")
+
+
+def placed_roots(responses: DataFrame) -> DataFrame:
+    """Every root with the document of the entry it stands in (``entry``), malformed ones flagged."""
+    return (entries(responses, on_error="skip")
+            .select("response_id", "received_at", "entry_id", "entry", F.inline_outer(P.col(_entry_roots())))
+            .filter(F.col("is_malformed").isNotNull()))
+
+
 def roots(responses: DataFrame, on_error: str = "truncate") -> DataFrame:
     """Every root of single-post entries and module items, malformed ones included.
 
@@ -175,10 +188,7 @@ def roots_of_entries(e: DataFrame, on_error: str = "truncate") -> DataFrame:
     The module's truncation point, its counted roots and its tail are found inside
     the entry row, so neither needs a window.
     """
-    roots_arr = (f"CASE WHEN entry_kind = 'tweet' THEN {_single_root('entry')} "
-                 f"WHEN entry_kind = 'module' THEN {_module_roots('entry')} "
-                 f"ELSE CAST(array() AS array<{ROOT_STRUCT}>) END")
-    e = e.withColumn("_roots", P.col(roots_arr))
+    e = e.withColumn("_roots", P.col(_entry_roots()))
     first_bad = ("CAST(NULL AS INT)" if on_error == "skip" else
                  "least(array_min(transform(filter(_roots, r -> r.is_malformed), r2 -> r2.item_pos)), "
                  f"CASE WHEN entry_kind = 'module' THEN array_min({_broken_items('entry')}) END)")
