@@ -203,6 +203,18 @@ def test_detail_root_with_empty_results_is_listed_as_malformed(spark):
     assert {(r["entry_pos"], r["root_id"], r["is_malformed"]) for r in got} == {(0, None, True), (1, "1", False)}
 
 
+def test_items_without_content_are_rejects(spark):
+    from threadloom.operators import rejects as RJ
+    blank = {"entryId": "item", "item": {}}
+    last, first = module([node("1"), node("2")]), module([node("3"), None, node("4")])
+    last["content"]["items"].append(blank)
+    first["content"]["items"][1:1] = [blank]
+    first["content"]["items"].append(blank)
+    got = {(r["entry_pos"], r["item_pos"], r["reason"]) for r in RJ.parse_rejects(
+        responses(spark, [("r1", "timeline", timeline_page([last, first]))])).collect()}
+    assert got == {(0, 2, "missing_result"), (1, 1, "missing_result"), (1, 2, "truncated"), (1, 3, "truncated"), (1, 4, "truncated")}
+
+
 def test_reject_report(spark):
     from threadloom.operators import rejects as RJ
     deep = node("13")

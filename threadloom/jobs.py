@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadloom.session import checkpoint_root, run_folder
+from threadloom.session import checkpoint_root, run_folder, stored
 from threadloom.sources.saved_documents import broken_documents, import_saved_documents
 from threadloom.sources.tables import load_responses, read_table, read_responses as _read_responses
 from threadloom.operators import activity as A
@@ -62,7 +62,7 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     Bodies that do not parse are also written to a quarantine table (with a reason)
     under the checkpoint root.
     """
-    loaded = _materialised(_read_responses(_utc(spark), data_dir))
+    loaded = _read_responses(_utc(spark), data_dir)
     bad = loaded.filter(~F.col("is_json")).select(
         "response_id", "kind", "source_instance", "received_at", "body_bytes",
         F.lit("invalid_json").alias("reason"))
@@ -216,26 +216,34 @@ def _materialised(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+PLANNING_COLUMNS = ["response_id", "received_at", "id", "reply_to_id", "tags"]
+
+
 def _timeline_post_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _materialised(TL.timeline_post_rows(_responses(spark, data_dir)))
+    return TL.timeline_post_rows(_responses(spark, data_dir))
+
+
+def _planning_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What planning needs of the posts; texts and other fields are neither shuffled nor written."""
+    return _materialised(_timeline_post_rows(spark, data_dir).select(*PLANNING_COLUMNS))
 
 
 def _candidates_with_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = _timeline_post_rows(spark, data_dir)
+    posts = _planning_posts(spark, data_dir)
     pages = posts.select("response_id", "received_at").dropDuplicates(["response_id"])
     return _materialised(E.with_as_of(E.detail_candidates(posts), pages))
 
 
 def missing_parents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.missing_parents(_timeline_post_rows(spark, data_dir))
+    return E.missing_parents(_planning_posts(spark, data_dir))
 
 
 def detail_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.detail_candidates(_timeline_post_rows(spark, data_dir))
+    return E.detail_candidates(_planning_posts(spark, data_dir))
 
 
 def candidate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = _timeline_post_rows(spark, data_dir)
+    posts = _planning_posts(spark, data_dir)
     return E.candidate_stats(posts, E.detail_candidates(posts))
 
 
@@ -264,12 +272,11 @@ def resolve_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     responses = _responses(spark, data_dir)
     pending = read_table(spark, data_dir, "pending").dropDuplicates()
-    threads = _detail_post_rows(spark, data_dir)
-    resolved = _materialised(E.resolve_details(pending, responses, threads))
+    matched = stored(E.match_details(pending, responses), "matched-details")
+    threads = _materialised(DT.detail_post_rows(E.matched_responses(matched, responses)))
+    resolved = E.resolve_details(matched, threads)
     root = run_folder(spark, "resolve")
-    matched = resolved.select("response_id").distinct()
-    kept = threads.join(matched, "response_id", "left_semi")
-    C.write_batch(C.encode(kept, _next_batch_id(_catalogue(spark, data_dir))), f"{root}/catalogue-batch")
+    C.write_batch(C.encode(threads, _next_batch_id(_catalogue(spark, data_dir))), f"{root}/catalogue-batch")
     (pending.join(resolved.select("tweet_id").distinct(), "tweet_id", "left_anti")
      .write.mode("errorifexists").parquet(f"{root}/pending"))
     return resolved
@@ -539,5 +546,5 @@ def batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "replay")
     I.seed_catalogue(spark, existing, f"{root}/catalogue")
     batch_id = _next_batch_id(existing)
-    return I.replay_batch(spark, _timeline_post_rows(spark, data_dir), f"{root}/catalogue", batch_id,
+    return I.replay_batch(spark, _materialised(_timeline_post_rows(spark, data_dir)), f"{root}/catalogue", batch_id,
                           f"{root}/first-run")

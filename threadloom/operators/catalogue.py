@@ -79,18 +79,6 @@ def create_table(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([], schemas.CATALOGUE).write.mode("append").partitionBy(*PARTITIONS).parquet(path)
 
 
-def append_summary(before: DataFrame, added: DataFrame) -> DataFrame:
-    """Per ingest_date: rows_before, rows_added, rows_after (null date is its own group)."""
-    b = before.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("rows_before"))
-    a = added.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("rows_added"))
-    joined = b.join(a, b["ingest_date"].eqNullSafe(a["ingest_date"]), "full")
-    return joined.select(F.coalesce(b["ingest_date"], a["ingest_date"]).alias("ingest_date"),
-                         F.coalesce("rows_before", F.lit(0)).cast("bigint").alias("rows_before"),
-                         F.coalesce("rows_added", F.lit(0)).cast("bigint").alias("rows_added"),
-                         (F.coalesce("rows_before", F.lit(0)) + F.coalesce("rows_added", F.lit(0)))
-                         .cast("bigint").alias("rows_after"))
-
-
 FLAT_COLUMNS = ["response_id", "seq", "id", "text", "author_id", "author_handle", "author_name",
                 "publish_timestamp", "received_timestamp", "media", "reply_to_id", "quote_tweet_id",
                 "retweet_tweet_id", "tags", "tweet_source", "views", "favorite_count", "lang"]
@@ -182,25 +170,24 @@ def retained(catalogue: DataFrame, as_of: Column, days: int = RETENTION_DAYS) ->
     return catalogue.filter(~retention_split(catalogue, as_of, days))
 
 
+def observation_counts(catalogue: DataFrame) -> DataFrame:
+    """(tweet_id, n_observations): distinct stored observations of each post, from the three key columns alone."""
+    return catalogue.select("tweet_id", "response_id", "seq").distinct().groupBy("tweet_id").agg(F.count("*").alias("n_observations"))
+
+
 def distinct_posts(catalogue: DataFrame) -> DataFrame:
     """One row per post: its first observation by ``(created_at, response_id, seq)``.
 
     ``min_by`` over a struct is a partial aggregate: a post stored millions of times
-    reduces to one row per task before the shuffle.
+    reduces to one row per task before the shuffle. Observations are counted apart, since
+    a distinct count in the same aggregation would shuffle every stored post.
     """
+    catalogue = catalogue.filter(F.col("tweet_id").isNotNull())
     order = F.struct(F.col("created_at").isNull().alias("n"), F.col("created_at"),
                      F.col("response_id"), F.col("seq"))
-    first = F.min_by(F.struct("response_id", "seq", "tweet_data"), order)
-    obs = F.struct("response_id", "seq")
-    return (catalogue.filter(F.col("tweet_id").isNotNull())
-            .groupBy("tweet_id")
-            .agg(first.alias("_f"), F.count_distinct(obs).alias("n_observations"))
-            .select("tweet_id", F.col("_f.response_id").alias("response_id"),
-                    F.col("_f.seq").alias("seq"), F.col("_f.tweet_data.text").alias("text"),
-                    F.col("_f.tweet_data.author_id").alias("author_id"),
-                    F.col("_f.tweet_data.publish_timestamp").alias("publish_timestamp"),
-                    F.col("_f.tweet_data.tweet_source").alias("tweet_source"),
-                    F.col("_f.tweet_data.tags").alias("tags"), "n_observations"))
+    fields = [F.col(f"tweet_data.{x}").alias(x) for x in ("text", "author_id", "publish_timestamp", "tweet_source", "tags")]
+    return (catalogue.groupBy("tweet_id").agg(F.min_by(F.struct("response_id", "seq", *fields), order).alias("_f"))
+            .select("tweet_id", "_f.*").join(observation_counts(catalogue), "tweet_id"))
 
 
 def previews(catalogue: DataFrame) -> DataFrame:
@@ -242,18 +229,14 @@ def latest_state(catalogue: DataFrame) -> DataFrame:
     ``order`` (created_at with nulls first, then response_id, seq) is kept so that
     :func:`merge_latest_state` can fold later observations in.
     """
-    latest = F.max_by(F.struct("tweet_data", "created_at", "response_id", "seq"), _latest_order())
-    return (catalogue.filter(F.col("tweet_id").isNotNull()).groupBy("tweet_id")
-            .agg(latest.alias("_l"), F.max(_latest_order()).alias("order"),
-                 F.min("created_at").alias("first_seen"),
-                 F.count_distinct(F.struct("response_id", "seq")).alias("n_observations"))
-            .select("tweet_id", F.col("_l.tweet_data.text").alias("text"),
-                    F.col("_l.tweet_data.author_id").alias("author_id"),
-                    F.col("_l.tweet_data.metadata.favorite_count").alias("favorite_count"),
-                    F.col("_l.tweet_data.metadata.retweet_count").alias("retweet_count"),
-                    F.col("_l.tweet_data.metadata.views").alias("views"),
-                    F.col("_l.created_at").alias("last_seen"), "first_seen", "n_observations",
-                    "order"))
+    catalogue = catalogue.filter(F.col("tweet_id").isNotNull())
+    counts = [F.col(f"tweet_data.metadata.{x}").alias(x) for x in ("favorite_count", "retweet_count", "views")]
+    shown = F.struct(F.col("tweet_data.text").alias("text"), F.col("tweet_data.author_id").alias("author_id"),
+                     *counts, F.col("created_at").alias("last_seen"))
+    latest = catalogue.groupBy("tweet_id").agg(F.max_by(shown, _latest_order()).alias("_l"), F.max(_latest_order()).alias("order"),
+                                               F.min("created_at").alias("first_seen"))
+    return latest.join(observation_counts(catalogue), "tweet_id").select(
+        "tweet_id", "_l.*", "first_seen", "n_observations", "order")
 
 
 OBSERVATION = ["tweet_id", "response_id", "seq"]

@@ -2,7 +2,7 @@
 
 Reasons: ``invalid_json`` (the body is not one complete JSON document),
 ``missing_entries`` (an add-entries or add-to-module instruction without its list),
-``missing_result`` (a single entry or item whose ``tweet_results`` has no result),
+``missing_result`` (a single entry or item without a result),
 ``missing_id`` (an emitted post without an id), ``too_deep`` (a node below the
 expansion depth limit) and ``truncated`` (lost only because another unit of the
 same page or module failed). Tombstones, unavailable posts, promoted and unknown
@@ -58,7 +58,10 @@ def _timeline(responses: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     later = TL._explode_entries(pages, on_error="skip").filter(
         F.col("bad_instr").isNotNull() & (F.col("instr_pos") > F.col("bad_instr")))
     out.append(_rows(later, "truncated", item=None))
-    r = _materialised(TL.roots_of_entries(TL.entries_of_pages(pages, "truncate"), "truncate"))
+    e = TL.entries_of_pages(pages, "truncate")
+    broken = F.when(F.col("truncated"), F.lit("truncated")).otherwise(F.lit("missing_result"))
+    out.append(_rows(TL.broken_items(e), broken))
+    r = _materialised(TL.roots_of_entries(e, "truncate"))
     out.append(_rows(r.filter(F.col("is_malformed") & ~F.col("truncated")), "missing_result"))
     out.append(_rows(r.filter(F.col("truncated")), "truncated"))
     usable = r.filter(~F.col("is_malformed") & ~F.col("truncated"))

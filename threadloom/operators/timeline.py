@@ -216,6 +216,20 @@ def expanded_nodes(responses: DataFrame, on_error: str = "truncate") -> DataFram
     return N.expand(N.unwrapped_roots(r))
 
 
+def broken_items(e: DataFrame) -> DataFrame:
+    """Module items that don't say what they are, from entries unnested by :func:`entries_of_pages`.
+
+    The first unreadable item of a module stops it; ``truncated`` marks those after it.
+    """
+    modules = e.filter(F.col("entry_kind") == F.lit("module")).select(
+        *PAGE_COLUMNS, "instr_pos", "entry_pos", P.col(_broken_items("entry")).alias("_broken"),
+        P.col(f"array_min(transform(filter({_module_roots('entry')}, r -> r.is_malformed), r2 -> r2.item_pos))").alias("_bad_root"))
+    first = F.least(F.array_min("_broken"), F.col("_bad_root"))
+    return (modules.select(*PAGE_COLUMNS, "instr_pos", "entry_pos", first.alias("_first"), F.explode_outer("_broken").alias("item_pos"))
+            .filter(F.col("item_pos").isNotNull())
+            .withColumn("truncated", F.col("item_pos") > F.col("_first")).drop("_first"))
+
+
 POSITION = ["instr_pos", "entry_pos", "item_pos", "path"]
 
 

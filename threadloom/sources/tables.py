@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom import schemas
+from threadloom.session import stored
 
 
 PARSE_PARTITIONS = "spark.threadloom.parsePartitions"
@@ -49,8 +50,7 @@ def read_responses(spark: SparkSession, data_dir: str, streaming: bool = False,
     """Captured responses with ``is_json`` and ``body_bytes`` added, one per response_id.
 
     Replayed deliveries (rows repeated under one response_id) collapse to one row.
-    In a batch read that is a shuffle keyed by ``response_id`` after the flags are
-    computed map-side. In a stream it is keyed state holding every id seen so far
+    A batch read finds them by their ids alone and shuffles no body. In a stream it is keyed state holding every id seen so far
     (no watermark, since capture times may be missing and late copies must still be
     recognised); on a long-running stream use a state store sized for it, or
     :meth:`DataFrame.dropDuplicatesWithinWatermark` when a lateness bound is acceptable.
@@ -58,13 +58,20 @@ def read_responses(spark: SparkSession, data_dir: str, streaming: bool = False,
     if streaming:
         raw = read_stream_table(spark, data_dir, "responses", max_files_per_trigger)
         return with_json_flags(raw).dropDuplicates(["response_id"])
-    raw = read_table(spark, data_dir, "responses")
-    return distinct_responses(with_json_flags(raw))
+    return with_json_flags(distinct_responses(read_table(spark, data_dir, "responses")))
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per response_id; copies of a response are identical rows."""
-    return responses.dropDuplicates(["response_id"])
+    """One row per response_id of a table read from Parquet; copies of a response are identical rows.
+
+    Of the few ids that repeat, the place of the first row is written down; the planner sees
+    how small that table is and sends it to the scan, instead of the bodies to a shuffle.
+    """
+    placed = responses.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_place"))
+    repeated = stored(placed.groupBy("response_id").agg(F.min("_place").alias("_first"), F.count("*").alias("_n"))
+                      .where("_n > 1").select(F.col("response_id").alias("_id"), "_first"), "repeated-responses")
+    return (placed.join(repeated, F.col("response_id") == F.col("_id"), "left")
+            .where(F.col("_first").isNull() | (F.col("_place") == F.col("_first"))).select(*responses.columns))
 
 
 def spread(df: DataFrame) -> DataFrame:
