@@ -183,10 +183,11 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, k
     """
     texts = documents.select(*keys, F.col("text").cast("string").alias("text"))
     rows = saved(prefixes(texts, words, percent, bucket_counts(texts, words)), "ngram-prefixes")
-    sets = saved(rows.where("n_shingles > 0").select("set_id", "n_shingles", "prefix", "spread", *PARITY).dropDuplicates(["set_id"]), "ngram-sets")
+    some = rows.where("n_shingles > 0")
+    sets = saved(some.select("set_id", "n_shingles", "spread", *PARITY).dropDuplicates(["set_id"]), "ngram-sets")
     same = Window.partitionBy("ngram")
     # Most n-grams stand in one set only, so what the filters need of a set joins those that are left.
-    common = (sets.select("set_id", F.posexplode("prefix").alias("at", "ngram"))
+    common = (some.select("set_id", "prefix").dropDuplicates(["set_id"]).select("set_id", F.posexplode("prefix").alias("at", "ngram"))
               .withColumn("many", F.count("*").over(same)).where("many > 1")
               .withColumn("shared", F.row_number().over(Window.partitionBy("set_id").orderBy("at")) - 1)
               .join(sets.select("set_id", F.col("n_shingles").alias("n"), *PARITY), "set_id"))
