@@ -108,6 +108,17 @@ def test_benchmark_items_without_an_id_are_found(spark, documents):
     assert got == Counter((n, None, size) for n in (4, 5, 6, 11) for size in (26, 36))
 
 
+def test_benchmark_items_of_few_words_are_found_as_they_stand(spark):
+    texts = ["The capital\tof  France is far", "capital france of", None, "", "Paris", "is it Paris?", "of France", "capital of"]
+    items = ["capital of France", "paris", "OF FRANCE", "a b c d", " ", None, "france is far away now"]
+    rows = lambda made, key: spark.createDataFrame(list(enumerate(made)), f"{key} long, text string")
+    got = {(x["doc_id"], x["item_id"], x["containment"]) for x in
+           decontamination.contained_items(rows(texts, "doc_id"), rows(items, "item_id")).collect()}
+    want = {(d, i, 1.0) for d, text in enumerate(texts) for i, item in enumerate(items[:4])
+            if text and f" {' '.join(item.lower().split())} " in f" {' '.join(text.lower().split())} "}
+    assert got == want and len(want) == 4
+
+
 def test_similar_documents_share_a_group(documents, nothing):
     got = similarity_join.similar_documents(documents).where("doc_id is not null").collect()
     group = {x["doc_id"]: x["group"] for x in got}

@@ -6,6 +6,8 @@ so the sketch is taken on the item's side: its MinHash is the k smallest shingle
 with k set by the size partition the item falls in. k exceeds the number of shingles that
 a contained item may lack, so a document that contains the item shares at least one of
 the k. Those pairs are candidates; exact shingle containment decides.
+
+An item of fewer than five words has no such shingle: all its words, in order, are its only one.
 """
 
 from __future__ import annotations
@@ -26,10 +28,18 @@ WORDS = 5
 PERCENT = 80
 
 
-def shingle_sets(rows: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
+def short_lengths(items: DataFrame) -> list[int]:
+    """The numbers of words, from 1 to WORDS - 1, that items have."""
+    words = F.size(F.regexp_extract_all(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))
+    return sorted(x["n"] for x in items.select(words.alias("n")).where(F.col("n").between(1, WORDS - 1)).distinct().collect())
+
+
+def shingle_sets(rows: DataFrame, key: str, shorter: list[int], wanted: np.ndarray | None = None) -> DataFrame:
     """``key`` and the distinct shingle hashes of ``text``; rows without any are left out.
 
-    With ``wanted`` (a bitmap), only hashes whose bit is set are kept.
+    Items with one of the ``shorter`` numbers of words count as one shingle. With ``wanted``, a
+    bitmap of the items' hashes, all runs of as many words are looked up too, and only hashes
+    whose bit is set are kept.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,11 +49,15 @@ def shingle_sets(rows: DataFrame, key: str, wanted: np.ndarray | None = None) ->
             for first, last in row_slices(bounds, SLICE_BYTES):
                 part = LOWERED[data[bounds[first]:bounds[last]]]
                 starts, ends, word_bounds = word_spans(part, bounds[first:last + 1] - bounds[first])
-                row, hashes = shingles(hasher(part, starts, ends), word_bounds, WORDS, whole_short=False)
-                if wanted is not None:
-                    known = marked(wanted, hashes)
-                    row, hashes = row[known], hashes[known]
-                row, hashes = distinct(row, hashes)
+                words, counts, found = hasher(part, starts, ends), np.diff(word_bounds), []
+                for n in (WORDS, *shorter):
+                    row, hashes = shingles(words, word_bounds, n, whole_short=False)
+                    if wanted is not None:
+                        known = marked(wanted, hashes)
+                    else:
+                        known = (counts[row] == n) | (n == WORDS)
+                    found.append((row[known], hashes[known]))
+                row, hashes = distinct(*map(np.concatenate, zip(*found)))
                 present, counts = np.unique(row, return_counts=True)
                 lists = pa.ListArray.from_arrays(pa.array(bounds_of(counts).astype(np.int32)), pa.array(hashes.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column(key).take(pa.array(present + first)), lists], [key, "shingles"])
@@ -63,13 +77,14 @@ def sketch(shingle_set: Column) -> Column:
 def contained_items(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
     """(key, item_id, shared, item_shingles, containment) for each item that a document contains.
 
-    Null texts and texts of fewer than five words contain nothing and, as items, are found
-    nowhere. Rows that repeat a key and contain an item give one row for it, with the best match.
+    Null texts and texts without words contain nothing and, as items, are found nowhere. An item
+    of fewer than five words is contained where all its words follow each other. Rows that repeat a key and contain an item give one row for it, with the best match.
     Items without an item_id are found like all others, and each gives a row of its own.
     """
-    items = saved(shingle_sets(benchmark, "item_id").withColumn("number", F.monotonically_increasing_id()), "benchmark-shingles")
+    shorter = short_lengths(benchmark)
+    items = saved(shingle_sets(benchmark, "item_id", shorter).withColumn("number", F.monotonically_increasing_id()), "benchmark-shingles")
     wanted = bitmap_of(items.select(F.explode("shingles").alias("hash")), "hash")
-    hits = saved(shingle_sets(documents, key, wanted).withColumn("row", F.expr("uuid()")), "benchmark-hits")
+    hits = saved(shingle_sets(documents, key, shorter, wanted).withColumn("row", F.expr("uuid()")), "benchmark-hits")
     candidates = (hits.select("row", F.explode("shingles").alias("hash"))
                   .join(items.select("number", F.explode(sketch(F.col("shingles"))).alias("hash")), "hash")
                   .select("row", "number").distinct())
