@@ -9,33 +9,39 @@ checkpoint root (``spark.checkpoint.dir``) and return what they wrote, read back
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.session import checkpoint_root, run_folder, stored
 from threadloom.sources.saved_documents import broken_documents, import_saved_documents
-from threadloom.sources.tables import load_responses, read_table, read_responses as _read_responses
+from threadloom.sources.tables import load_responses, read_table, read_responses as _read_responses, spread
 from threadloom.operators import activity as A
 from threadloom.operators import analytics as AN
 from threadloom.operators import catalogue as C
+from threadloom.operators import coordination as CO
 from threadloom.operators import coverage as CV
 from threadloom.operators import detail as DT
 from threadloom.operators import enrich as E
 from threadloom.operators import entry as EN
 from threadloom.operators import fields as FL
 from threadloom.operators import forecast as FC
+from threadloom.operators import format_drift as FD
 from threadloom.operators import hashtags as HT
 from threadloom.operators import influence as IN
 from threadloom.operators import page_summary as PS
 from threadloom.operators import rejects as RJ
+from threadloom.operators import release as RL
 from threadloom.operators import reply_context as RC
+from threadloom.operators import seen_posts as SP
 from threadloom.operators import timeline as TL
 from threadloom.operators import withdrawal as W
 from threadloom.plans import day_table as D
 
 RETENTION_AS_OF = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
 FORECAST_FROM = dt.datetime(2026, 3, 2)
+RELEASE_SECRET = "spark.threadloom.releaseSecret"
 UPKEEP_RUNS = (dt.datetime(2026, 3, 7, 12), dt.datetime(2026, 3, 8, 12))
 
 
@@ -74,6 +80,10 @@ def response_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.response_metrics(_responses(spark, data_dir))
 
 
+def payload_format_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FD.payload_format_drift(spread(_read_responses(_utc(spark), data_dir)))
+
+
 # Timeline pages ---------------------------------------------------------------
 
 def timeline_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,6 +395,10 @@ def withdrawn_post_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.remove_posts(spark, root, gone)
 
 
+def regional_withholding(spark: SparkSession, data_dir: str) -> DataFrame:
+    return W.regional_withholding(W.shown_posts(_responses(spark, data_dir)), read_table(spark, data_dir, "instances"))
+
+
 def distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.distinct_posts(_catalogue(spark, data_dir))
 
@@ -447,6 +461,19 @@ def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return IN.author_influence(_catalogue(spark, data_dir))
 
 
+def coordinated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CO.coordinated_accounts(_catalogue(spark, data_dir))
+
+
+def research_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored posts under pseudonyms, keyed by the session setting RELEASE_SECRET.
+
+    Without the setting a secret is made for this run only, and its pseudonyms match those of no other.
+    """
+    secret = spark.conf.get(RELEASE_SECRET, None) or secrets.token_hex(32)
+    return RL.research_release(_catalogue(spark, data_dir), secret)
+
+
 def instance_coverage_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return CV.instance_coverage_order(_catalogue(spark, data_dir), read_table(spark, data_dir, "instances"))
 
@@ -504,6 +531,11 @@ def failure_gap_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
                                  A.rate_limit_episodes(responses))
 
 
+def seen_post_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    responses = _responses(spark, data_dir)
+    return SP.seen_post_savings(responses, TL.timeline_posts(responses))
+
+
 def response_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.response_duration_quantiles(_responses(spark, data_dir))
 

@@ -171,7 +171,7 @@ def entries_of_instructions(instr: DataFrame, on_error: str = "truncate",
 def placed_roots(responses: DataFrame) -> DataFrame:
     """Every root with the document of the element it stands in (``entry``), malformed ones flagged."""
     return (entries(responses, on_error="skip")
-            .select("response_id", "received_at", "entry_id", "entry", F.inline_outer("roots"))
+            .select("response_id", "source_instance", "received_at", "entry_id", "entry", F.inline_outer("roots"))
             .filter(F.col("is_malformed").isNotNull()))
 
 

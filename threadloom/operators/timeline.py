@@ -168,7 +168,7 @@ def _entry_roots() -> str:
 def placed_roots(responses: DataFrame) -> DataFrame:
     """Every root with the document of the entry it stands in (``entry``), malformed ones flagged."""
     return (entries(responses, on_error="skip")
-            .select("response_id", "received_at", "entry_id", "entry", F.inline_outer(P.col(_entry_roots())))
+            .select("response_id", "source_instance", "received_at", "entry_id", "entry", F.inline_outer(P.col(_entry_roots())))
             .filter(F.col("is_malformed").isNotNull()))
 
 

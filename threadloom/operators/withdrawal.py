@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from threadloom.functions import variant as V
 from threadloom.operators import detail as DT
 from threadloom.operators import timeline as TL
-from threadloom.session import checkpoint_root
+from threadloom.session import checkpoint_root, stored
 
 WITHDRAWN_TYPES = ("TweetTombstone", "TweetUnavailable")
 
@@ -26,7 +26,7 @@ def _shown_in(entry: Column, entry_id: Column, item_pos: Column) -> Column:
 
 
 def shown_posts(responses: DataFrame) -> DataFrame:
-    """(tweet_id, received_at, response_id, is_live) for each root that names its post.
+    """(tweet_id, source_instance, received_at, response_id, is_live) for each root that names its post.
 
     The post's id follows the last ``tweet-`` of the entry's id; a tombstone itself has none.
     """
@@ -35,7 +35,7 @@ def shown_posts(responses: DataFrame) -> DataFrame:
         name = _shown_in(F.col("entry"), F.col("entry_id"), F.col("item_pos"))
         kind = V.text(F.col("root"), "$.__typename")
         found.append(roots.where(~F.col("is_malformed")).select(
-            F.nullif(F.regexp_extract(name, r"(?s).*tweet-(.*)", 1), F.lit("")).alias("tweet_id"), "received_at", "response_id",
+            F.nullif(F.regexp_extract(name, r"(?s).*tweet-(.*)", 1), F.lit("")).alias("tweet_id"), "source_instance", "received_at", "response_id",
             (~F.coalesce(kind.isin(*WITHDRAWN_TYPES), F.lit(False))).alias("is_live")))
     return found[0].unionByName(found[1]).where(F.col("tweet_id").isNotNull())
 
@@ -61,3 +61,21 @@ def with_reposts(withdrawn: DataFrame, catalogue: DataFrame) -> DataFrame:
         latest = reached.join(gone, "tweet_id", "left_anti").withColumn("reason", F.lit("repost")).checkpoint()
         gone = gone.unionByName(latest)
     return gone
+
+
+def regional_withholding(shown: DataFrame, instances: DataFrame) -> DataFrame:
+    """Posts withdrawn in one region and later still live in others.
+
+    A region withholds a post from the first tombstone on after which its collectors never saw
+    the post live again. Only times per post and region are compared, never single showings.
+    """
+    regions = instances.where("region is not null").select("source_instance", "region")
+    seen = stored(shown.where("received_at is not null").join(regions, "source_instance")
+                  .groupBy("tweet_id", "region", "received_at").agg(F.max("is_live").alias("is_live")), "regional-showings")
+    live = seen.where("is_live").groupBy("tweet_id", "region").agg(F.max("received_at").alias("last_live"))
+    withheld = (seen.where("not is_live").join(live, ["tweet_id", "region"], "left").where("last_live is null or received_at > last_live")
+                .groupBy("tweet_id", "region").agg(F.min("received_at").alias("withheld_since")))
+    elsewhere = live.withColumnRenamed("region", "live_region")
+    return (withheld.join(elsewhere, "tweet_id").where("live_region <> region and last_live > withheld_since")
+            .groupBy("tweet_id", "region", "withheld_since")
+            .agg(F.sort_array(F.collect_set("live_region")).alias("live_regions"), F.max("last_live").alias("last_live")))
