@@ -6,8 +6,8 @@ Instead, each 400-byte string is named by an anchor inside it, the 32 bytes with
 hash. Equal strings have equal anchors at equal distances, so strings are compared in
 blocks around their anchor. A block's strings all repeat if the bytes that they span
 together do; none repeats unless the bytes that they share do. Only blocks in between,
-at the edges of a repeated passage, are looked at again in smaller blocks, down to single
-strings. What travels between tasks is a few hashes for each block, counted before they move.
+at the edges of a repeated passage, are cut out and looked at again in smaller blocks, down to
+single strings. What travels between tasks is a few hashes for each block, counted before they move, and the pieces cut out.
 """
 
 from __future__ import annotations
@@ -20,15 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.llm.bitmap import bitmap_of, marked
-from threadloom.llm.columns import row_slices, text_bytes
-from threadloom.llm.shingles import BASE, Hasher, mixed
+from threadloom.llm.columns import binary_values, row_slices, text_bytes
+from threadloom.llm.shingles import Hasher, mixed
 from threadloom.llm.tables import load, saved
 
 LENGTH = 400
 GRAM = 32
 SLICE_BYTES = 1 << 20
 #: Strings to a block, first to last look. Each divides the one before; the last is 1.
-BLOCKS = (128, 32, 8, 1)
+BLOCKS = (128, 16, 1)
 
 
 def anchors(data: np.ndarray, hasher: Hasher) -> np.ndarray:
@@ -46,18 +46,32 @@ def anchors(data: np.ndarray, hasher: Hasher) -> np.ndarray:
     return (np.minimum(after[:starts], before[width - 1:width - 1 + starts]) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
 
 
-def block_key(row: np.ndarray, anchor: np.ndarray, distance: np.ndarray) -> np.ndarray:
-    """One number for a block: the document's, the anchor's place and the block's smallest distance to it."""
-    return mixed((row.view(np.uint64) * BASE + anchor.astype(np.uint64)) * BASE + distance.astype(np.uint64)).view(np.int64)
+FOUND = "row long, anchor long, distance long, shared long, spanned long"
 
 
-def blocks(texts: DataFrame, size: int, parent: int = 0, wanted: np.ndarray | None = None,
-           shared: np.ndarray | None = None) -> DataFrame:
-    """row, anchor, distance, and the hashes of what a block's strings share and span.
+def described(part: np.ndarray, hasher: Hasher, row: np.ndarray, anchor: np.ndarray, distance: np.ndarray, size: int,
+              begin: np.ndarray | int, low: np.ndarray, high: np.ndarray, shared: np.ndarray | None = None) -> pa.RecordBatch:
+    """Blocks with the hashes of what their strings share and span.
 
-    ``spanned`` is null where the span leaves the text. ``wanted`` marks the keys of blocks
-    of size ``parent`` to look into, and ``shared`` the values of that hash to keep.
+    ``part`` holds the text from its byte ``begin`` on, at ``low`` to ``high``; ``anchor`` counts
+    from the start of the text. ``spanned`` is null where the span leaves the text. ``shared``
+    marks the values of that hash to keep.
     """
+    last = anchor - distance - begin + low
+    first = last - size + 1
+    common = mixed(hasher(part, last, first + LENGTH) + distance.astype(np.uint64)).view(np.int64)
+    if shared is not None:
+        known = marked(shared, common)
+        row, anchor, distance, low, high, first, last, common = (
+            x[known] for x in (row, anchor, distance, low, high, first, last, common))
+    whole = (first >= low) & (last + LENGTH <= high)
+    spanned = mixed(hasher(part, np.where(whole, first, 0), np.where(whole, last + LENGTH, 0)) + distance.astype(np.uint64)).view(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(row), pa.array(anchor), pa.array(distance), pa.array(common), pa.array(spanned, mask=~whole)],
+                                      ["row", "anchor", "distance", "shared", "spanned"])
+
+
+def blocks(texts: DataFrame, size: int, shared: np.ndarray | None = None) -> DataFrame:
+    """All blocks of the texts, or those whose shared bytes are marked in ``shared``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
@@ -77,24 +91,37 @@ def blocks(texts: DataFrame, size: int, parent: int = 0, wanted: np.ndarray | No
                 new = np.ones(len(start), bool)
                 new[1:] = (anchor[1:] != anchor[:-1]) | (distance[1:] != distance[:-1]) | (text[1:] != text[:-1])
                 anchor, distance, text = anchor[new], distance[new], text[new]
-                row, place = ids[a:b][text], anchor - own[text]
-                if wanted is not None:
-                    known = marked(wanted, block_key(row, place, distance // parent * parent))
-                    anchor, distance, text, row, place = (x[known] for x in (anchor, distance, text, row, place))
-                first, last = anchor - distance - size + 1, anchor - distance
-                common = mixed(hasher(part, last, first + LENGTH) + distance.astype(np.uint64)).view(np.int64)
-                if shared is not None:
-                    known = marked(shared, common)
-                    first, last, distance, text, row, place, common = (
-                        x[known] for x in (first, last, distance, text, row, place, common))
-                whole = (first >= own[text]) & (last + LENGTH <= own[text + 1])
-                spanned = mixed(hasher(part, np.where(whole, first, 0), np.where(whole, last + LENGTH, 0))
-                                + distance.astype(np.uint64)).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row), pa.array(place), pa.array(distance), pa.array(common), pa.array(spanned, mask=~whole)],
-                    ["row", "anchor", "distance", "shared", "spanned"])
-
-    return texts.select("row", "text").mapInArrow(run, "row long, anchor long, distance long, shared long, spanned long")
+                yield described(part, hasher, ids[a:b][text], anchor - own[text], distance, size, 0, own[text], own[text + 1], shared)
+
+    return texts.select("row", "text").mapInArrow(run, FOUND)
+
+
+def smaller_blocks(pieces: DataFrame, parent: int, size: int) -> DataFrame:
+    """The blocks of ``size`` strings in pieces cut out for blocks of ``parent`` strings."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
+        for batch in batches:
+            data, bounds = binary_values(batch.column("text"), "uint8")
+            row, anchor, distance, begin = (batch.column(x).to_numpy() for x in ("row", "anchor", "distance", "start"))
+            for a, b in row_slices(bounds, SLICE_BYTES):
+                part, own = data[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a]
+                piece = np.repeat(np.arange(b - a), parent // size)
+                inner = distance[a:b][piece] + np.tile(np.arange(0, parent, size), b - a)
+                last = anchor[a:b][piece] - inner - begin[a:b][piece]
+                held = np.maximum(last - size + 1, 0) <= np.minimum(last, np.diff(own)[piece] - LENGTH)
+                piece, inner = piece[held], inner[held]
+                yield described(part, hasher, row[a:b][piece], anchor[a:b][piece], inner, size, begin[a:b][piece], own[piece], own[piece + 1])
+
+    return pieces.select("row", "anchor", "distance", "start", "text").mapInArrow(run, FOUND)
+
+
+def cut_out(texts: DataFrame, keys: DataFrame, size: int, on: list[str]) -> DataFrame:
+    """The bytes that the blocks ``keys`` of ``size`` strings span, as far as they lie in the text, and where they start."""
+    end = F.col("anchor") - F.col("distance") + LENGTH
+    start = F.greatest(end - LENGTH - size + 1, F.col("start"))
+    return texts.join(keys, on).select("row", "anchor", "distance", start.alias("start"), F.substr(
+        "text", (start - F.col("start") + 1).cast("int"), (end - start).cast("int")).alias("text"))
 
 
 def repeated(found: DataFrame, column: str) -> DataFrame:
@@ -108,34 +135,30 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     ``texts`` has columns row (a number that tells different rows apart) and text. Ranges
     overlap, and together they cover exactly the bytes to remove.
     """
-    common = bitmap_of(repeated(blocks(texts, BLOCKS[0]), "shared"), "shared")
-    parent, wanted, spans = 0, None, []
-    for size in BLOCKS:
-        found = saved(blocks(texts, size, parent, wanted, common), "text-blocks")
-        whole = saved(repeated(found, "spanned"), "repeated-blocks")
-        settled = found.join(whole, "spanned", "left_semi")
-        spans.append(settled.select("row", (F.col("anchor") - F.col("distance") - size + 1).alias("start"),
-                                    (F.col("anchor") - F.col("distance") + LENGTH).alias("end")))
-        if size > 1:
-            # An edge's strings may repeat in a settled block: one of each kind is looked at again with it.
-            edges = found.join(whole, "spanned", "left_anti").select("shared", F.struct("row", "anchor", "distance").alias("at"))
-            like = (settled.join(edges.select("shared").distinct(), "shared", "left_semi").groupBy("shared", "spanned")
-                    .agg(F.min(F.struct("row", "anchor", "distance")).alias("at")).select("shared", "at"))
-            again = saved(edges.unionByName(like), "edge-blocks")
-            keys = again.join(repeated(again, "shared"), "shared", "left_semi").select("at.*")
-            wanted, parent, common = keys_bitmap(keys), size, None
-    result = spans[0]
-    for x in spans[1:]:
-        result = result.unionByName(x)
-    return result
-
-
-def keys_bitmap(keys: DataFrame) -> np.ndarray:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(block_key(*(x.to_numpy() for x in batch.columns)))], ["key"])
-
-    return bitmap_of(keys.mapInArrow(run, "key long"), "key")
+    first, second, last = BLOCKS
+    common = bitmap_of(repeated(blocks(texts, first), "shared"), "shared")
+    spans, edges = settled(saved(blocks(texts, first, common), "text-blocks"), first)
+    whole = texts.select("row", F.lit(0).cast("long").alias("start"), F.col("text").cast("binary").alias("text"))
+    pieces = saved(cut_out(whole, edges, first, ["row"]), "edge-pieces")
+    more, edges = settled(saved(smaller_blocks(pieces, first, second), "text-blocks"), second)
+    pieces = cut_out(pieces.withColumnRenamed("distance", "around"), edges.withColumn("around", F.col("distance") - F.col("distance") % first),
+                     second, ["row", "anchor", "around"])
+    rest, _ = settled(saved(smaller_blocks(pieces, second, last), "text-blocks"), last)
+    return spans.unionByName(more).unionByName(rest)
+
+
+def settled(found: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """The spans of blocks that repeat as a whole, and the blocks to look into: row, anchor, distance."""
+    whole = saved(repeated(found, "spanned"), "repeated-blocks")
+    same = found.join(whole, "spanned", "left_semi")
+    end = F.col("anchor") - F.col("distance") + LENGTH
+    spans = same.select("row", (end - LENGTH - size + 1).alias("start"), end.alias("end"))
+    # An edge's strings may repeat in a settled block: one of each kind is looked at again with it.
+    edges = found.join(whole, "spanned", "left_anti").select("shared", F.struct("row", "anchor", "distance").alias("at"))
+    like = (same.join(edges.select("shared").distinct(), "shared", "left_semi").groupBy("shared", "spanned")
+            .agg(F.min(F.struct("row", "anchor", "distance")).alias("at")).select("shared", "at"))
+    again = edges.unionByName(like)
+    return spans, again.join(repeated(again, "shared"), "shared", "left_semi").select("at.*").distinct()
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
