@@ -1,7 +1,9 @@
 """The catalogue: an append-only store of post observations, one row per post per response.
 
-Layout on disk is Parquet partitioned by ``ingest_date`` and ``batch_id``, so that
+Layout on disk is Parquet partitioned by ``ingest_date`` and ``batch``, so that
 retention drops whole days and a retried batch replaces only its own partitions.
+Finished batches that are copied into a table lie together, one partition per day: their
+number grows with the table, and a folder for each would cost more than its rows.
 Rows are never updated in place; the same post seen by two instances is two rows.
 """
 
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from threadloom import schemas
 from threadloom.functions import posts as P
 
-PARTITIONS = ["ingest_date", "batch_id"]
+PARTITIONS = ["ingest_date", "batch"]
 SOURCES = ("timeline", "timeline_conversation", "retweet", "quote", "detail")
 TAGS = ("article", "retweet", "quote", "tweet", "conversation_tail")
 RETENTION_DAYS = 30
@@ -52,16 +54,20 @@ def encode(posts: DataFrame, batch_id: int | Column) -> DataFrame:
                     bid.cast("bigint").alias("batch_id")))
 
 
+def _ordered(rows: DataFrame, batch: Column) -> DataFrame:
+    """Rows in the order in which partitions are written, then by ``tweet_id`` so that lookups by post prune row groups."""
+    return (rows.select(*[f.name for f in schemas.CATALOGUE.fields], batch.cast("bigint").alias("batch"))
+            .sortWithinPartitions(*PARTITIONS, "tweet_id"))
+
+
 def write_batch(rows: DataFrame, target: str, replace_batch: bool = False) -> None:
     """Add catalogue rows to the table at ``target``.
 
     ``replace_batch=False`` appends. ``replace_batch=True`` overwrites only the
-    ``(ingest_date, batch_id)`` partitions present in ``rows``: retrying a failed
+    ``(ingest_date, batch)`` partitions present in ``rows``: retrying a failed
     batch with the same id then leaves exactly one copy and other batches untouched.
-    Rows are sorted by ``tweet_id`` within files so lookups by post prune row groups.
     """
-    ordered = rows.select(*[f.name for f in schemas.CATALOGUE.fields]).sortWithinPartitions("tweet_id")
-    writer = ordered.write.partitionBy(*PARTITIONS)
+    writer = _ordered(rows, F.col("batch_id")).write.partitionBy(*PARTITIONS)
     if replace_batch:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -69,14 +75,22 @@ def write_batch(rows: DataFrame, target: str, replace_batch: bool = False) -> No
     writer.parquet(target)
 
 
+def write_finished(rows: DataFrame, target: str) -> None:
+    """Add the rows of any number of finished batches, kept together by day.
+
+    Rows keep their ``batch_id``, but none of these batches can be replaced any more.
+    """
+    _ordered(rows, F.lit(None)).write.partitionBy(*PARTITIONS).mode("append").parquet(target)
+
+
 def read(spark: SparkSession, path: str) -> DataFrame:
-    """Read a catalogue table written by :func:`write_batch` (declared schema)."""
-    return spark.read.schema(schemas.CATALOGUE).parquet(path)
+    """Read a catalogue table written by :func:`write_batch` or :func:`write_finished` (declared schema)."""
+    return spark.read.schema(schemas.CATALOGUE).parquet(path).select(*[f.name for f in schemas.CATALOGUE.fields])
 
 
 def create_table(spark: SparkSession, path: str) -> None:
     """An empty catalogue table at ``path``, readable with all its columns."""
-    spark.createDataFrame([], schemas.CATALOGUE).write.mode("append").partitionBy(*PARTITIONS).parquet(path)
+    write_finished(spark.createDataFrame([], schemas.CATALOGUE), path)
 
 
 FLAT_COLUMNS = ["response_id", "seq", "id", "text", "author_id", "author_handle", "author_name",
