@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from catalogue_rows import catalogue, day, row
-from threadloom import jobs
 from threadloom.operators import catalogue as C
 from threadloom.plans import ingest as I
 
@@ -39,3 +37,10 @@ def test_finished_batches_lie_together_and_new_ones_apart(spark, stored, tmp_pat
         C.write_batch(new, target, replace_batch=True)
     assert held(C.read(spark, target)) == held(stored.union(new))
     assert folders(target) == 4
+
+
+def test_retention_keeps_rows_and_batch_ids_in_one_folder_a_day(spark, stored, tmp_path):
+    target = str(tmp_path / "retained")
+    C.apply_retention(stored, target, F.lit(day(30)))
+    assert held(C.read(spark, target)) == held(stored)
+    assert folders(target) == 3

@@ -173,7 +173,7 @@ def apply_retention(catalogue: DataFrame, target: str, as_of: Column,
     Only ``created_at`` decides. A row's day partition may differ from it, so no partition
     is skipped; row groups that hold only expired rows are, by their statistics.
     """
-    write_batch(catalogue.filter(~retention_split(catalogue, as_of, days)), target)
+    write_finished(catalogue.filter(~retention_split(catalogue, as_of, days)), target)
 
 
 def retained(catalogue: DataFrame, as_of: Column, days: int = RETENTION_DAYS) -> DataFrame:
