@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from catalogue_rows import catalogue, day, row
+from threadloom import jobs, schemas
 from threadloom.operators import catalogue as C
 from threadloom.plans import ingest as I
 
@@ -44,3 +45,12 @@ def test_retention_keeps_rows_and_batch_ids_in_one_folder_a_day(spark, stored, t
     C.apply_retention(stored, target, F.lit(day(30)))
     assert held(C.read(spark, target)) == held(stored)
     assert folders(target) == 3
+
+
+def test_append_copies_finished_batches_by_day(spark, stored, tmp_path, monkeypatch):
+    stored.write.parquet(str(tmp_path / "catalogue.parquet"))
+    spark.createDataFrame([], schemas.RESPONSES).write.parquet(str(tmp_path / "responses.parquet"))
+    monkeypatch.setattr(jobs, "run_folder", lambda _, name: str(tmp_path / f"run-{name}"))
+    got = {x["ingest_date"]: tuple(x)[1:] for x in jobs.catalogue_append(spark, str(tmp_path)).collect()}
+    assert got == {day(0).date(): (21, 0, 21), day(1).date(): (20, 0, 20), None: (1, 0, 1)}
+    assert folders(tmp_path / "run-catalogue") == 3
