@@ -10,6 +10,7 @@ from itertools import combinations
 import pytest
 
 from catalogue_rows import catalogue, day, row
+from threadloom.operators import coordination
 from threadloom.operators.coordination import coordinated_accounts
 from threadloom.operators.release import research_release
 
@@ -58,3 +59,15 @@ def test_release_keeps_links_and_hides_names(spark, secret):
 def test_release_needs_a_secret(spark):
     with pytest.raises(ValueError):
         research_release(catalogue(spark, []), "")
+
+
+def test_a_crowd_with_a_busy_account_is_matched_without_its_pairs(spark, monkeypatch):
+    made, kept = [], coordination.stored
+    monkeypatch.setattr(coordination, "BUSY", 50)
+    monkeypatch.setattr(coordination, "stored", lambda df, name: made.append((name, kept(df, name))) or made[-1][1])
+    hours = lambda who, topics: [row(f"{who}-{t}", response_id=f"{who}-{t}", author_id=who, publish_timestamp=3600 * t + 10, text=f"#t{t}") for t in topics]
+    # Each of 60 accounts shares two hashtags with the busy one, and all share the hashtag of hour 1 with each other.
+    rows = hours("busy", range(1, 301)) + [x for n in range(60) for x in hours(f"u{n}", [1, 3 + 2 * n])]
+    got = {(x["author_a"], x["author_b"]): (x["n_together"], x["n_either"]) for x in coordinated_accounts(catalogue(spark, rows)).collect()}
+    assert got == {("busy", f"u{n}"): (2, 300) for n in range(60)}
+    assert {name: df.count() for name, df in made}["topic-pairs"] <= 4 * 60
