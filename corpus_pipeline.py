@@ -6,6 +6,8 @@ run again by itself and a lost executor costs only its own tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,14 +32,13 @@ def free_name(docs: DataFrame, name: str) -> str:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without a letter. Where ``lang`` is
-    null, it becomes the language that the text is closest to."""
+    """Drop documents without a language: null texts and texts without a letter. ``lang`` becomes
+    the language that the text is closest to, whatever its label: labels are only learned from."""
     languages = learned_languages(docs)
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     if not languages:  # nothing labelled to learn from
         return lettered
-    unlabelled = F.when(F.col("lang").isNull(), F.col("text"))
-    return lettered.withColumn("lang", F.coalesce("lang", language_of(unlabelled, languages)["lang"]))
+    return lettered.withColumn("lang", language_of(F.col("text"), languages)["lang"])
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -88,8 +89,16 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of all documents, placed in sequences of at most 2048 tokens."""
-    return pack(docs, vocabulary(VOCABULARY))
+    """Token ids of all documents, placed in sequences of at most 2048 tokens that hold one language each.
+
+    So a training run can weigh the languages. Documents are packed language by language; ``lang``
+    says which.
+    """
+    languages = [x["lang"] for x in docs.select("lang").distinct().orderBy("lang").collect()]
+    packed = [pack(docs.where(F.col("lang").eqNullSafe(F.lit(x))), vocabulary(VOCABULARY))
+              .withColumn("sequence_id", F.col("sequence_id") * len(languages) + k).withColumn("lang", F.lit(x).cast("string"))
+              for k, x in enumerate(languages)]
+    return reduce(DataFrame.unionByName, packed) if packed else pack(docs, vocabulary(VOCABULARY)).withColumn("lang", F.lit(None).cast("string"))
 
 
 STAGES = [

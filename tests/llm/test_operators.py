@@ -230,6 +230,16 @@ def test_documents_without_a_label_get_their_language(spark):
     assert {x["doc_id"]: x["lang"] for x in got} == {20: "p", 21: "q", 22: "p"}
 
 
+def test_found_languages_decide_what_is_packed_together(spark):
+    rows = [(k, f"{words} " * 20, lang) for k in range(12) for lang, words in (("p", "feed cab bed dead"), ("q", "wuzzy yxw vuzz"))]
+    docs = spark.createDataFrame([*rows, (20, "feed cab bed", None), (21, "wuzzy yxw", "p")], "doc_id long, text string, lang string")
+    got = corpus_pipeline.pack_sequences(spark, corpus_pipeline.keep_identified(spark, docs, ""), "").collect()
+    assert {x["doc_id"]: x["lang"] for x in got if x["doc_id"] >= 20} == {20: "p", 21: "q"}
+    assert len({(x["sequence_id"], x["lang"]) for x in got}) == len({x["sequence_id"] for x in got})
+    places = [(x["sequence_id"], x["offset"]) for x in got]
+    assert len(set(places)) == len(places) == len(rows) + 2
+
+
 def test_shards_keep_copies_together_and_even(spark, nothing):
     rows = [(k, prose(k, 50), None, None) for k in range(200)] + [(k, "copy " * 9, None, None) for k in range(200, 230)]
     got = sharding.assign_shards(spark.createDataFrame(rows, SCHEMA), shards=5).collect()
