@@ -11,6 +11,7 @@ from catalogue_rows import catalogue, day, row
 from threadloom import jobs, schemas
 from threadloom.operators import catalogue as C
 from threadloom.plans import ingest as I
+from threadloom.plans import versions as V
 
 
 @pytest.fixture
@@ -54,3 +55,10 @@ def test_append_copies_finished_batches_by_day(spark, stored, tmp_path, monkeypa
     got = {x["ingest_date"]: tuple(x)[1:] for x in jobs.catalogue_append(spark, str(tmp_path)).collect()}
     assert got == {day(0).date(): (21, 0, 21), day(1).date(): (20, 0, 20), None: (1, 0, 1)}
     assert folders(tmp_path / "run-catalogue") == 3
+
+
+def test_a_stream_starts_with_finished_batches_by_day(spark, stored, tmp_path):
+    targets = I.Targets(*[str(tmp_path / x) for x in ("catalogue", "pending", "cursors", "versions")])
+    I.start_state(spark, stored, spark.createDataFrame([], schemas.PENDING), targets)
+    assert held(V.visible(spark, targets.catalogue, targets.versions)) == held(stored)
+    assert folders(targets.catalogue) == 3
