@@ -62,3 +62,11 @@ def test_a_stream_starts_with_finished_batches_by_day(spark, stored, tmp_path):
     I.start_state(spark, stored, spark.createDataFrame([], schemas.PENDING), targets)
     assert held(V.visible(spark, targets.catalogue, targets.versions)) == held(stored)
     assert folders(targets.catalogue) == 3
+
+
+def test_a_batch_is_ingested_beside_finished_ones(spark, stored, tmp_path, monkeypatch):
+    for name, rows in (("catalogue", stored), ("responses", spark.createDataFrame([], schemas.RESPONSES)), ("pending", spark.createDataFrame([], schemas.PENDING))):
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    monkeypatch.setattr(jobs, "run_folder", lambda _, name: str(tmp_path / f"run-{name}"))
+    assert {x["step"]: x["rows"] for x in jobs.ingest_batch(spark, str(tmp_path)).collect()}["catalogue_rows"] == 0
+    assert folders(tmp_path / "run-ingest" / "catalogue") == 3
