@@ -15,6 +15,7 @@ from threadloom.llm import (byte_model, decontamination, language_id, packing, r
                             similarity_join, token_files, vector_search)
 from threadloom.llm.components import components, joined_components
 from threadloom.llm.tokenizing import vocabulary
+from threadloom.session import run_folder
 
 SCHEMA = "doc_id long, text string, lang string, found string"  # `found` clashes with names used inside
 
@@ -94,6 +95,20 @@ def test_repeated_strings_are_removed(documents, nothing):
     assert not repeated_text.without_repeats(nothing).collect()
 
 
+def test_texts_without_repeats_are_not_moved(spark):
+    """Only texts that lose something are matched with what they lose; all others stay in the partition they were read in."""
+    rows = [(n, prose(100 + n, 120)) for n in range(12)]  # made up for the test
+    texts = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(3, "doc_id")
+    path = run_folder(spark, "unmoved-texts")
+    texts.write.parquet(path)
+    stored = spark.read.parquet(path)
+    before = {frozenset(x["doc_id"] for x in part) for part in stored.rdd.glom().collect() if part}
+    got = repeated_text.without_repeats(stored)
+    after = {frozenset(x["doc_id"] for x in part) for part in got.rdd.glom().collect() if part}
+    assert after == before
+    assert {x["doc_id"]: bytes(x["kept"]).decode() for x in got.collect()} == dict(rows)
+
+
 def test_benchmark_items_are_found(spark, documents, nothing):
     items = spark.createDataFrame([(1, " ".join(LONG.split()[50:80])), (2, prose(9, 30)), (3, "too short"), (4, None)], "item_id long, text string")
     got = {(x["doc_id"], x["item_id"]) for x in decontamination.contained_items(documents, items).collect()}
